@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vodlens.operators import reports
+from vodlens.operators import rankings, reports
 from vodlens.operators.joins import enrich_sessions as _enrich
 from vodlens.session import configure
 from vodlens.sources.raw import read_raw
@@ -142,3 +142,32 @@ def enrich_sessions(spark: SparkSession, root: str) -> DataFrame:
     sessions, movies, users = _tables(spark, root, "viewing_sessions", "movies", "users")
     plays = sessions.drop("user_country", "subscription_type", "watch_duration_minutes", "end_time")
     return _enrich(plays, movies, users)
+
+
+# --------------------------------------------------------------------------
+# Rankings
+
+
+def peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return rankings.peak_hours(sessions)
+
+
+def rank_movies_by_device(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return rankings.rank_movies_by_device(sessions)
+
+
+def rank_movies_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    (movies,) = _tables(spark, root, "movies")
+    return rankings.rank_movies_by_genre(movies)
+
+
+def rank_sessions_by_device(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return rankings.rank_sessions_by_device(sessions)
+
+
+def top_sessions_by_device(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return rankings.top_sessions_by_device(sessions)
