@@ -10,12 +10,18 @@ and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vodlens.operators import rankings, reports
+from vodlens.operators import governance, rankings, reports, rollups
 from vodlens.operators.joins import enrich_sessions as _enrich
-from vodlens.session import configure
+from vodlens.plans import pipeline, sql
+from vodlens.session import configure, job_dir
+from vodlens.sources import landing as landing_io
 from vodlens.sources.raw import read_raw
+from vodlens.sources.store import TableStore
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -171,3 +177,195 @@ def rank_sessions_by_device(spark: SparkSession, root: str) -> DataFrame:
 def top_sessions_by_device(spark: SparkSession, root: str) -> DataFrame:
     (sessions,) = _tables(spark, root, "viewing_sessions")
     return rankings.top_sessions_by_device(sessions)
+
+
+# --------------------------------------------------------------------------
+# Masking and validation
+
+PERSONAL_FIELDS = ("username", "email", "age", "is_active", "signup_date", "preferred_genres")
+
+
+def mask_user_columns(spark: SparkSession, root: str) -> DataFrame:
+    (users,) = _tables(spark, root, "users")
+    masked = governance.mask_user_columns(users, PERSONAL_FIELDS)
+    return masked.select("id", "username", "email", "age", "is_active", "signup_date",
+                         "preferred_genres", "country", "subscription_type")
+
+
+def role_view_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users as an analyst sees them, with the default personal fields masked."""
+    (users,) = _tables(spark, root, "users")
+    view = governance.role_view_users(users, "analyst")
+    return view.select("id", "username", "email", "country", "subscription_type", "is_active")
+
+
+def _validated(spark: SparkSession, name: str, checked: DataFrame, cols: list[str]) -> DataFrame:
+    store = TableStore(spark, job_dir(spark, f"validate-{name}"))
+    return governance.store_split(checked, store, name).select(*cols)
+
+
+def validate_movies(spark: SparkSession, root: str) -> DataFrame:
+    (movies,) = _tables(spark, root, "movies")
+    return _validated(spark, "movies", governance.validate_movies(movies),
+                      ["id", "total_views", "valid", "errors"])
+
+
+def validate_users(spark: SparkSession, root: str) -> DataFrame:
+    (users,) = _tables(spark, root, "users")
+    return _validated(spark, "users", governance.validate_users(users), ["id", "valid", "errors"])
+
+
+def validate_sessions(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return _validated(spark, "viewing_sessions", governance.validate_sessions(sessions),
+                      ["id", "created_at", "valid", "errors"])
+
+
+# --------------------------------------------------------------------------
+# Rollups and stored tables
+
+# Run time stamped on stored rollups by these jobs, fixed so reruns agree.
+RUN_TS = dt.datetime(2026, 10, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def _warehouse(spark: SparkSession, name: str) -> pipeline.Warehouse:
+    return pipeline.Warehouse.at(spark, job_dir(spark, name))
+
+
+def _base(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    names = pipeline.BASE_TABLES
+    return dict(zip(names, _tables(spark, root, *names)))
+
+
+def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    store = TableStore(spark, job_dir(spark, "daily-rollup"))
+    return store.replace("daily_analytics", rollups.daily_rollup(sessions, RUN_TS)).orderBy("date")
+
+
+def genre_rollup(spark: SparkSession, root: str) -> DataFrame:
+    sessions, movies = _tables(spark, root, "viewing_sessions", "movies")
+    store = TableStore(spark, job_dir(spark, "genre-rollup"))
+    stored = store.replace("genre_analytics", rollups.genre_rollup(sessions, movies, RUN_TS))
+    return stored.orderBy(F.desc("total_views"), F.asc("genre"))
+
+
+def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    store = TableStore(spark, job_dir(spark, "hourly-rollup"))
+    return store.replace("hourly_analytics", rollups.hourly_rollup(sessions, RUN_TS)).orderBy("hour")
+
+
+def update_movie_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Store the catalog with fresh statistics apart from the raw catalog."""
+    movies, sessions = _tables(spark, root, "movies", "viewing_sessions")
+    store = TableStore(spark, job_dir(spark, "movie-stats"))
+    stored = store.replace("movies", rollups.update_movie_stats(movies, sessions), pipeline.MOVIES_LAYOUT)
+    return stored.select("id", "title", "total_views", "avg_completion_rate", "total_watch_time_minutes")
+
+
+def layout_sessions_by_date(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return pipeline.layout_sessions_by_date(sessions, TableStore(spark, job_dir(spark, "layout-sessions")))
+
+
+def layout_ratings(spark: SparkSession, root: str) -> DataFrame:
+    (ratings,) = _tables(spark, root, "ratings")
+    return pipeline.layout_ratings(ratings, TableStore(spark, job_dir(spark, "layout-ratings")))
+
+
+def layout_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    movies, users = _tables(spark, root, "movies", "users")
+    return pipeline.layout_dimensions(movies, users, TableStore(spark, job_dir(spark, "layout-dims")))
+
+
+def load_base_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load into an empty warehouse, then run the guarded load a second time.
+
+    The second run finds every table present and loads nothing, which is
+    what it reports.
+    """
+    tables = _base(spark, root)
+    wh = _warehouse(spark, "load")
+    pipeline.load_base_tables(tables, wh)
+    return pipeline.load_base_tables(tables, wh)
+
+
+def refresh_analytics(spark: SparkSession, root: str) -> DataFrame:
+    tables = _base(spark, root)
+    wh = _warehouse(spark, "refresh")
+    pipeline.load_base_tables(tables, wh)
+    return pipeline.refresh_analytics(wh, RUN_TS)
+
+
+def elt_full_run(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.elt_full_run(_base(spark, root), _warehouse(spark, "elt"), RUN_TS)
+
+
+def genre_analytics_cached(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a new warehouse, then serve genre analytics from its rollup."""
+    tables = _base(spark, root)
+    wh = _warehouse(spark, "genre-cached")
+    pipeline.elt_full_run(tables, wh, RUN_TS)
+    return pipeline.genre_analytics_cached(wh, tables["viewing_sessions"], tables["movies"])
+
+
+def daily_trends_cached(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a new warehouse, then serve the latest 30 days from its rollup."""
+    tables = _base(spark, root)
+    wh = _warehouse(spark, "daily-cached")
+    pipeline.elt_full_run(tables, wh, RUN_TS)
+    return pipeline.daily_trends_cached(wh, tables["viewing_sessions"])
+
+
+# --------------------------------------------------------------------------
+# Playback documents
+
+
+def _ingest(spark: SparkSession, root: str, name: str):
+    (landing,) = _tables(spark, root, "session_landing")
+    store = TableStore(spark, job_dir(spark, name))
+    sessions, quarantine = landing_io.ingest_records(landing)
+    stored_sessions = store.replace("landed_sessions", sessions)
+    stored_quarantine = store.replace("quarantine", quarantine)
+    return stored_sessions, stored_quarantine
+
+
+def ingest_session_records(spark: SparkSession, root: str) -> DataFrame:
+    """Type the landing documents; store valid rows and the quarantine apart."""
+    return _ingest(spark, root, "ingest")[0]
+
+
+def quarantine_session_records(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "quarantine")[1]
+
+
+def append_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the sessions, then append the typed landing batch twice.
+
+    The second append finds the batch applied and adds nothing.
+    """
+    sessions, landing = _tables(spark, root, "viewing_sessions", "session_landing")
+    wh = _warehouse(spark, "append")
+    pipeline.layout_sessions_by_date(sessions, wh.raw)
+    batch, _ = landing_io.ingest_records(landing)
+    pipeline.append_sessions(wh, batch)
+    return pipeline.append_sessions(wh, batch)
+
+
+def daily_rollup_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Build the rollup, then fold in the landing batch twice (second is a no-op)."""
+    sessions, landing = _tables(spark, root, "viewing_sessions", "session_landing")
+    wh = _warehouse(spark, "incremental")
+    pipeline.layout_sessions_by_date(sessions, wh.raw)
+    wh.curated.replace("daily_analytics", rollups.daily_rollup(wh.raw.read("viewing_sessions"), RUN_TS))
+    batch, _ = landing_io.ingest_records(landing)
+    later = RUN_TS + dt.timedelta(hours=1)
+    pipeline.daily_rollup_incremental(wh, batch, later)
+    return pipeline.daily_rollup_incremental(wh, batch, later)
+
+
+def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
+    names = ("viewing_sessions", "movies", "users", "ratings")
+    tables = dict(zip(names, _tables(spark, root, *names)))
+    return sql.sql_over_views(spark, tables, sql.HOURLY_POPULARITY_QUERY)
