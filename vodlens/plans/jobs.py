@@ -22,6 +22,7 @@ from vodlens.session import configure, job_dir
 from vodlens.sources import landing as landing_io
 from vodlens.sources.raw import read_raw
 from vodlens.sources.store import TableStore
+from vodlens.streaming import monitors
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -369,3 +370,50 @@ def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
     names = ("viewing_sessions", "movies", "users", "ratings")
     tables = dict(zip(names, _tables(spark, root, *names)))
     return sql.sql_over_views(spark, tables, sql.HOURLY_POPULARITY_QUERY)
+
+
+# --------------------------------------------------------------------------
+# Streams over the raw folder, run until the available input is processed
+
+
+def _await(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def stream_quality_monitoring(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    base = job_dir(spark, "stream-quality")
+    store = TableStore(spark, f"{base}/tables")
+    stream = monitors.read_session_stream(spark, root, "viewing_sessions.parquet")
+    _await(monitors.stream_quality_monitoring(stream, store, f"{base}/checkpoint"))
+    return store.read("quality_monitoring").orderBy(
+        F.desc("session_count"), F.asc("quality"), F.asc("device_type")
+    )
+
+
+def stream_geo_distribution(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    base = job_dir(spark, "stream-geo")
+    store = TableStore(spark, f"{base}/tables")
+    stream = monitors.read_session_stream(spark, root, "viewing_sessions.parquet")
+    _await(monitors.stream_geo_distribution(stream, store, f"{base}/checkpoint"))
+    return store.read("geo_distribution").orderBy(F.desc("total_views"), F.asc("user_country"))
+
+
+def stream_windowed_metrics(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    base = job_dir(spark, "stream-windows")
+    stream = monitors.read_session_stream(spark, root, "viewing_sessions.parquet")
+    _await(monitors.stream_windowed_metrics(stream, f"{base}/windows", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/windows")
+
+
+def stream_ingest_sessions(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    base = job_dir(spark, "stream-ingest")
+    stream = monitors.read_landing_stream(spark, root, "session_landing.parquet")
+    _await(*monitors.stream_ingest_sessions(
+        stream, f"{base}/sessions", f"{base}/quarantine", f"{base}/checkpoint"
+    ))
+    return spark.read.parquet(f"{base}/sessions")
