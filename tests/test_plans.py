@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
 import tempfile
 
 from vodlens.operators import rankings, reports
@@ -12,7 +15,11 @@ from vodlens.sources.store import TableStore
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def tables(spark, folder):
@@ -40,7 +47,7 @@ def test_top_k_is_fused_and_catalog_is_broadcast(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     t = tables(spark, sf001)
     text = plan(reports.device_analytics(t["viewing_sessions"]))
-    read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    read_schema = text.split("ReadSchema: ")[1].splitlines()[0]
     assert "device_type" in read_schema and "completion_rate" in read_schema
     assert "user_id" not in read_schema and "movie_id" not in read_schema
 
@@ -50,10 +57,10 @@ def test_session_date_filter_prunes_partitions(spark, sf001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="layout-"))
     stored = pipeline.layout_sessions_by_date(t["viewing_sessions"], store)
     one_day = stored.where("session_date = DATE '2026-08-01'")
-    text = plan(one_day)
-    assert "PartitionFilters: [isnotnull(session_date" in text
+    files = plan(one_day)
+    assert "PartitionFilters: [isnotnull(session_date" in files
     assert one_day.count() == t["viewing_sessions"].where("to_date(start_time) = DATE '2026-08-01'").count()
-    assert "(session_date = 2026-08-01)" in text
+    assert re.search(r"PartitionFilters: \[.*\(session_date#\d+ = 2026-08-01\)\]", files)
 
 
 def test_top_sessions_limits_rows_before_the_shuffle(spark, sf001):
