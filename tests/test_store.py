@@ -71,3 +71,16 @@ def test_write_refuses_a_folder_the_job_reads(spark):
     with pytest.raises(ValueError):
         write_parquet(df, f"{folder}/t", mode="overwrite")
     assert spark.read.parquet(f"{folder}/t").count() == 3
+
+
+def test_row_count_of_a_range_clustered_write_counts_each_row_once(spark, store):
+    from vodlens.sources.store import Layout
+
+    layout = Layout(cluster_by=("id DESC",), sort_by=("id DESC",))
+    store.replace("t", spark.range(1000).repartition(5), layout)
+    assert store.row_count("t") == 1000 == store.read("t").count()
+
+
+def test_new_store_starts_empty_without_reading(spark):
+    fresh = TableStore(spark, tempfile.mkdtemp(prefix="fresh-") + "/none", new=True)
+    assert not fresh.exists("t") and fresh.row_count("t") == 0

@@ -24,9 +24,19 @@ from vodlens.functions.measures import (
 )
 from vodlens.operators.joins import join_dimension, sessions_with_genre
 
-# Relative standard error asked of the approximate distinct counts.  At 1% a
-# 5% error is a five-sigma event, and small groups are counted almost exactly.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches behind the approximate distinct counts:
+# 2^14 buckets give a relative standard error near 0.8%, so a 5% error is a
+# six-sigma event, and small groups are counted almost exactly.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K):
+    """Estimated distinct non-null values of ``col`` from a mergeable HLL sketch.
+
+    Each task keeps one fixed-size sketch per group, so the shuffle moves a
+    few kilobytes per group and task whatever the group's size.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
 def rows():
@@ -235,8 +245,8 @@ ORDER BY total_views DESC, m.genre ASC NULLS FIRST
 """
 
 
-def approx_genre_unique_users(sessions: DataFrame, movies: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Genre views with a HyperLogLog++ estimate of distinct viewers.
+def approx_genre_unique_users(sessions: DataFrame, movies: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Genre views with a HyperLogLog estimate of distinct viewers.
 
     The estimate needs one fixed-size sketch per genre and a single shuffle,
     instead of the (genre, user) shuffle of an exact distinct count.
@@ -245,7 +255,7 @@ def approx_genre_unique_users(sessions: DataFrame, movies: DataFrame, rsd: float
         _genre_groups(sessions, movies)
         .agg(
             rows().alias("total_views"),
-            F.approx_count_distinct("user_id", rsd).alias("unique_users"),
+            approx_distinct("user_id", lg_k).alias("unique_users"),
         )
         .orderBy(F.desc("total_views"), F.asc("genre"))
     )
@@ -388,11 +398,11 @@ ORDER BY total_views DESC, user_country ASC NULLS FIRST
 """
 
 
-def approx_country_unique_users(sessions: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_country_unique_users(sessions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Views per session country with an estimated distinct-viewer count."""
     return (
         sessions.groupBy("user_country")
-        .agg(rows().alias("total_views"), F.approx_count_distinct("user_id", rsd).alias("unique_users"))
+        .agg(rows().alias("total_views"), approx_distinct("user_id", lg_k).alias("unique_users"))
         .orderBy(F.desc("total_views"), F.asc("user_country"))
     )
 
@@ -472,14 +482,14 @@ FROM viewing_sessions GROUP BY 1 ORDER BY 1 DESC LIMIT 30
 """
 
 
-def approx_daily_unique_users(sessions: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_daily_unique_users(sessions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Every UTC date's views and minutes with an estimated distinct-viewer count."""
     return (
         sessions.groupBy(F.to_date("start_time").alias("_day"))
         .agg(
             rows().alias("total_views"),
             total("watch_duration_minutes").alias("total_watch_time"),
-            F.approx_count_distinct("user_id", rsd).alias("unique_users"),
+            approx_distinct("user_id", lg_k).alias("unique_users"),
         )
         .orderBy(F.desc("_day"))
         .select(

@@ -202,7 +202,7 @@ def role_view_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, name: str, checked: DataFrame, cols: list[str]) -> DataFrame:
-    store = TableStore(spark, job_dir(spark, f"validate-{name}"))
+    store = TableStore(spark, job_dir(spark, f"validate-{name}"), new=True)
     return governance.store_split(checked, store, name).select(*cols)
 
 
@@ -231,7 +231,7 @@ RUN_TS = dt.datetime(2026, 10, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _warehouse(spark: SparkSession, name: str) -> pipeline.Warehouse:
-    return pipeline.Warehouse.at(spark, job_dir(spark, name))
+    return pipeline.Warehouse.at(spark, job_dir(spark, name), new=True)
 
 
 def _base(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -241,44 +241,44 @@ def _base(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     (sessions,) = _tables(spark, root, "viewing_sessions")
-    store = TableStore(spark, job_dir(spark, "daily-rollup"))
+    store = TableStore(spark, job_dir(spark, "daily-rollup"), new=True)
     return store.replace("daily_analytics", rollups.daily_rollup(sessions, RUN_TS)).orderBy("date")
 
 
 def genre_rollup(spark: SparkSession, root: str) -> DataFrame:
     sessions, movies = _tables(spark, root, "viewing_sessions", "movies")
-    store = TableStore(spark, job_dir(spark, "genre-rollup"))
+    store = TableStore(spark, job_dir(spark, "genre-rollup"), new=True)
     stored = store.replace("genre_analytics", rollups.genre_rollup(sessions, movies, RUN_TS))
     return stored.orderBy(F.desc("total_views"), F.asc("genre"))
 
 
 def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     (sessions,) = _tables(spark, root, "viewing_sessions")
-    store = TableStore(spark, job_dir(spark, "hourly-rollup"))
+    store = TableStore(spark, job_dir(spark, "hourly-rollup"), new=True)
     return store.replace("hourly_analytics", rollups.hourly_rollup(sessions, RUN_TS)).orderBy("hour")
 
 
 def update_movie_stats(spark: SparkSession, root: str) -> DataFrame:
     """Store the catalog with fresh statistics apart from the raw catalog."""
     movies, sessions = _tables(spark, root, "movies", "viewing_sessions")
-    store = TableStore(spark, job_dir(spark, "movie-stats"))
+    store = TableStore(spark, job_dir(spark, "movie-stats"), new=True)
     stored = store.replace("movies", rollups.update_movie_stats(movies, sessions), pipeline.MOVIES_LAYOUT)
     return stored.select("id", "title", "total_views", "avg_completion_rate", "total_watch_time_minutes")
 
 
 def layout_sessions_by_date(spark: SparkSession, root: str) -> DataFrame:
     (sessions,) = _tables(spark, root, "viewing_sessions")
-    return pipeline.layout_sessions_by_date(sessions, TableStore(spark, job_dir(spark, "layout-sessions")))
+    return pipeline.layout_sessions_by_date(sessions, TableStore(spark, job_dir(spark, "layout-sessions"), new=True))
 
 
 def layout_ratings(spark: SparkSession, root: str) -> DataFrame:
     (ratings,) = _tables(spark, root, "ratings")
-    return pipeline.layout_ratings(ratings, TableStore(spark, job_dir(spark, "layout-ratings")))
+    return pipeline.layout_ratings(ratings, TableStore(spark, job_dir(spark, "layout-ratings"), new=True))
 
 
 def layout_dimensions(spark: SparkSession, root: str) -> DataFrame:
     movies, users = _tables(spark, root, "movies", "users")
-    return pipeline.layout_dimensions(movies, users, TableStore(spark, job_dir(spark, "layout-dims")))
+    return pipeline.layout_dimensions(movies, users, TableStore(spark, job_dir(spark, "layout-dims"), new=True))
 
 
 def load_base_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +326,7 @@ def daily_trends_cached(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, root: str, name: str):
     (landing,) = _tables(spark, root, "session_landing")
-    store = TableStore(spark, job_dir(spark, name))
+    store = TableStore(spark, job_dir(spark, name), new=True)
     sessions, quarantine = landing_io.ingest_records(landing)
     stored_sessions = store.replace("landed_sessions", sessions)
     stored_quarantine = store.replace("quarantine", quarantine)
@@ -385,7 +385,7 @@ def _await(*queries) -> None:
 def stream_quality_monitoring(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = job_dir(spark, "stream-quality")
-    store = TableStore(spark, f"{base}/tables")
+    store = TableStore(spark, f"{base}/tables", new=True)
     stream = monitors.read_session_stream(spark, root, "viewing_sessions.parquet")
     _await(monitors.stream_quality_monitoring(stream, store, f"{base}/checkpoint"))
     return store.read("quality_monitoring").orderBy(
@@ -396,7 +396,7 @@ def stream_quality_monitoring(spark: SparkSession, root: str) -> DataFrame:
 def stream_geo_distribution(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = job_dir(spark, "stream-geo")
-    store = TableStore(spark, f"{base}/tables")
+    store = TableStore(spark, f"{base}/tables", new=True)
     stream = monitors.read_session_stream(spark, root, "viewing_sessions.parquet")
     _await(monitors.stream_geo_distribution(stream, store, f"{base}/checkpoint"))
     return store.read("geo_distribution").orderBy(F.desc("total_views"), F.asc("user_country"))
@@ -460,5 +460,5 @@ def generate_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Generate and store a star schema sized like the given tables."""
     base = _base(spark, root)
     sizes = {name: df.count() for name, df in base.items()}
-    store = TableStore(spark, job_dir(spark, "star-schema"))
+    store = TableStore(spark, job_dir(spark, "star-schema"), new=True)
     return synthetic.write_star_schema(spark, store, sizes, SEED, RUN_TS)

@@ -81,9 +81,10 @@ class Warehouse:
     curated: TableStore
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "Warehouse":
+    def at(cls, spark: SparkSession, root: str, new: bool = False) -> "Warehouse":
+        """The warehouse at ``root``; ``new=True`` for a folder this job just named."""
         root = root.rstrip("/")
-        return cls(TableStore(spark, f"{root}/raw"), TableStore(spark, f"{root}/curated"))
+        return cls(TableStore(spark, f"{root}/raw", new), TableStore(spark, f"{root}/curated", new))
 
     @property
     def spark(self) -> SparkSession:

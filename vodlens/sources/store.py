@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,20 +84,29 @@ def refuse_input_target(df: DataFrame, target: str) -> None:
             raise ValueError(f"refusing to write {target}: the job reads {f} from it")
 
 
-def write_parquet(df: DataFrame, path: str, layout: Layout = PLAIN, mode: str = "errorifexists") -> None:
-    """Write ``df`` to ``path`` in ``layout``; refuses a path the job reads from."""
+def write_parquet(df: DataFrame, path: str, layout: Layout = PLAIN, mode: str = "errorifexists") -> int:
+    """Write ``df`` to ``path`` in ``layout``; returns the rows written.
+
+    Refuses a path the job reads from.  The row count is observed while the
+    rows are written, so no second pass over the output is needed.
+    """
     refuse_input_target(df, path)
     out = df
     if layout.cluster_by:
         out = out.repartitionByRange(*[_order(c) for c in layout.cluster_by])
     if layout.sort_by:
         out = out.sortWithinPartitions(*[_order(c) for c in layout.sort_by])
+    # Observed in the writing stage itself: the sampling job of the range
+    # partitioning reads the input too and must not be counted.
+    seen = Observation("written")
+    out = out.observe(seen, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode(mode).option("maxRecordsPerFile", layout.max_records_per_file)
     for c in layout.bloom:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
     writer.parquet(path)
+    return int(seen.get["rows"])
 
 
 def _new_version() -> str:
@@ -108,16 +117,23 @@ def _new_version() -> str:
 class TableStore:
     """A folder of versioned tables (see the module docstring)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """A store at ``root``; ``new=True`` for a folder this job just named.
+
+        A new store starts with an empty log instead of reading one that
+        cannot exist yet.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         # Commit records already read, per table; our own commits are added
         # as we make them.  Call refresh() to see other writers' commits.
         self._logs: dict[str, list[dict]] = {}
+        self._loaded: dict[str, list[dict]] | None = {} if new else None
 
     def refresh(self) -> None:
         """Forget cached commit records, to see commits made by other jobs."""
         self._logs.clear()
+        self._loaded = None
 
     # -- log ---------------------------------------------------------------
 
@@ -126,21 +142,27 @@ class TableStore:
 
     def log(self, name: str) -> list[dict]:
         """The commit records of ``name`` in commit order (small: one per write)."""
-        if name not in self._logs:
-            self._logs[name] = self._read_log(name)
-        return self._logs[name]
-
-    def _read_log(self, name: str) -> list[dict]:
+        if self._loaded is None:
+            self._loaded = self._read_logs()
+            for table, records in self._loaded.items():
+                self._logs.setdefault(table, records)
+        return self._logs.setdefault(name, [])
+
+    def _read_logs(self) -> dict[str, list[dict]]:
+        """Every table's commit records, in one read of the log folder."""
         try:
             df = (
                 self.spark.read.schema(LOG_SCHEMA)
                 .option("recursiveFileLookup", "true")
-                .json(self._log_dir(name))
+                .json(f"{self.root}/_log")
             )
             records = [r.asDict() for r in df.collect()]
         except AnalysisException:
-            return []
-        return sorted(records, key=lambda r: (r["version"], r["kind"] != "begin"))
+            return {}
+        out: dict[str, list[dict]] = {}
+        for r in sorted(records, key=lambda r: (r["version"], r["kind"] != "begin")):
+            out.setdefault(r["table"], []).append(r)
+        return out
 
     def _record(self, name: str, version: str, kind: str, path: str, rows: int | None = None,
                 batch: str | None = None, schema: str | None = None,
@@ -217,9 +239,7 @@ class TableStore:
         version = _new_version()
         path = f"{self.root}/{name}/{kind}-{version}"
         self._record(name, version, "begin", path, batch=batch)
-        write_parquet(df, path, layout)
-        written = self.spark.read.schema(df.schema).parquet(path)
-        rows = written.count()
+        rows = write_parquet(df, path, layout)
         self._record(name, version, kind, path, rows=rows, batch=batch,
                      schema=df.schema.json(), partition_by=layout.partition_by)
         return path
