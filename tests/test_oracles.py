@@ -44,6 +44,7 @@ REPORTS = [
     (jobs.mask_user_columns, governance.MASK_USER_COLUMNS_SQL, False),
     (jobs.role_view_users, governance.ROLE_VIEW_USERS_SQL, False),
     (jobs.sql_over_views, sql.HOURLY_POPULARITY_SQL, True),
+    (jobs.current_sessions, governance.CURRENT_SESSIONS_SQL, False),
 ]
 
 STORED = [

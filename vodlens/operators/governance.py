@@ -119,6 +119,34 @@ def validate_sessions(sessions: DataFrame) -> DataFrame:
     return with_errors(sessions, SESSION_REQUIRED)
 
 
+def current_sessions(sessions: DataFrame) -> DataFrame:
+    """One row per session id: its latest version by ``created_at``.
+
+    Players re-send a session with a new ``created_at`` when they correct
+    its completion, minutes and end time, and sometimes redeliver a row
+    unchanged.  This keeps the latest version of each id; rows equal in id
+    and ``created_at`` are identical, so which copy is kept does not matter.
+    The aggregate keys on the id, spreading evenly over tasks, and drops
+    redelivered copies map-side before the shuffle.
+    """
+    cols = [c for c in sessions.columns if c != "id"]
+    latest = sessions.groupBy("id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("created_at")).alias("_row")
+    )
+    return latest.select("id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+CURRENT_SESSIONS_SQL = """
+SELECT id, user_id, movie_id, start_time AT TIME ZONE 'UTC' AS start_time,
+       end_time AT TIME ZONE 'UTC' AS end_time, watch_duration_minutes, completion_rate,
+       device_type, quality, buffering_count, user_country, subscription_type,
+       created_at AT TIME ZONE 'UTC' AS created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at DESC) AS version
+      FROM viewing_sessions)
+WHERE version = 1
+"""
+
+
 def store_split(checked: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Write valid rows to ``name`` and rejected rows to ``<name>_rejected``.
 

@@ -72,24 +72,26 @@ def dashboard_metrics(users: DataFrame, movies: DataFrame, sessions: DataFrame)
     counts enter the session aggregate as scalar subqueries, so no join is
     needed to put the single-row results side by side.
     """
-    user_counts = users.agg(
-        rows().alias("total_users"),
-        F.count_if(F.col("is_active")).alias("active_users"),
-        F.count_if(F.col("subscription_type") == F.lit("Premium")).alias("premium_subscribers"),
-    )
+    u = users.agg(
+        F.struct(
+            rows().alias("total_users"),
+            F.count_if(F.col("is_active")).alias("active_users"),
+            F.count_if(F.col("subscription_type") == F.lit("Premium")).alias("premium_subscribers"),
+        )
+    ).scalar()
     minutes = total("watch_duration_minutes")
     return sessions.agg(
         rows().alias("total_views"),
         F.bround(minutes.cast("double") * F.lit(100.0) / F.lit(60.0), 0).alias("_hours100"),
         F.coalesce(mean2("completion_rate"), F.lit(0.0)).alias("avg_completion_rate"),
     ).select(
-        user_counts.select("total_users").scalar().alias("total_users"),
-        user_counts.select("active_users").scalar().alias("active_users"),
+        u.getField("total_users").alias("total_users"),
+        u.getField("active_users").alias("active_users"),
         movies.select(rows()).scalar().alias("total_movies"),
         "total_views",
         (F.col("_hours100") / F.lit(100.0)).alias("total_watch_time_hours"),
         "avg_completion_rate",
-        user_counts.select("premium_subscribers").scalar().alias("premium_subscribers"),
+        u.getField("premium_subscribers").alias("premium_subscribers"),
     )
 
 
@@ -589,40 +591,33 @@ FROM users u LEFT JOIN per_user p ON u.id = p.user_id
 # Data quality
 
 
+def _orphans_of(sessions: DataFrame, dim: DataFrame, key: str, kind: str) -> DataFrame:
+    """One row for ``kind``: rows, distinct ids and null ids of unmatched ``key``."""
+    per_id = sessions.groupBy(key).agg(rows().alias("_rows"))
+    known = dim.select(F.col("id").alias("_known"))
+    matched = join_dimension(per_id, known, per_id[key] == known["_known"], "left")
+    orphan = F.col("_known").isNull()
+    return matched.agg(
+        F.lit(kind).alias("kind"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("long").alias("orphan_sessions"),
+        F.count_if(orphan & F.col(key).isNotNull()).cast("long").alias("orphan_ids"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).cast("long").alias("null_ids"),
+    )
+
+
 def orphan_sessions(sessions: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Sessions whose title or viewer is missing from its dimension table.
 
     One row per kind ('movie', 'user'), present even when its counts are 0:
     ``orphan_sessions`` (rows with a null or unmatched id, repeats counted),
-    ``orphan_ids`` (distinct unmatched non-null ids) and ``null_ids``.  One
-    scan of the sessions feeds both kinds; each dimension is joined with a
-    size-checked broadcast and otherwise with a shuffle join.
+    ``orphan_ids`` (distinct unmatched non-null ids) and ``null_ids``.
+    Sessions are first reduced to one row per id with its row count, so
+    the join with the dimension sees each id once: a viewer or title
+    holding a large share of all sessions cannot skew it.
     """
-    s = sessions.select("movie_id", "user_id")
-    m = movies.select(F.col("id").alias("_movie_key"), F.lit(True).alias("_movie_known"))
-    u = users.select(F.col("id").alias("_user_key"), F.lit(True).alias("_user_known"))
-    s = join_dimension(s, m, s["movie_id"] == m["_movie_key"], "left")
-    s = join_dimension(s, u, s["user_id"] == u["_user_key"], "left")
-    movie_orphan = F.col("_movie_known").isNull()
-    user_orphan = F.col("_user_known").isNull()
-    counts = s.agg(
-        F.count_if(movie_orphan).alias("m_rows"),
-        F.count_distinct(F.when(movie_orphan, F.col("movie_id"))).alias("m_ids"),
-        F.count_if(F.col("movie_id").isNull()).alias("m_nulls"),
-        F.count_if(user_orphan).alias("u_rows"),
-        F.count_distinct(F.when(user_orphan, F.col("user_id"))).alias("u_ids"),
-        F.count_if(F.col("user_id").isNull()).alias("u_nulls"),
+    return _orphans_of(sessions, movies, "movie_id", "movie").unionByName(
+        _orphans_of(sessions, users, "user_id", "user")
     )
-    return counts.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("movie").alias("kind"), F.col("m_rows").alias("orphan_sessions"),
-                         F.col("m_ids").alias("orphan_ids"), F.col("m_nulls").alias("null_ids")),
-                F.struct(F.lit("user").alias("kind"), F.col("u_rows").alias("orphan_sessions"),
-                         F.col("u_ids").alias("orphan_ids"), F.col("u_nulls").alias("null_ids")),
-            )
-        ).alias("r")
-    ).select("r.*")
 
 
 ORPHAN_SESSIONS_SQL = """

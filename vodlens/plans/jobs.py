@@ -223,6 +223,11 @@ def validate_sessions(spark: SparkSession, root: str) -> DataFrame:
                       ["id", "created_at", "valid", "errors"])
 
 
+def current_sessions(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return governance.current_sessions(sessions)
+
+
 # --------------------------------------------------------------------------
 # Rollups and stored tables
 

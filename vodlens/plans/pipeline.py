@@ -275,6 +275,10 @@ SESSION_COLUMNS_SQL = """id, user_id, movie_id, start_time AT TIME ZONE 'UTC' AS
        device_type, quality, buffering_count, user_country, subscription_type,
        created_at AT TIME ZONE 'UTC' AS created_at"""
 
+SESSIONS_AS_STORED_SQL = f"""
+SELECT {SESSION_COLUMNS_SQL} FROM viewing_sessions
+"""
+
 LAYOUT_SESSIONS_BY_DATE_SQL = f"""
 SELECT {SESSION_COLUMNS_SQL}, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS session_date
 FROM viewing_sessions
