@@ -32,12 +32,15 @@ def present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def is_string(v: Column) -> Column:
-    return F.coalesce(json_type(v) == F.lit("STRING"), F.lit(False))
+def is_string(v: Column, kind: Column | None = None) -> Column:
+    """The value is a JSON string (``kind``: its :func:`json_type`, if known)."""
+    t = json_type(v) if kind is None else kind
+    return F.coalesce(t == F.lit("STRING"), F.lit(False))
 
 
-def is_number(v: Column) -> Column:
-    t = json_type(v)
+def is_number(v: Column, kind: Column | None = None) -> Column:
+    """The value is a JSON number (``kind``: its :func:`json_type`, if known)."""
+    t = json_type(v) if kind is None else kind
     return F.coalesce(
         t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL"), F.lit(False)
     )
@@ -52,24 +55,24 @@ def _double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 
 
-def whole_number(v: Column) -> Column:
+def whole_number(v: Column, kind: Column | None = None) -> Column:
     """An ``int`` from a whole JSON number or digit-only text; null otherwise."""
     text = as_text(v)
     from_number = F.try_variant_get(v, "$", "int")
-    number_ok = is_number(v) & (from_number.cast("double") == _double(v))
-    text_ok = is_string(v) & text.rlike(DIGITS)
+    number_ok = is_number(v, kind) & (from_number.cast("double") == _double(v))
+    text_ok = is_string(v, kind) & text.rlike(DIGITS)
     return F.when(number_ok, from_number).when(text_ok, text.try_cast("int"))
 
 
-def number(v: Column) -> Column:
+def number(v: Column, kind: Column | None = None) -> Column:
     """A ``double`` from a JSON number or numeric text; null otherwise."""
     text = as_text(v)
-    return F.when(is_number(v), _double(v)).when(
-        is_string(v) & text.rlike(NUMERIC_TEXT), text.try_cast("double")
+    return F.when(is_number(v, kind), _double(v)).when(
+        is_string(v, kind) & text.rlike(NUMERIC_TEXT), text.try_cast("double")
     )
 
 
-def instant(v: Column) -> Column:
+def instant(v: Column, kind: Column | None = None) -> Column:
     """A timestamp from ISO-8601 text naming a real UTC instant; null otherwise.
 
     The text must match :data:`ISO_INSTANT`; text without a zone is read as
@@ -79,4 +82,4 @@ def instant(v: Column) -> Column:
     text = as_text(v)
     bare = F.regexp_replace(text, r"(Z|\+00:00)$", "")
     parsed = F.concat(bare, F.lit("Z")).try_cast("timestamp")
-    return F.when(is_string(v) & text.rlike(ISO_INSTANT), parsed)
+    return F.when(is_string(v, kind) & text.rlike(ISO_INSTANT), parsed)

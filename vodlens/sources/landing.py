@@ -48,60 +48,72 @@ def parse_landing(landing: DataFrame) -> DataFrame:
     """Landing rows with the typed session columns and a ``reason``.
 
     ``reason`` is null for a valid document.  The typed columns are null
-    where a value is absent or invalid.
+    where a value is absent or invalid.  The work is split in stages (parse;
+    JSON type and text of each field; typed values; reason) so every
+    intermediate value is computed once per row.
     """
     doc = F.from_json(
         F.col("payload"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     )
     parsed = landing.select("received_at", "source", "payload", doc.alias("_doc"))
+    names = VIEWING_SESSIONS.fieldNames()
+
+    # Stage 1: each field's JSON type ('VOID' for null, null when absent) and text.
+    described = parsed.select(
+        "received_at", "source", "payload",
+        (F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()).alias("_not_json"),
+        *[F.col(f"_doc.{n}").alias(f"_v_{n}") for n in names],
+        *[jv.json_type(F.col(f"_doc.{n}")).alias(f"_t_{n}") for n in names],
+    )
+
+    def value(n: str):
+        return F.col(f"_v_{n}")
+
+    def kind(n: str):
+        return F.col(f"_t_{n}")
+
+    # Stage 2: typed values.
+    texts = ("id", "user_id", "movie_id", "device_type", "quality", "user_country", "subscription_type")
+    typed = {n: jv.as_text(value(n)) for n in texts}
+    typed.update({n: jv.instant(value(n), kind(n)) for n in ("start_time", "end_time", "created_at")})
+    typed.update({n: jv.whole_number(value(n), kind(n)) for n in ("watch_duration_minutes", "buffering_count")})
+    typed["completion_rate"] = jv.number(value("completion_rate"), kind("completion_rate"))
+    staged = described.select(
+        "received_at", "source", "payload", "_not_json",
+        *[kind(n) for n in names],
+        *[typed[f.name].cast(f.dataType).alias(f.name) for f in VIEWING_SESSIONS.fields],
+    )
+
+    # Stage 3: the first rule each document breaks.
+    def present(n: str):
+        return kind(n).isNotNull() & (kind(n) != F.lit("VOID"))
+
+    def is_text(n: str):
+        return F.coalesce(kind(n) == F.lit("STRING"), F.lit(False))
 
-    def field(name: str):
-        return F.col(f"_doc.{name}")
-
-    typed = {
-        "id": jv.as_text(field("id")),
-        "user_id": jv.as_text(field("user_id")),
-        "movie_id": jv.as_text(field("movie_id")),
-        "start_time": jv.instant(field("start_time")),
-        "end_time": jv.instant(field("end_time")),
-        "watch_duration_minutes": jv.whole_number(field("watch_duration_minutes")),
-        "completion_rate": jv.number(field("completion_rate")),
-        "device_type": jv.as_text(field("device_type")),
-        "quality": jv.as_text(field("quality")),
-        "buffering_count": jv.whole_number(field("buffering_count")),
-        "user_country": jv.as_text(field("user_country")),
-        "subscription_type": jv.as_text(field("subscription_type")),
-        "created_at": jv.instant(field("created_at")),
-    }
-
-    not_json = F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()
     missing = F.lit(False)
-    for name in REQUIRED:
-        missing = missing | ~jv.present(field(name))
-    for name in KEYS:
-        missing = missing | ~jv.is_string(field(name)) | (jv.as_text(field(name)) == F.lit(""))
-    missing = missing | ~jv.is_string(field("device_type"))
+    for n in REQUIRED:
+        missing = missing | ~present(n)
+    for n in KEYS:
+        missing = missing | ~is_text(n) | (F.col(n) == F.lit(""))
+    missing = missing | ~is_text("device_type")
 
-    def optional_bad(name: str):
-        return jv.present(field(name)) & typed[name].isNull()
+    def optional_bad(n: str):
+        return present(n) & F.col(n).isNull()
 
-    bad_time = typed["start_time"].isNull() | optional_bad("end_time") | optional_bad("created_at")
+    bad_time = F.col("start_time").isNull() | optional_bad("end_time") | optional_bad("created_at")
     bad_number = (
-        typed["watch_duration_minutes"].isNull()
-        | typed["completion_rate"].isNull()
+        F.col("watch_duration_minutes").isNull()
+        | F.col("completion_rate").isNull()
         | optional_bad("buffering_count")
     )
     reason = (
-        F.when(not_json, F.lit("not_json"))
+        F.when(F.col("_not_json"), F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
         .when(bad_time, F.lit("bad_time"))
         .when(bad_number, F.lit("bad_number"))
     )
-    return parsed.select(
-        "received_at", "source", "payload",
-        *[typed[f.name].cast(f.dataType).alias(f.name) for f in VIEWING_SESSIONS.fields],
-        reason.alias("reason"),
-    )
+    return staged.select("received_at", "source", "payload", *names, reason.alias("reason"))
 
 
 def session_records(parsed: DataFrame) -> DataFrame:
