@@ -45,6 +45,7 @@ REPORTS = [
     (jobs.role_view_users, governance.ROLE_VIEW_USERS_SQL, False),
     (jobs.sql_over_views, sql.HOURLY_POPULARITY_SQL, True),
     (jobs.current_sessions, governance.CURRENT_SESSIONS_SQL, False),
+    (jobs.live_session_analytics, reports.LIVE_SESSION_ANALYTICS_SQL, True),
 ]
 
 STORED = [

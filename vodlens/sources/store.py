@@ -169,12 +169,12 @@ class TableStore:
                 partition_by: Sequence[str] = ()) -> None:
         rec = (name, version, kind, path, rows, batch, schema, ",".join(partition_by),
                _dt.datetime.now(_dt.timezone.utc).isoformat())
-        (
-            self.spark.createDataFrame([rec], LOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self._log_dir(name)}/{version}-{kind}")
-        )
+        # One row built from literals in a single partition: no Python-side
+        # rows to ship, one task, one small file.
+        record = self.spark.range(0, 1, 1, 1).select(*[
+            F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(rec, LOG_SCHEMA.fields)
+        ])
+        record.write.mode("errorifexists").json(f"{self._log_dir(name)}/{version}-{kind}")
         records = self.log(name) + [dict(zip(LOG_SCHEMA.fieldNames(), rec))]
         self._logs[name] = sorted(records, key=lambda r: (r["version"], r["kind"] != "begin"))
 
