@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB on the same tables.
+"""Every job with an SQL statement of its result gives the same rows as DuckDB.
 
 The reports run on the sf0.01 tables and on the small odd tables (nulls,
 repeated rows, repeated keys, case and space variants); the stored-table and
@@ -15,7 +15,7 @@ from vodlens.plans import jobs, pipeline, sql
 from vodlens.sources import landing
 from vodlens.streaming import monitors
 
-# (job, reference SQL, whether row order is part of the result)
+# (job, its result as DuckDB SQL, whether row order is part of the result)
 REPORTS = [
     (jobs.dashboard_metrics, reports.DASHBOARD_METRICS_SQL, True),
     (jobs.top_movies, reports.TOP_MOVIES_SQL, True),

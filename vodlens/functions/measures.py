@@ -72,7 +72,7 @@ def round2(value: Column) -> Column:
     return F.bround(value * F.lit(100.0), 0) / F.lit(100.0)
 
 
-# The same measures written for DuckDB, used by the reference SQL of the
+# The same measures written for DuckDB, used by the DuckDB statements of the
 # reports.  ``{x}`` is the column.
 SQL_UNITS = "CAST(round({x} * 1000000.0) AS BIGINT)"
 SQL_MEAN = "(CAST(sum(" + SQL_UNITS + ") AS DOUBLE) / 1000000.0 / nullif(count({x}), 0))"

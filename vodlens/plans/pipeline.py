@@ -268,7 +268,7 @@ def daily_rollup_incremental(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the stored results
+# The stored results in DuckDB SQL, as a check of the jobs
 
 SESSION_COLUMNS_SQL = """id, user_id, movie_id, start_time AT TIME ZONE 'UTC' AS start_time,
        end_time AT TIME ZONE 'UTC' AS end_time, watch_duration_minutes, completion_rate,
@@ -325,7 +325,7 @@ SELECT id, user_id, movie_id, start_time, end_time, watch_duration_minutes, comp
 FROM (SELECT DISTINCT payload, id, user_id, movie_id, start_time, end_time, watch_duration_minutes,
              completion_rate, device_type, quality, buffering_count, user_country, subscription_type,
              created_at
-      FROM judged WHERE reason IS NULL)
+      FROM checked WHERE reason IS NULL)
 """
 
 APPEND_SESSIONS_SQL = landing_sql.DOC_TYPES_SQL + f"""

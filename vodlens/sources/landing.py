@@ -140,7 +140,7 @@ def ingest_records(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     return session_records(parsed), quarantine_records(parsed)
 
 
-# Reference SQL (DuckDB) for the typed sessions and the quarantine.
+# The typed sessions and the quarantine in DuckDB SQL, as a check of the parse.
 DOC_TYPES_SQL = """
 WITH docs AS (
   SELECT received_at, source, payload,
@@ -187,7 +187,7 @@ WITH docs AS (
          WHEN t_rate = 'VARCHAR' AND regexp_full_match(rate_text, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?')
            THEN TRY_CAST(rate_text AS DOUBLE) END AS completion_rate
   FROM fields
-), judged AS (
+), checked AS (
   SELECT *,
     CASE WHEN j IS NULL THEN 'not_json'
          WHEN t_id IS DISTINCT FROM 'VARCHAR' OR t_user IS DISTINCT FROM 'VARCHAR'
@@ -210,10 +210,10 @@ SELECT id, user_id, movie_id, start_time, end_time, watch_duration_minutes, comp
 FROM (SELECT DISTINCT payload, id, user_id, movie_id, start_time, end_time, watch_duration_minutes,
              completion_rate, device_type, quality, buffering_count, user_country, subscription_type,
              created_at
-      FROM judged WHERE reason IS NULL)
+      FROM checked WHERE reason IS NULL)
 """
 
 QUARANTINE_SESSION_RECORDS_SQL = DOC_TYPES_SQL + """
 SELECT received_at AT TIME ZONE 'UTC' AS received_at, source, payload, reason
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 """

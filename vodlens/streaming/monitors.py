@@ -183,7 +183,7 @@ def stream_ingest_sessions(documents: DataFrame, sessions_path: str, quarantine_
     return q1, q2
 
 
-# Reference SQL (DuckDB) for the windowed metric after all input is processed
+# The windowed metric in DuckDB SQL, after all input is processed
 # in one run: every hour window that ends at or before the watermark (the
 # largest start time less the lateness) with all of its rows.
 WINDOWED_METRICS_SQL = """
