@@ -58,3 +58,14 @@ def test_row_numbers_are_a_permutation_per_group(spark):
         per_group.setdefault(r["g"], []).append(r["row_num"])
     for g, nums in per_group.items():
         assert sorted(nums) == list(range(1, len(nums) + 1)), g
+
+
+def test_numbering_splits_a_group_of_copies_over_tasks(spark):
+    # one repeated row holds most of the input, spread over many input splits
+    rows = [("same", "g", 7)] * 3000 + [(f"id{i}", "g", i % 5) for i in range(300)]
+    df = spark.createDataFrame(rows, "id string, g string, v int").repartition(8)
+    numbered = number_rows(df, ["g"], [F.col("v").desc(), F.col("id").asc()])
+    nums = sorted(r["row_num"] for r in numbered.collect())
+    assert nums == list(range(1, 3301))
+    per_task = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_task) < 3000

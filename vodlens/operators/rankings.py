@@ -29,13 +29,6 @@ from vodlens.operators.joins import small_side
 _ROW_INDEX_BITS = 33
 
 
-def _same(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def rank_by_histogram(
     df: DataFrame, group_cols: list[str], value: str, descending: bool = True, name: str = "rank"
 ) -> DataFrame:
@@ -68,8 +61,12 @@ def rank_by_histogram(
 def number_rows(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "row_num") -> DataFrame:
     """Add ``name`` = 1..n within each group in ``order``, without one task per group.
 
-    1. Range-partition on (group, order) and sort inside each partition; the
-       range bounds come from a sample, so a large group spans many tasks.
+    1. Range-partition on (group, order, input partition id) and sort inside
+       each partition; the range bounds come from a sample, so a large group
+       spans many tasks.  The input partition id is a last tie-breaker: rows
+       equal in every key (repeated copies, in any order by definition) from
+       different input splits can then land in different tasks, so even a
+       group of copies holding a large share of the rows is split.
     2. Record each row's partition id and index within the partition, and
        checkpoint to the shared checkpoint folder: the numbering is then
        fixed data, identical for every later reader and every retried task.
@@ -79,13 +76,15 @@ def number_rows(df: DataFrame, group_cols: list[str], order: list[Column], name:
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    sort = [F.col(c).asc_nulls_first() for c in group_cols] + list(order) + [F.col("_split")]
     pid = F.spark_partition_id()
     index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _ROW_INDEX_BITS)
     keyed = (
-        df.repartitionByRange(parts, *sort)
+        df.withColumn("_split", pid)
+        .repartitionByRange(parts, *sort)
         .sortWithinPartitions(*sort)
         .select("*", pid.alias("_part"), index.alias("_idx"))
+        .drop("_split")
         .checkpoint(eager=True)
     )
     segments = keyed.groupBy("_part", *group_cols).agg(

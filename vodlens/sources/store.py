@@ -93,7 +93,11 @@ def write_parquet(df: DataFrame, path: str, layout: Layout = PLAIN, mode: str =
     refuse_input_target(df, path)
     out = df
     if layout.cluster_by:
-        out = out.repartitionByRange(*[_order(c) for c in layout.cluster_by])
+        # The input partition id ends the range key: rows equal in every
+        # cluster key (a hot key or repeated copies) from different input
+        # splits may then go to different writer tasks.
+        keys = [_order(c) for c in layout.cluster_by] + [F.col("_split")]
+        out = out.withColumn("_split", F.spark_partition_id()).repartitionByRange(*keys).drop("_split")
     if layout.sort_by:
         out = out.sortWithinPartitions(*[_order(c) for c in layout.sort_by])
     # Observed in the writing stage itself: the sampling job of the range
