@@ -33,7 +33,7 @@ def test_rounded_and_unrounded_means(spark, data):
         for r in df.groupBy("g").agg(
             mean("x").alias("m"),
             mean2("x").alias("m2"),
-            mean2((F.col("x") * 100).cast("int"), integral=True).alias("mi2"),
+            mean2(F.round(F.col("x") * 100).cast("int"), integral=True).alias("mi2"),
         ).collect()
     }
     for g, values in enumerate(data):
