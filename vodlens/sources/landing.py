@@ -116,15 +116,20 @@ def parse_landing(landing: DataFrame) -> DataFrame:
     return staged.select("received_at", "source", "payload", *names, reason.alias("reason"))
 
 
-def session_records(parsed: DataFrame) -> DataFrame:
+def session_records(landing: DataFrame) -> DataFrame:
     """Valid documents as session rows, one per distinct payload text.
 
-    The de-duplication is an aggregate keyed on the payload; its map-side
-    partial aggregate drops repeats inside each task before the shuffle.
+    Payloads are de-duplicated before they are parsed: the shuffle carries
+    only the payload text (repeats dropped map-side first), and each distinct
+    document is parsed once.  The typed columns follow from the payload
+    alone, so this equals parsing every row and keeping one per payload.
     """
-    valid = parsed.where(F.col("reason").isNull())
-    firsts = [F.first(f.name).alias(f.name) for f in VIEWING_SESSIONS.fields]
-    return valid.groupBy("payload").agg(*firsts).select(*VIEWING_SESSIONS.fieldNames())
+    distinct = landing.select("payload").dropDuplicates(["payload"])
+    docs = distinct.select(
+        F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("string").alias("source"), "payload"
+    )
+    parsed = parse_landing(docs)
+    return parsed.where(F.col("reason").isNull()).select(*VIEWING_SESSIONS.fieldNames())
 
 
 def quarantine_records(parsed: DataFrame) -> DataFrame:
@@ -136,8 +141,7 @@ def quarantine_records(parsed: DataFrame) -> DataFrame:
 
 def ingest_records(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(sessions, quarantine)`` from raw landing rows; see the module docstring."""
-    parsed = parse_landing(landing)
-    return session_records(parsed), quarantine_records(parsed)
+    return session_records(landing), quarantine_records(parse_landing(landing))
 
 
 # The typed sessions and the quarantine in DuckDB SQL, as a check of the parse.
