@@ -77,8 +77,9 @@ def geo_distribution_stream(sessions: DataFrame) -> DataFrame:
     )
 
 
-def windowed_metrics_stream(sessions: DataFrame, window: str = WINDOW, lateness: str = LATENESS) -> DataFrame:
-    """Sessions and mean completion per event-time window and device.
+def windowed_metrics_stream(sessions: DataFrame, window: str = WINDOW, lateness: str = LATENESS,
+                            keys: tuple[str, ...] = ("device_type",)) -> DataFrame:
+    """Sessions and mean completion per event-time window and ``keys`` (device type).
 
     Tumbling windows of ``start_time`` aligned to the epoch (so hourly
     windows align to UTC hours).  With the watermark ``lateness`` behind the
@@ -87,14 +88,14 @@ def windowed_metrics_stream(sessions: DataFrame, window: str = WINDOW, lateness:
     """
     return (
         sessions.withWatermark("start_time", lateness)
-        .groupBy(F.window("start_time", window).alias("w"), "device_type")
+        .groupBy(F.window("start_time", window).alias("w"), *keys)
         .agg(
             F.count(F.lit(1)).alias("session_count"),
             mean("completion_rate").alias("avg_completion"),
         )
         .select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "device_type", "session_count", "avg_completion",
+            *keys, "session_count", "avg_completion",
         )
     )
 
@@ -154,9 +155,10 @@ def stream_geo_distribution(sessions: DataFrame, store: TableStore, checkpoint:
 
 def stream_windowed_metrics(sessions: DataFrame, path: str, checkpoint: str,
                             trigger: dict | None = None, window: str = WINDOW,
-                            lateness: str = LATENESS) -> StreamingQuery:
-    """Append each closed (window, device) row to the Parquet folder ``path`` once."""
-    return publish_append(windowed_metrics_stream(sessions, window, lateness), path,
+                            lateness: str = LATENESS,
+                            keys: tuple[str, ...] = ("device_type",)) -> StreamingQuery:
+    """Append each closed (window, keys) row to the Parquet folder ``path`` once."""
+    return publish_append(windowed_metrics_stream(sessions, window, lateness, keys), path,
                           checkpoint, trigger)
 
 
