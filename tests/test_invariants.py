@@ -89,3 +89,16 @@ def test_incremental_merge_equals_a_full_rebuild(spark, odd):
     again = pipeline.daily_rollup_incremental(wh, batch, RUN)
     full = rollups.daily_rollup(sessions.unionByName(batch), RUN)
     assert merged.collect() == full.collect() == again.collect()
+
+
+def test_load_guards_each_table_and_a_second_run_loads_nothing(spark, odd):
+    t = _tables(spark, odd)
+    wh = pipeline.Warehouse.at(spark, tempfile.mkdtemp(prefix="wh-load-"), new=True)
+    # an earlier partial load stored only the users
+    wh.raw.replace("users", t["users"])
+    first = {r["table_name"]: (r["row_count"], r["loaded"]) for r in pipeline.load_base_tables(t, wh).collect()}
+    assert first["users"] == (t["users"].count(), False)
+    assert all(first[n][1] for n in ("movies", "viewing_sessions", "ratings"))
+    second = {r["table_name"]: (r["row_count"], r["loaded"]) for r in pipeline.load_base_tables(t, wh).collect()}
+    assert second == {n: (c, False) for n, (c, _) in first.items()}
+    assert second["viewing_sessions"][0] == t["viewing_sessions"].count()

@@ -287,15 +287,8 @@ def layout_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_base_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Load into an empty warehouse, then run the guarded load a second time.
-
-    The second run finds every table present and loads nothing, which is
-    what it reports.
-    """
-    tables = _base(spark, root)
-    wh = _warehouse(spark, "load")
-    pipeline.load_base_tables(tables, wh)
-    return pipeline.load_base_tables(tables, wh)
+    """Load the base tables into a new, empty warehouse."""
+    return pipeline.load_base_tables(_base(spark, root), _warehouse(spark, "load"))
 
 
 def refresh_analytics(spark: SparkSession, root: str) -> DataFrame:

@@ -310,7 +310,7 @@ UNION ALL SELECT 'genre_analytics', count(*)
 """
 
 LOAD_BASE_TABLES_SQL = f"""
-SELECT table_name, row_count, false AS loaded FROM ({_BASE_COUNTS_SQL})
+SELECT table_name, row_count, true AS loaded FROM ({_BASE_COUNTS_SQL})
 """
 
 REFRESH_ANALYTICS_SQL = """
