@@ -197,15 +197,18 @@ def _session_order() -> list[Column]:
     return [F.col("watch_duration_minutes").desc_nulls_last(), F.col("id").asc_nulls_first()]
 
 
-def rank_sessions_by_device(sessions: DataFrame) -> DataFrame:
+def rank_sessions_by_device(sessions: DataFrame, top_n: int | None = None) -> DataFrame:
     """Every session ranked by watch minutes within its device type.
 
     One row per session row (ids may repeat).  ``rank``: 1 plus the rows of
     the device with strictly more minutes, nulls ranked after all values.
     ``row_num``: 1..n in the same order, equal minutes by id.  See
     :func:`rank_by_histogram` and :func:`number_rows` for how both avoid one
-    task per device.
+    task per device.  With ``top_n``, only rows with ``row_num <= top_n``
+    are kept, computed as :func:`top_sessions_by_device` does.
     """
+    if top_n is not None:
+        return top_sessions_by_device(sessions, top_n)
     base = sessions.select("id", "device_type", "watch_duration_minutes")
     ranked = rank_by_histogram(base, ["device_type"], "watch_duration_minutes")
     numbered = number_rows(ranked, ["device_type"], _session_order())
