@@ -88,3 +88,32 @@ def test_windowed_metrics_emit_closed_windows_once(spark, odd):
         .where(F.col("w.end") <= F.lit(limit) - F.expr("INTERVAL 4 HOURS"))
     )
     assert out.count() == batch.count()
+
+
+def test_windowed_metrics_drop_a_row_for_a_closed_window(spark):
+    import datetime as dt
+
+    from tests import golden
+
+    def batch(rows):
+        base = golden.sessions(spark).limit(0)
+        df = spark.createDataFrame(rows, "id string, start_time timestamp, device_type string, completion_rate double")
+        return base.unionByName(df, allowMissingColumns=True).select(*base.columns)
+
+    def t(h, m=0):
+        return dt.datetime(2024, 1, 1, h, m, tzinfo=dt.timezone.utc)
+
+    src = tempfile.mkdtemp(prefix="late-src-")
+    work = tempfile.mkdtemp(prefix="late-work-")
+    # Made-up sessions, one file per micro-batch.  The first file moves the
+    # watermark to 13:00 - 4h = 09:00; the second batch closes and emits the
+    # 01:00 window; the third brings a row for that emitted window, too late.
+    batch([("a", t(1, 10), "Mobile", 0.5), ("b", t(13, 0), "Mobile", 0.7)]).coalesce(1).write.parquet(f"{src}/1")
+    batch([("ok", t(10, 5), "Mobile", 0.1)]).coalesce(1).write.parquet(f"{src}/2")
+    batch([("late", t(1, 20), "Mobile", 0.9)]).coalesce(1).write.parquet(f"{src}/3")
+    stream = monitors.read_session_stream(spark, f"{src}/*", max_files_per_trigger=1)
+    monitors.stream_windowed_metrics(stream, f"{work}/out", f"{work}/ckpt").awaitTermination()
+    out = {(r["window_start"], r["device_type"]): r["session_count"] for r in spark.read.parquet(f"{work}/out").collect()}
+    # The 01:00 window is emitted once, without the late row; the 10:00 and
+    # 13:00 windows are still open.
+    assert out == {(dt.datetime(2024, 1, 1, 1, 0), "Mobile"): 1}
