@@ -42,7 +42,7 @@ BASE_TABLES = ("movies", "users", "viewing_sessions", "ratings")
 # plan, country and signup date.  Bloom filters serve lookups by user.
 SESSIONS_LAYOUT = Layout(
     partition_by=("session_date",),
-    cluster_by=("session_date", "movie_id", "start_time DESC"),
+    rebalance_by=("session_date",),
     sort_by=("session_date", "movie_id", "start_time DESC"),
     bloom=("user_id",),
 )
@@ -116,9 +116,10 @@ def layout_sessions_by_date(sessions: DataFrame, store: TableStore) -> DataFrame
     """Store sessions partitioned by UTC start date, clustered by title and time.
 
     Returns the stored rows read back (the session columns plus
-    ``session_date``).  The range partitioning on (date, title, start time)
-    spreads a hot title or date over many writer tasks, and each task writes
-    few date folders.
+    ``session_date``).  Rows are distributed by date in one pass, adaptive
+    execution splits a date too large for one writer task, and each task
+    sorts its rows by title and newest start, so files hold few dates and
+    narrow title ranges.
     """
     return store.replace("viewing_sessions", with_session_date(sessions), SESSIONS_LAYOUT)
 

@@ -53,7 +53,11 @@ class Layout:
     """How a table is laid out in storage.
 
     ``cluster_by`` range-partitions the rows before the write, so files hold
-    narrow key ranges and a hot key spreads over many writer tasks;
+    narrow key ranges and a hot key spreads over many writer tasks (it
+    costs a sampling pass over the input); ``rebalance_by`` instead
+    hash-distributes on those columns in one pass and lets adaptive
+    execution split any partition that grows too large, which suits the
+    largest tables;
     ``sort_by`` orders rows inside each file (both take column names, with
     a ``" DESC"`` suffix for descending order); ``partition_by`` makes one
     folder per value (for partition pruning); ``bloom`` lists columns that get
@@ -62,6 +66,7 @@ class Layout:
 
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    rebalance_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     bloom: Sequence[str] = ()
     max_records_per_file: int = MAX_RECORDS_PER_FILE
@@ -98,6 +103,8 @@ def write_parquet(df: DataFrame, path: str, layout: Layout = PLAIN, mode: str =
         # splits may then go to different writer tasks.
         keys = [_order(c) for c in layout.cluster_by] + [F.col("_split")]
         out = out.withColumn("_split", F.spark_partition_id()).repartitionByRange(*keys).drop("_split")
+    elif layout.rebalance_by:
+        out = out.hint("rebalance", *layout.rebalance_by)
     if layout.sort_by:
         out = out.sortWithinPartitions(*[_order(c) for c in layout.sort_by])
     # Observed in the writing stage itself: the sampling job of the range
