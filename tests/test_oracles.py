@@ -98,3 +98,8 @@ def test_stored_job_matches_sql(spark, sf001, job, sql_text, ordered):
 )
 def test_landing_matches_sql_on_odd_rows(spark, odd, job, sql_text):
     assert_same(job(spark, odd), odd, sql_text)
+
+
+@pytest.mark.parametrize("job,sql_text,ordered", STORED, ids=[j.__name__ for j, _, _ in STORED])
+def test_stored_job_matches_sql_on_odd_rows(spark, odd, job, sql_text, ordered):
+    assert_same(job(spark, odd), odd, sql_text, ordered)
