@@ -155,6 +155,11 @@ FROM movies m LEFT JOIN s ON m.id = s.movie_id
 """
 
 
+# Most dates a batch may touch for the merge to prune stored dates by a
+# literal list; beyond it, the merge joins on the dates instead.
+MAX_LISTED_DATES = 10_000
+
+
 def merge_daily_rollup(
     stored: DataFrame, all_sessions: DataFrame, batch: DataFrame, run_ts: dt.datetime | str
 ) -> DataFrame:
@@ -164,20 +169,22 @@ def merge_daily_rollup(
     plus batch) and stamped ``run_ts``; other dates keep their stored rows;
     new dates are added.  ``all_sessions`` must already include the batch.
 
-    Only the touched dates' sessions are read again.  The touched dates are
-    a short list (checked before it is broadcast); when ``all_sessions`` has
-    the ``session_date`` partition column of the stored layout, the
-    semi-join on it lets Spark prune the scan to those date folders.
+    Only the touched dates' sessions are read again.  When the touched dates
+    are a short list (at most :data:`MAX_LISTED_DATES`, checked) and
+    ``all_sessions`` has the ``session_date`` partition column of the stored
+    layout, they become a literal filter on it, so Spark lists and reads
+    only those date folders.  Otherwise a semi-join on the dates selects the
+    sessions.
     """
     touched = batch.select(F.to_date("start_time").alias("_day")).distinct()
-    touched = small_side(touched)
-    key = "session_date" if "session_date" in all_sessions.columns else None
-    facts = all_sessions if key else all_sessions.withColumn("_key", F.to_date("start_time"))
-    key = key or "_key"
-    affected = facts.join(touched, facts[key] == touched["_day"], "left_semi")
-    if key == "_key":
-        affected = affected.drop("_key")
+    listed = [r["_day"] for r in touched.limit(MAX_LISTED_DATES + 1).collect()]
+    if "session_date" in all_sessions.columns and len(listed) <= MAX_LISTED_DATES:
+        affected = all_sessions.where(F.col("session_date").isin(listed))
+    else:
+        days = small_side(touched)
+        facts = all_sessions.withColumn("_key", F.to_date("start_time"))
+        affected = facts.join(days, facts["_key"] == days["_day"], "left_semi").drop("_key")
     fresh = daily_rollup(affected, run_ts)
     touched_text = touched.select(F.date_format("_day", "yyyy-MM-dd").alias("_date"))
-    kept = stored.join(touched_text, stored["date"] == touched_text["_date"], "left_anti")
+    kept = stored.join(small_side(touched_text), stored["date"] == touched_text["_date"], "left_anti")
     return kept.unionByName(fresh.select(*stored.columns)).orderBy("date")
