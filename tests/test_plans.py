@@ -66,3 +66,17 @@ def test_session_date_filter_prunes_partitions(spark, sf001):
 def test_top_sessions_limits_rows_before_the_shuffle(spark, sf001):
     t = tables(spark, sf001)
     assert "WindowGroupLimit" in plan(rankings.top_sessions_by_device(t["viewing_sessions"]))
+
+
+def test_incremental_merge_reads_only_touched_dates(spark, sf001):
+    import datetime as dt
+
+    from vodlens.operators import rollups
+
+    t = tables(spark, sf001)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="merge-"), new=True)
+    stored = pipeline.layout_sessions_by_date(t["viewing_sessions"], store)
+    batch = t["viewing_sessions"].where("to_date(start_time) = DATE '2026-08-01'")
+    run = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    merged = rollups.merge_daily_rollup(rollups.daily_rollup(stored, run), stored, batch, run)
+    assert re.search(r"PartitionFilters: \[.*\(session_date#\d+ = 2026-08-01\)\]", plan(merged))
