@@ -4,8 +4,8 @@ Masking is a projection: each named column is replaced by an expression
 chosen from its type, so it runs inside the scan's generated code at any
 scale.  Validation adds an ``errors`` array (the names of required fields
 that are null, in contract order) and a ``valid`` flag in one projection;
-the split into clean and rejected rows is two filters over that projection,
-which :func:`store_split` writes to two tables.
+:func:`store_split` writes the result in one pass with clean and rejected
+rows in separate folders.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vodlens.sources.store import TableStore
+from vodlens.sources.store import Layout, TableStore
 
 MASK = "***MASKED***"
 
@@ -148,16 +148,25 @@ WHERE version = 1
 
 
 def store_split(checked: DataFrame, store: TableStore, name: str) -> DataFrame:
-    """Write valid rows to ``name`` and rejected rows to ``<name>_rejected``.
+    """Store validated rows with valid and rejected rows in separate folders.
 
-    Returns both stored tables read back as one DataFrame (valid rows first
-    in no particular order).  The validated input is computed twice, once
-    per filter; it is a projection of a scan, so that costs a second scan
-    rather than a cache that a lost executor could take with it.
+    One pass writes table ``name`` partitioned by ``valid``: the clean rows
+    land under ``valid=true`` and the rejected ones, with their ``errors``,
+    under ``valid=false``.  :func:`clean_rows` and :func:`rejected_rows`
+    read one side; a filter on ``valid`` lists only its folder.  Returns
+    the whole stored table.
     """
-    clean = store.replace(name, checked.where(F.col("valid")))
-    rejected = store.replace(f"{name}_rejected", checked.where(~F.col("valid")))
-    return clean.unionByName(rejected)
+    return store.replace(name, checked, Layout(partition_by=("valid",)))
+
+
+def clean_rows(store: TableStore, name: str) -> DataFrame:
+    """The stored rows of ``name`` that met their contract."""
+    return store.read(name).where(F.col("valid"))
+
+
+def rejected_rows(store: TableStore, name: str) -> DataFrame:
+    """The stored rows of ``name`` that failed, with the failed fields."""
+    return store.read(name).where(~F.col("valid"))
 
 
 def _errors_sql(required: Sequence[str]) -> str:
