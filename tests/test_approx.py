@@ -45,3 +45,26 @@ def test_approx_views_are_exact(spark, sf001):
     approx = {r["user_country"]: r["total_views"] for r in reports.approx_country_unique_users(sessions).collect()}
     exact = {r["user_country"]: r["total_views"] for r in reports.geo_distribution(sessions).collect()}
     assert approx == exact
+
+
+def test_rolling_unique_users_against_exact_trailing_counts(spark, odd):
+    import datetime as dt
+
+    from tests.oracle import sql_rows
+
+    configure(spark)
+    sessions = read_raw(spark, odd, "viewing_sessions")
+    got = {r["date"]: r for r in reports.rolling_unique_users(sessions, 7).collect()}
+    _, exact = sql_rows(odd, """
+        WITH d AS (SELECT DISTINCT CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day FROM viewing_sessions)
+        SELECT strftime(d.day, '%Y-%m-%d'), count(*), count(DISTINCT s.user_id)
+        FROM d JOIN viewing_sessions s
+          ON CAST(s.start_time AT TIME ZONE 'UTC' AS DATE) BETWEEN d.day - INTERVAL 6 DAY AND d.day
+        GROUP BY 1""")
+    assert set(got) == {e[0] for e in exact}
+    for date, views, users in exact:
+        assert got[date]["total_views"] == views and got[date]["window_days"] == 7
+        assert _close(got[date]["unique_users"], users), (date, got[date]["unique_users"], users)
+    dates = [r["date"] for r in reports.rolling_unique_users(sessions, 7).collect()]
+    assert dates == sorted(dates, reverse=True)
+    assert dt.date.fromisoformat(dates[0])

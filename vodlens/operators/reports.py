@@ -501,6 +501,38 @@ def approx_daily_unique_users(sessions: DataFrame, lg_k: int = SKETCH_LG_K) -> D
     )
 
 
+def daily_viewer_sketches(sessions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per UTC start date: views and a mergeable HLL sketch of the viewers.
+
+    The sketches are a few kilobytes per date; unions of them answer
+    distinct-viewer questions over any set of dates without reading the
+    sessions again.
+    """
+    return sessions.groupBy(F.to_date("start_time").alias("day")).agg(
+        rows().alias("views"), F.hll_sketch_agg(F.col("user_id"), lg_k).alias("viewers")
+    )
+
+
+def rolling_unique_users(sessions: DataFrame, days: int = 7, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Views and estimated distinct viewers over the trailing ``days`` dates.
+
+    One row per UTC date with sessions, newest first: ``date``, the window
+    length, ``total_views`` (exact) and ``unique_users`` (HLL estimate) of
+    the sessions that started on that date or the ``days - 1`` calendar
+    dates before it.  Daily sketches are merged by a window over one row
+    per date, so the sessions are read once whatever the window length.
+    """
+    check_range("days", days, 1, 366)
+    daily = daily_viewer_sketches(sessions, lg_k)
+    trailing = Window.orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        F.date_format("day", "yyyy-MM-dd").alias("date"),
+        F.lit(days).alias("window_days"),
+        F.sum("views").over(trailing).alias("total_views"),
+        F.hll_sketch_estimate(F.hll_union_agg("viewers").over(trailing)).alias("unique_users"),
+    ).orderBy(F.desc("date"))
+
+
 def daily_device_breakdown(sessions: DataFrame) -> DataFrame:
     """Session count per UTC date and device type."""
     return sessions.groupBy(utc_date().alias("date"), "device_type").agg(

@@ -120,6 +120,12 @@ def approx_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_daily_unique_users(sessions)
 
 
+def rolling_unique_users(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly active viewers: trailing 7-day views and distinct viewers per date."""
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return reports.rolling_unique_users(sessions, 7)
+
+
 def daily_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
     (sessions,) = _tables(spark, root, "viewing_sessions")
     return reports.daily_device_breakdown(sessions)
