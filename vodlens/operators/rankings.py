@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vodlens.functions.measures import mean
 from vodlens.operators.joins import small_side
+from vodlens.session import ensure_checkpoint_dir
 
 # Bits of ``monotonically_increasing_id`` that hold the row's index within
 # its partition; the partition id sits above them.
@@ -75,6 +76,7 @@ def number_rows(df: DataFrame, group_cols: list[str], order: list[Column], name:
        at most (partitions + groups) rows, give each segment's offset.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c).asc_nulls_first() for c in group_cols] + list(order) + [F.col("_split")]
     pid = F.spark_partition_id()

@@ -53,3 +53,14 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job, under :func:`shared_dir`."""
     return f"{shared_dir(spark)}/vodlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write under :func:`shared_dir`.
+
+    The context's checkpoint folder is left alone when it is set; otherwise
+    it is pointed at the session's shared folder (never a local one).
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
