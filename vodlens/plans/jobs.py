@@ -21,7 +21,7 @@ from vodlens.plans import pipeline, sql
 from vodlens.session import configure, job_dir
 from vodlens.sources import landing as landing_io
 from vodlens.sources import synthetic
-from vodlens.sources.raw import read_raw
+from vodlens.sources.raw import raw_stream_path, read_raw
 from vodlens.sources.store import TableStore
 from vodlens.streaming import monitors
 
@@ -390,7 +390,7 @@ def stream_quality_monitoring(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = job_dir(spark, "stream-quality")
     store = TableStore(spark, f"{base}/tables", new=True)
-    stream = monitors.read_session_stream(spark, root, "viewing_sessions.parquet")
+    stream = monitors.read_session_stream(spark, raw_stream_path(root, "viewing_sessions"))
     _await(monitors.stream_quality_monitoring(stream, store, f"{base}/checkpoint"))
     return store.read("quality_monitoring").orderBy(
         F.desc("session_count"), F.asc("quality"), F.asc("device_type")
@@ -401,7 +401,7 @@ def stream_geo_distribution(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = job_dir(spark, "stream-geo")
     store = TableStore(spark, f"{base}/tables", new=True)
-    stream = monitors.read_session_stream(spark, root, "viewing_sessions.parquet")
+    stream = monitors.read_session_stream(spark, raw_stream_path(root, "viewing_sessions"))
     _await(monitors.stream_geo_distribution(stream, store, f"{base}/checkpoint"))
     return store.read("geo_distribution").orderBy(F.desc("total_views"), F.asc("user_country"))
 
@@ -409,7 +409,7 @@ def stream_geo_distribution(spark: SparkSession, root: str) -> DataFrame:
 def stream_windowed_metrics(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = job_dir(spark, "stream-windows")
-    stream = monitors.read_session_stream(spark, root, "viewing_sessions.parquet")
+    stream = monitors.read_session_stream(spark, raw_stream_path(root, "viewing_sessions"))
     _await(monitors.stream_windowed_metrics(stream, f"{base}/windows", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/windows")
 
@@ -417,7 +417,7 @@ def stream_windowed_metrics(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest_sessions(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = job_dir(spark, "stream-ingest")
-    stream = monitors.read_landing_stream(spark, root, "session_landing.parquet")
+    stream = monitors.read_landing_stream(spark, raw_stream_path(root, "session_landing"))
     _await(*monitors.stream_ingest_sessions(
         stream, f"{base}/sessions", f"{base}/quarantine", f"{base}/checkpoint"
     ))

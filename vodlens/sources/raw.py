@@ -21,6 +21,16 @@ def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def raw_stream_path(root: str, name: str) -> str:
+    """A path for streaming raw table ``name``, whether it is one file or a folder.
+
+    A file stream source needs a folder or a glob; the one-character class
+    turns the table's own path into a glob that matches just that file or
+    folder.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read raw table ``name`` from drop folder ``root`` with its declared schema."""
     schema = ALL_TABLES[name]

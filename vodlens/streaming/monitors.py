@@ -37,23 +37,31 @@ WINDOW = "1 hour"
 LATENESS = "4 hours"
 
 
-def read_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
+def read_stream(spark: SparkSession, path: str, schema, pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` matching ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A file stream over the Parquet files under ``path`` (a folder or glob).
+
+    ``pattern`` optionally filters file names; ``max_files_per_trigger``
+    bounds the size of each micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def read_session_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+def read_session_stream(spark: SparkSession, path: str, pattern: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_stream(spark, folder, VIEWING_SESSIONS, pattern, max_files_per_trigger)
+    """Session rows arriving as Parquet files under ``path``."""
+    return read_stream(spark, path, VIEWING_SESSIONS, pattern, max_files_per_trigger)
 
 
-def read_landing_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+def read_landing_stream(spark: SparkSession, path: str, pattern: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_stream(spark, folder, SESSION_LANDING, pattern, max_files_per_trigger)
+    """Landing documents arriving as Parquet files under ``path``."""
+    return read_stream(spark, path, SESSION_LANDING, pattern, max_files_per_trigger)
 
 
 # --------------------------------------------------------------------------
