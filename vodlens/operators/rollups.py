@@ -118,10 +118,14 @@ def update_movie_stats(movies: DataFrame, sessions: DataFrame) -> DataFrame:
     Titles with sessions get ``total_views``, ``avg_completion_rate`` (2
     places, half even) and ``total_watch_time_minutes`` from them; other
     titles keep their stored values, stale or null; sessions of unknown
-    titles add no row.  Sessions are aggregated per title first, so the
-    join sees one row per title.
+    titles add no row.  Sessions are first kept only for catalog titles (a
+    semi-join with the size-checked catalog ids, before any shuffle), then
+    aggregated per title, so the join sees at most one row per catalog
+    title however many unknown ids the sessions carry.
     """
-    stats = _title_stats(sessions).select(
+    ids = small_side(movies.select(F.col("id").alias("_catalog_id")))
+    known = sessions.join(ids, sessions["movie_id"] == ids["_catalog_id"], "left_semi")
+    stats = _title_stats(known).select(
         F.col("movie_id").alias("_movie_key"),
         F.col("total_views").alias("_views"),
         F.col("avg_completion2").alias("_completion"),
