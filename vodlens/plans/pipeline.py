@@ -22,6 +22,8 @@ rerun of the whole job after a stop stores the same rows as one clean run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +106,28 @@ def _prepared(name: str, df: DataFrame) -> DataFrame:
     return with_session_date(df) if name == "viewing_sessions" else df
 
 
+def run_together(steps: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent steps as concurrent Spark jobs; raise the first error.
+
+    Each step is submitted from its own thread, so Spark schedules their
+    jobs side by side instead of one after another.  Every step runs to its
+    end; if any failed, the first failure (in the given order) is raised
+    after all have finished, so no write is left half-watched.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+    results, errors = {}, []
+    for name, future in futures.items():
+        error = future.exception()
+        if error is None:
+            results[name] = future.result()
+        else:
+            errors.append(error)
+    if errors:
+        raise errors[0]
+    return results
+
+
 def _counts(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(pairs, COUNTS_SCHEMA)
 
@@ -147,15 +171,15 @@ def load_base_tables(tables: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
     """Load each base table unless its stored copy already has rows.
 
     Each table is guarded on its own, so a partial earlier load is completed
-    rather than skipped.  Returns ``(table_name, row_count, loaded)``.
+    rather than skipped; the loads needed run as concurrent jobs.  Returns
+    ``(table_name, row_count, loaded)``.
     """
-    out = []
-    for name in BASE_TABLES:
-        loaded = False
-        if not wh.raw.has_rows(name):
-            wh.raw.replace(name, _prepared(name, tables[name]), LAYOUTS[name])
-            loaded = True
-        out.append((name, wh.raw.row_count(name), loaded))
+    missing = [name for name in BASE_TABLES if not wh.raw.has_rows(name)]
+    run_together({
+        name: (lambda n=name: wh.raw.replace(n, _prepared(n, tables[n]), LAYOUTS[n]))
+        for name in missing
+    })
+    out = [(name, wh.raw.row_count(name), name in missing) for name in BASE_TABLES]
     return wh.spark.createDataFrame(out, LOAD_SCHEMA)
 
 
@@ -164,13 +188,20 @@ def refresh_analytics(wh: Warehouse, run_ts: dt.datetime | str) -> DataFrame:
 
     Reads the stored base tables; writes ``movies`` (the catalog with fresh
     statistics), ``daily_analytics`` and ``genre_analytics`` to the curated
-    store.  Returns ``(table_name, row_count)`` of the three.
+    store as three concurrent jobs.  Returns ``(table_name, row_count)`` of
+    the three.
     """
     movies = wh.raw.read("movies")
     sessions = wh.raw.read("viewing_sessions")
-    wh.curated.replace("movies", rollups.update_movie_stats(movies, sessions), MOVIES_LAYOUT)
-    wh.curated.replace("daily_analytics", rollups.daily_rollup(sessions, run_ts))
-    wh.curated.replace("genre_analytics", rollups.genre_rollup(sessions, movies, run_ts))
+    run_together({
+        "movies": lambda: wh.curated.replace(
+            "movies", rollups.update_movie_stats(movies, sessions), MOVIES_LAYOUT
+        ),
+        "daily_analytics": lambda: wh.curated.replace("daily_analytics", rollups.daily_rollup(sessions, run_ts)),
+        "genre_analytics": lambda: wh.curated.replace(
+            "genre_analytics", rollups.genre_rollup(sessions, movies, run_ts)
+        ),
+    })
     names = ("movies", "daily_analytics", "genre_analytics")
     return _counts(wh.spark, [(n, wh.curated.row_count(n)) for n in names])
 

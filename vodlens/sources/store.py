@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import threading
 import time
 import uuid
 from collections.abc import Sequence
@@ -140,11 +141,14 @@ class TableStore:
         # as we make them.  Call refresh() to see other writers' commits.
         self._logs: dict[str, list[dict]] = {}
         self._loaded: dict[str, list[dict]] | None = {} if new else None
+        # Jobs may write several tables of one store from concurrent threads.
+        self._lock = threading.RLock()
 
     def refresh(self) -> None:
         """Forget cached commit records, to see commits made by other jobs."""
-        self._logs.clear()
-        self._loaded = None
+        with self._lock:
+            self._logs.clear()
+            self._loaded = None
 
     # -- log ---------------------------------------------------------------
 
@@ -153,11 +157,12 @@ class TableStore:
 
     def log(self, name: str) -> list[dict]:
         """The commit records of ``name`` in commit order (small: one per write)."""
-        if self._loaded is None:
-            self._loaded = self._read_logs()
-            for table, records in self._loaded.items():
-                self._logs.setdefault(table, records)
-        return self._logs.setdefault(name, [])
+        with self._lock:
+            if self._loaded is None:
+                self._loaded = self._read_logs()
+                for table, records in self._loaded.items():
+                    self._logs.setdefault(table, records)
+            return list(self._logs.setdefault(name, []))
 
     def _read_logs(self) -> dict[str, list[dict]]:
         """Every table's commit records, in one read of the log folder."""
@@ -186,8 +191,9 @@ class TableStore:
             F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(rec, LOG_SCHEMA.fields)
         ])
         record.write.mode("errorifexists").json(f"{self._log_dir(name)}/{version}-{kind}")
-        records = self.log(name) + [dict(zip(LOG_SCHEMA.fieldNames(), rec))]
-        self._logs[name] = sorted(records, key=lambda r: (r["version"], r["kind"] != "begin"))
+        with self._lock:
+            records = self.log(name) + [dict(zip(LOG_SCHEMA.fieldNames(), rec))]
+            self._logs[name] = sorted(records, key=lambda r: (r["version"], r["kind"] != "begin"))
 
     # -- state -------------------------------------------------------------
 
