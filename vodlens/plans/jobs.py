@@ -332,9 +332,11 @@ def _ingest(spark: SparkSession, root: str, name: str):
     (landing,) = _tables(spark, root, "session_landing")
     store = TableStore(spark, job_dir(spark, name), new=True)
     sessions, quarantine = landing_io.ingest_records(landing)
-    stored_sessions = store.replace("landed_sessions", sessions)
-    stored_quarantine = store.replace("quarantine", quarantine)
-    return stored_sessions, stored_quarantine
+    stored = pipeline.run_together({
+        "landed_sessions": lambda: store.replace("landed_sessions", sessions),
+        "quarantine": lambda: store.replace("quarantine", quarantine),
+    })
+    return stored["landed_sessions"], stored["quarantine"]
 
 
 def ingest_session_records(spark: SparkSession, root: str) -> DataFrame:

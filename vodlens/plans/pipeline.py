@@ -158,8 +158,10 @@ def layout_dimensions(movies: DataFrame, users: DataFrame, store: TableStore) ->
 
     Returns ``(table_name, row_count)`` of the stored tables.
     """
-    store.replace("movies", movies, MOVIES_LAYOUT)
-    store.replace("users", users, USERS_LAYOUT)
+    run_together({
+        "movies": lambda: store.replace("movies", movies, MOVIES_LAYOUT),
+        "users": lambda: store.replace("users", users, USERS_LAYOUT),
+    })
     return _counts(store.spark, [("movies", store.row_count("movies")), ("users", store.row_count("users"))])
 
 
