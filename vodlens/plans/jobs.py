@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vodlens.operators import governance, rankings, reports, rollups
 from vodlens.operators.joins import enrich_sessions as _enrich
 from vodlens.plans import pipeline, sql
-from vodlens.session import configure, job_dir
+from vodlens.session import configure, job_dir, run_together
 from vodlens.sources import landing as landing_io
 from vodlens.sources import synthetic
 from vodlens.sources.raw import raw_stream_path, read_raw
@@ -332,7 +332,7 @@ def _ingest(spark: SparkSession, root: str, name: str):
     (landing,) = _tables(spark, root, "session_landing")
     store = TableStore(spark, job_dir(spark, name), new=True)
     sessions, quarantine = landing_io.ingest_records(landing)
-    stored = pipeline.run_together({
+    stored = run_together({
         "landed_sessions": lambda: store.replace("landed_sessions", sessions),
         "quarantine": lambda: store.replace("quarantine", quarantine),
     })

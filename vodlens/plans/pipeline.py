@@ -22,8 +22,6 @@ rerun of the whole job after a stop stores the same rows as one clean run.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +32,7 @@ from vodlens.functions.measures import sql_mean2, sql_total
 from vodlens.operators import reports, rollups
 from vodlens.sources import landing as landing_sql
 from vodlens.schemas import VIEWING_SESSIONS
+from vodlens.session import run_together
 from vodlens.sources.store import PLAIN, Layout, TableStore, batch_fingerprint
 
 BASE_TABLES = ("movies", "users", "viewing_sessions", "ratings")
@@ -106,28 +105,6 @@ def _prepared(name: str, df: DataFrame) -> DataFrame:
     return with_session_date(df) if name == "viewing_sessions" else df
 
 
-def run_together(steps: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
-    """Run independent steps as concurrent Spark jobs; raise the first error.
-
-    Each step is submitted from its own thread, so Spark schedules their
-    jobs side by side instead of one after another.  Every step runs to its
-    end; if any failed, the first failure (in the given order) is raised
-    after all have finished, so no write is left half-watched.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
-        futures = {name: pool.submit(step) for name, step in steps.items()}
-    results, errors = {}, []
-    for name, future in futures.items():
-        error = future.exception()
-        if error is None:
-            results[name] = future.result()
-        else:
-            errors.append(error)
-    if errors:
-        raise errors[0]
-    return results
-
-
 def _counts(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(pairs, COUNTS_SCHEMA)
 

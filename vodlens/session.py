@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
+
+
+def run_together(steps: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent steps as concurrent Spark jobs; raise the first error.
+
+    Each step is submitted from its own thread, so Spark schedules their
+    jobs side by side instead of one after another.  Every step runs to its
+    end; if any failed, the first failure (in the given order) is raised
+    after all have finished, so no write is left half-watched.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+    results, errors = {}, []
+    for name, future in futures.items():
+        error = future.exception()
+        if error is None:
+            results[name] = future.result()
+        else:
+            errors.append(error)
+    if errors:
+        raise errors[0]
+    return results

@@ -29,6 +29,7 @@ from vodlens.schemas import (
     CERTIFICATES, COUNTRIES, DEVICE_TYPES, GENDERS, GENRES, LANGUAGES, MOVIES, PLANS, QUALITIES,
     RATINGS, TITLE_SUFFIXES, USERS, VIEWING_SESSIONS,
 )
+from vodlens.session import run_together
 
 # Words for invented titles, names and prose (our own short lists).
 TITLE_WORDS = ["Silent", "Crimson", "Hidden", "Broken", "Golden", "Last", "Distant", "Frozen",
@@ -256,16 +257,27 @@ def write_star_schema(spark: SparkSession, store, sizes: dict[str, int], seed: i
                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Generate and store the four tables; sessions and ratings use the stored dimensions.
 
+    The two dimensions are written as concurrent jobs, then the two fact
+    tables.
+
     ``sizes`` maps ``movies``, ``users``, ``viewing_sessions`` and
     ``ratings`` to row counts.  Raises if a stored fact refers to a missing
     title or user.  Returns ``(table_name, row_count)`` of the stored tables.
     """
-    movies = store.replace("movies", generate_movies(spark, sizes["movies"], seed, as_of))
-    users = store.replace("users", generate_users(spark, sizes["users"], seed, as_of))
-    sessions = store.replace(
-        "viewing_sessions", generate_sessions(movies, users, sizes["viewing_sessions"], seed, as_of)
-    )
-    ratings = store.replace("ratings", generate_ratings(movies, users, sizes["ratings"], seed, as_of))
+    dims = run_together({
+        "movies": lambda: store.replace("movies", generate_movies(spark, sizes["movies"], seed, as_of)),
+        "users": lambda: store.replace("users", generate_users(spark, sizes["users"], seed, as_of)),
+    })
+    movies, users = dims["movies"], dims["users"]
+    facts = run_together({
+        "viewing_sessions": lambda: store.replace(
+            "viewing_sessions", generate_sessions(movies, users, sizes["viewing_sessions"], seed, as_of)
+        ),
+        "ratings": lambda: store.replace(
+            "ratings", generate_ratings(movies, users, sizes["ratings"], seed, as_of)
+        ),
+    })
+    sessions, ratings = facts["viewing_sessions"], facts["ratings"]
     for name, facts in (("viewing_sessions", sessions), ("ratings", ratings)):
         bad = foreign_key_orphans(facts, movies, users)
         if bad:
