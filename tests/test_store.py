@@ -69,7 +69,7 @@ def test_write_refuses_a_folder_the_job_reads(spark):
     spark.range(3).write.mode("overwrite").parquet(f"{folder}/t")
     df = spark.read.parquet(f"{folder}/t")
     with pytest.raises(ValueError):
-        write_parquet(df, f"{folder}/t", mode="overwrite")
+        write_parquet(df, f"{folder}/t")
     assert spark.read.parquet(f"{folder}/t").count() == 3
 
 

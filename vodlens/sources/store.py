@@ -90,11 +90,12 @@ def refuse_input_target(df: DataFrame, target: str) -> None:
             raise ValueError(f"refusing to write {target}: the job reads {f} from it")
 
 
-def write_parquet(df: DataFrame, path: str, layout: Layout = PLAIN, mode: str = "errorifexists") -> int:
-    """Write ``df`` to ``path`` in ``layout``; returns the rows written.
+def write_parquet(df: DataFrame, path: str, layout: Layout = PLAIN) -> int:
+    """Write ``df`` to the new folder ``path`` in ``layout``; returns the rows written.
 
-    Refuses a path the job reads from.  The row count is observed while the
-    rows are written, so no second pass over the output is needed.
+    Refuses a path the job reads from, and fails if ``path`` exists: it
+    never replaces or deletes existing files.  The row count is observed
+    while the rows are written, so no second pass over the output is needed.
     """
     refuse_input_target(df, path)
     out = df
@@ -112,7 +113,7 @@ def write_parquet(df: DataFrame, path: str, layout: Layout = PLAIN, mode: str =
     # partitioning reads the input too and must not be counted.
     seen = Observation("written")
     out = out.observe(seen, F.count(F.lit(1)).alias("rows"))
-    writer = out.write.mode(mode).option("maxRecordsPerFile", layout.max_records_per_file)
+    writer = out.write.mode("errorifexists").option("maxRecordsPerFile", layout.max_records_per_file)
     for c in layout.bloom:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     if layout.partition_by:
