@@ -66,7 +66,7 @@ def test_partitioned_parts_union(spark, store):
 
 def test_write_refuses_a_folder_the_job_reads(spark):
     folder = tempfile.mkdtemp(prefix="src-")
-    spark.range(3).write.mode("overwrite").parquet(f"{folder}/t")
+    spark.range(3).write.parquet(f"{folder}/t")
     df = spark.read.parquet(f"{folder}/t")
     with pytest.raises(ValueError):
         write_parquet(df, f"{folder}/t")
