@@ -112,7 +112,7 @@ FROM viewing_sessions
 # Titles
 
 
-def _title_stats(sessions: DataFrame) -> DataFrame:
+def title_stats(sessions: DataFrame) -> DataFrame:
     """Per non-null ``movie_id``: views and the exact completion and minutes sums.
 
     Shared by the title reports; it runs before any join so the join sees one
@@ -136,7 +136,7 @@ def movie_stats(sessions: DataFrame) -> DataFrame:
     From sessions alone: ids unknown to the catalog get a row too, null ids
     do not.
     """
-    return _title_stats(sessions).select(
+    return title_stats(sessions).select(
         "movie_id", "total_views",
         F.col("avg_completion").alias("avg_completion_rate"),
         "total_watch_time",
@@ -152,7 +152,7 @@ FROM viewing_sessions WHERE movie_id IS NOT NULL GROUP BY movie_id
 
 
 def _top_titles(sessions: DataFrame, movies: DataFrame, limit: int) -> DataFrame:
-    stats = _title_stats(sessions)
+    stats = title_stats(sessions)
     catalog = movies.select(
         F.col("id").alias("_movie_key"), "title", "genre", "avg_rating"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vodlens.functions.measures import mean2, sql_mean2, sql_mean2_int, sql_total, total
 from vodlens.operators.joins import sessions_with_genre, small_side
-from vodlens.operators.reports import _title_stats, rows
+from vodlens.operators.reports import title_stats, rows
 
 
 def _stamp(run_ts: dt.datetime | str):
@@ -125,7 +125,7 @@ def update_movie_stats(movies: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     ids = small_side(movies.select(F.col("id").alias("_catalog_id")))
     known = sessions.join(ids, sessions["movie_id"] == ids["_catalog_id"], "left_semi")
-    stats = _title_stats(known).select(
+    stats = title_stats(known).select(
         F.col("movie_id").alias("_movie_key"),
         F.col("total_views").alias("_views"),
         F.col("avg_completion2").alias("_completion"),
