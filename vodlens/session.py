@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -31,9 +32,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job-owned tables.
 
     It is the folder named by ``spark.checkpoint.dir`` (or the one set with
-    ``SparkContext.setCheckpointDir``).  Jobs never fall back to a
-    machine-local temporary folder: on a cluster such a folder is invisible to
-    the other executors and vanishes with them.
+    ``SparkContext.setCheckpointDir``).  Only a ``local`` master, where one
+    machine runs every task, falls back to a new scratch folder; on a
+    cluster a machine-local folder is invisible to the other executors and
+    vanishes with them, so the job fails instead.
     """
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None)
@@ -44,6 +46,10 @@ def shared_dir(spark: SparkSession) -> str:
             folder = None
     if not folder:
         folder = sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        # One machine runs every task, so its own scratch folder is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="vodlens-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
