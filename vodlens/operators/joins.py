@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vodlens.session import run_together
+
 # A broadcast dimension is projected to a few short columns before it is sent,
 # so two million rows stay well below the default broadcast memory limits.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -28,6 +30,12 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
+def small_sides(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """:func:`small_side` of several dimensions, their size checks run as concurrent jobs."""
+    checked = run_together({str(i): (lambda d=d: small_side(d, max_rows)) for i, d in enumerate(dfs)})
+    return [checked[str(i)] for i in range(len(dfs))]
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
@@ -76,8 +84,9 @@ def enrich_sessions(plays: DataFrame, movies: DataFrame, users: DataFrame) -> Da
         "subscription_type",
     )
     m = movies.select(F.col("id").alias("_movie_key"), "duration_minutes")
-    out = join_dimension(base, u, base["user_id"] == u["_user_key"], "left")
-    out = join_dimension(out, m, out["movie_id"] == m["_movie_key"], "left")
+    u, m = small_sides(u, m)
+    out = base.join(u, base["user_id"] == u["_user_key"], "left")
+    out = out.join(m, out["movie_id"] == m["_movie_key"], "left")
     minutes = F.floor(F.col("duration_minutes") * F.col("completion_rate")).cast("int")
     return out.select(
         "id", "user_id", "movie_id", "start_time", "completion_rate",

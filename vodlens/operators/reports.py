@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vodlens.functions.measures import (
     mean, mean2, ratio2, sql_mean, sql_mean2, sql_mean2_int, sql_mean_int, sql_total, total,
 )
-from vodlens.operators.joins import join_dimension, sessions_with_genre
+from vodlens.operators.joins import join_dimension, sessions_with_genre, small_sides
 
 # Size of the HyperLogLog sketches behind the approximate distinct counts:
 # 2^14 buckets give a relative standard error near 0.8%, so a 5% error is a
@@ -623,11 +623,13 @@ FROM users u LEFT JOIN per_user p ON u.id = p.user_id
 # Data quality
 
 
-def _orphans_of(sessions: DataFrame, dim: DataFrame, key: str, kind: str) -> DataFrame:
-    """One row for ``kind``: rows, distinct ids and null ids of unmatched ``key``."""
+def _orphans_of(sessions: DataFrame, known: DataFrame, key: str, kind: str) -> DataFrame:
+    """One row for ``kind``: rows, distinct ids and null ids of unmatched ``key``.
+
+    ``known`` holds the dimension's ids as ``_known``, already size-checked.
+    """
     per_id = sessions.groupBy(key).agg(rows().alias("_rows"))
-    known = dim.select(F.col("id").alias("_known"))
-    matched = join_dimension(per_id, known, per_id[key] == known["_known"], "left")
+    matched = per_id.join(known, per_id[key] == known["_known"], "left")
     orphan = F.col("_known").isNull()
     return matched.agg(
         F.lit(kind).alias("kind"),
@@ -647,8 +649,11 @@ def orphan_sessions(sessions: DataFrame, movies: DataFrame, users: DataFrame) ->
     the join with the dimension sees each id once: a viewer or title
     holding a large share of all sessions cannot skew it.
     """
-    return _orphans_of(sessions, movies, "movie_id", "movie").unionByName(
-        _orphans_of(sessions, users, "user_id", "user")
+    titles, viewers = small_sides(
+        movies.select(F.col("id").alias("_known")), users.select(F.col("id").alias("_known"))
+    )
+    return _orphans_of(sessions, titles, "movie_id", "movie").unionByName(
+        _orphans_of(sessions, viewers, "user_id", "user")
     )
 
 
