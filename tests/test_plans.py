@@ -80,3 +80,11 @@ def test_incremental_merge_reads_only_touched_dates(spark, sf001):
     run = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
     merged = rollups.merge_daily_rollup(rollups.daily_rollup(stored, run), stored, batch, run)
     assert re.search(r"PartitionFilters: \[.*\(session_date#\d+ = 2026-08-01\)\]", plan(merged))
+
+
+def test_no_report_job_evaluates_python(spark, sf001):
+    from tests.test_oracles import REPORTS
+
+    for job, _, _ in REPORTS:
+        text = plan(job(spark, sf001))
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, job.__name__
