@@ -28,10 +28,15 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def row_place() -> Column:
+    """Where a row of a Parquet source is stored: its ``file``, and its ``row`` there."""
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def _rows(source: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    place = F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return source.select(place.alias("place"), digest(text).alias("digest"), text.alias("text"))
+    rows = source.select("doc_id", row_place().alias("at"), text.alias("text"))
+    return rows.select(F.struct("doc_id", "at.file", "at.row").alias("place"), digest(F.col("text")).alias("digest"), "text")
 
 
 def register_texts(spark: SparkSession, path: str, folder: str, digest: Callable[[Column], Column] = sha256,
@@ -66,9 +71,10 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
     """For each row under ``path``, the copy of its text that stays.
 
     Reads ``doc_id`` and ``text`` of the Parquet files there; a null text is
-    an empty one.  Returns ``doc_id``, ``digest``, ``keep_id`` (the largest
-    ``doc_id`` with the text), ``group_size`` and ``kept``.  If the largest id
-    itself repeats, its last row stays.
+    an empty one.  Returns ``doc_id``, ``place`` (``doc_id``, ``file``,
+    ``row``), ``digest``, ``keep_id`` (the largest ``doc_id`` with the text),
+    ``group_size`` and ``kept``.  If the largest id itself repeats, its last
+    row stays.
     """
     pattern = path if not path.endswith(".parquet") else path[:-1] + "[t]"  # a stream takes a folder or a pattern
     register = register_texts(spark, pattern, job_dir(spark, "texts"), digest)
@@ -79,7 +85,7 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
     if not clashing.isEmpty():
         apart = rows.join(clashing, "digest", "left_semi").join(texts, ["digest", "text"])
         found = found.join(clashing, "digest", "left_anti").unionByName(apart.drop("text"))
-    return found.select(F.col("place.doc_id").alias("doc_id"), "digest", F.col("last.doc_id").alias("keep_id"),
+    return found.select(F.col("place.doc_id").alias("doc_id"), "place", "digest", F.col("last.doc_id").alias("keep_id"),
                         F.col("n").alias("group_size"), F.col("place").eqNullSafe(F.col("last")).alias("kept"))
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vodlens.llm.components import components
+from vodlens.llm.postings import POSTINGS, SCHEMA, dealt, part_of, unpacked
 from vodlens.llm.words import SPACES, WordKeys, mix, runs, text_slices
 from vodlens.session import ensure_checkpoint_dir
 
@@ -61,39 +62,6 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles)))[0])
 
 
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """A binary column whose rows hold the consecutive stretches of ``values`` between ``bounds``."""
-    ends = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
-    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
-
-
-_POSTINGS = "keys binary, sizes binary, counts binary, shingles binary"
-
-
-def _dealt(part: np.ndarray, doc: np.ndarray, keys: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
-    """Shingles with their sets, sorted and packed into one row for each ``part``.
-
-    A row lists its sets (key, size, number of shingles here) beside all their shingles.
-    """
-    order = np.lexsort((doc, part))
-    part, doc, shingles = part[order], doc[order], shingles[order]
-    new = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (doc[1:] != doc[:-1])]))
-    rows = np.flatnonzero(np.concatenate([[True], part[new][1:] != part[new][:-1]]))
-    sets, ends = np.append(rows, len(new)), np.append(new[rows], len(part))
-    return pa.record_batch({
-        "part": part[new[rows]].astype(np.int32), "keys": _packed(keys[doc[new]], sets), "sizes": _packed(sizes[doc[new]], sets),
-        "counts": _packed(np.diff(np.append(new, len(part))).astype(np.int32), sets), "shingles": _packed(shingles, ends),
-    })
-
-
-def _part(keys: np.ndarray, parts: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-
-
 def _postings(texts: DataFrame, size: int, parts: int) -> DataFrame:
     """All shingles of all sets, packed by a hash of the shingle; copies within a task are sent once."""
 
@@ -104,7 +72,7 @@ def _postings(texts: DataFrame, size: int, parts: int) -> DataFrame:
         def flush() -> pa.RecordBatch:
             sizes = np.array([len(x) for x in found], np.int32)
             shingles = np.concatenate(found)
-            return _dealt(_part(shingles, parts), np.repeat(np.arange(len(found)), sizes), np.array(keys, np.uint64), sizes, shingles)
+            return dealt(part_of(shingles, parts), np.repeat(np.arange(len(found)), sizes), np.array(keys, np.uint64), sizes, shingles)
 
         for batch in batches:
             for _, shingles in _shingle_sets(batch["text"], size):
@@ -119,17 +87,17 @@ def _postings(texts: DataFrame, size: int, parts: int) -> DataFrame:
         if found:
             yield flush()
 
-    return texts.mapInArrow(send, f"part int, {_POSTINGS}")
+    return texts.mapInArrow(send, POSTINGS)
 
 
 def _shared_shingles(postings: DataFrame, parts: int) -> DataFrame:
     """The shingles that several sets have, with the number of these sets, packed by a hash of the set."""
 
     def count(group: pa.Table) -> pa.Table:
-        keys, sizes, counts = (_unpacked(group[c], t) for c, t in (("keys", np.uint64), ("sizes", np.int32), ("counts", np.int32)))
+        keys, sizes, counts = (unpacked(group[c], t) for c, t in (("keys", np.uint64), ("sizes", np.int32), ("counts", np.int32)))
         once = np.zeros(len(keys), bool)
         once[np.unique(keys, return_index=True)[1]] = True  # copies may come from several tasks
-        doc, shingles = np.repeat(np.arange(len(keys), dtype=np.int32), counts), _unpacked(group["shingles"], np.uint64)
+        doc, shingles = np.repeat(np.arange(len(keys), dtype=np.int32), counts), unpacked(group["values"], np.uint64)
         doc, shingles = doc[once[doc]], shingles[once[doc]]
         order = np.argsort(shingles)
         shingles, doc = shingles[order], doc[order]
@@ -138,16 +106,13 @@ def _shared_shingles(postings: DataFrame, parts: int) -> DataFrame:
         often = np.repeat(many, many)
         shared = often > 1
         if not shared.any():
-            return pa.table(pa.RecordBatch.from_pylist([], schema=_SHARED))
+            return pa.table(pa.RecordBatch.from_pylist([], schema=SCHEMA))
         doc, shingles, often = doc[shared], shingles[shared], often[shared]
         pairs = np.empty(len(doc), [("shingle", np.uint64), ("often", np.int64)])
         pairs["shingle"], pairs["often"] = shingles, often
-        return pa.Table.from_batches([_dealt(_part(keys[doc], parts), doc, keys, sizes, pairs)]).cast(_SHARED)
-
-    return postings.groupBy("part").applyInArrow(count, f"part int, {_POSTINGS}")
-
+        return pa.Table.from_batches([dealt(part_of(keys[doc], parts), doc, keys, sizes, pairs)]).cast(SCHEMA)
 
-_SHARED = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "sizes", "counts", "shingles"))])
+    return postings.groupBy("part").applyInArrow(count, POSTINGS)
 
 
 def _candidates(shared: DataFrame, percent: int) -> DataFrame:
@@ -155,11 +120,11 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     kinds = {"key": pa.int64(), "size": pa.int32(), "shingles": pa.list_(pa.int64()), "rarest": pa.list_(pa.int64()), "point": pa.list_(pa.int32())}
 
     def gather(group: pa.Table) -> pa.Table:
-        keys, back = np.unique(_unpacked(group["keys"], np.uint64), return_inverse=True)
+        keys, back = np.unique(unpacked(group["keys"], np.uint64), return_inverse=True)
         sizes = np.zeros(len(keys), np.int64)
-        sizes[back] = _unpacked(group["sizes"], np.int32)
-        doc = np.repeat(back, _unpacked(group["counts"], np.int32))
-        pairs = _unpacked(group["shingles"], np.dtype([("shingle", np.uint64), ("often", np.int64)]))
+        sizes[back] = unpacked(group["sizes"], np.int32)
+        doc = np.repeat(back, unpacked(group["counts"], np.int32))
+        pairs = unpacked(group["values"], np.dtype([("shingle", np.uint64), ("often", np.int64)]))
         order = np.argsort(doc, kind="stable")
         ends = np.searchsorted(doc[order], np.arange(len(keys) + 1))
         rows: dict[str, list] = {k: [] for k in kinds}
