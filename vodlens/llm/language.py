@@ -71,7 +71,7 @@ def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> L
         return LanguageModel([], np.zeros(256, np.int32), np.zeros((1, 0), np.float32))
     share = F.element_at(F.create_map(*[F.lit(x) for k, v in sizes.items() for x in (k, documents / v)]), F.col("lang"))
     counts = (
-        labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+        labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40))
         .mapInArrow(_count, "lang string, gram int, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         .toPandas()

@@ -112,7 +112,7 @@ def learn_rules(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[float, li
     total, ones = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if ones in (0, total):
         return float(np.log((ones + 1) / (total - ones + 1))), []
-    sample = labelled.where(F.pmod(F.xxhash64(*STATISTICS), F.lit(1 << 20)) < (1 << 20) * min(1.0, rows / total)).coalesce(4)
+    sample = labelled.where(F.pmod(F.xxhash64(*STATISTICS), F.lit(1 << 40)) < (1 << 40) * min(1.0, rows / total)).coalesce(4)
     vectors = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(sample).select("label", "features", *STATISTICS).checkpoint()
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="0.5", seed=1).fit(vectors)
     paths = sorted(tree_paths(forest.toDebugString))

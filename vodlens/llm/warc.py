@@ -44,7 +44,7 @@ DICTIONARY_FRAME = 0x184D2A5D
 def page_dictionary(pages: DataFrame) -> bytes:
     """A dictionary for the ``html`` of ``pages``; of few or tiny pages, simply their text."""
     share = F.lit(min(1.0, SAMPLE_PAGES / max(1, pages.count())))
-    sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) < share * (1 << 40))
     texts = [r[0].encode() for r in sample.select(F.left("html", F.lit(SAMPLE_BYTES))).where("html > ''").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
