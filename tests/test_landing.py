@@ -83,3 +83,13 @@ def test_quarantine_keeps_every_copy(spark):
     bad = [p for p, r in CASES if r is not None]
     _, quarantine = ingest_records(landing(spark, bad + bad))
     assert quarantine.count() == 2 * len(bad)
+
+
+def test_only_whole_json_documents_pass(spark):
+    # Made-up payloads: a valid document, and the same with something that JSON does not allow.
+    good = ('{"id": "1", "user_id": "2", "movie_id": "3", "device_type": "Mobile", "start_time": "2026-09-01T10:00:00Z", '
+            '"watch_duration_minutes": 5, "completion_rate": 0.5}')
+    bad = [good.replace('"', "'"), good + " garbage", good + good, good + "," + good, good.replace("0.5", "NaN")]
+    rows = [(dt.datetime(2026, 9, 2), "x", p) for p in [good, *bad]]
+    df = parse_landing(spark.createDataFrame(rows, "received_at timestamp, source string, payload string"))
+    assert [r.reason for r in df.collect()] == [None] + ["not_json"] * len(bad)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import ROUND_HALF_EVEN, Decimal
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -46,3 +47,10 @@ def test_rounded_and_unrounded_means(spark, data):
         assert abs(m - float(q)) <= 1e-12
         assert m2 == _round2(q)
         assert mi2 == _round2(Fraction(sum(present), len(present)))
+
+
+def test_mean_of_long_and_large_fractions(spark):
+    df = spark.createDataFrame([(0.1234567,), (0.1234569,), (None,)], "x double")
+    assert df.agg(mean("x")).first()[0] == pytest.approx(0.1234568, abs=1e-12)
+    df = spark.createDataFrame([(1e20,), (0.5,)], "x double")
+    assert df.agg(mean("x")).first()[0] == pytest.approx(5e19)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 # ISO-8601 instants the documents may carry: date, 'T' or space, time,
 # optional fraction, optional 'Z' or '+00:00'; no zone means UTC.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|\+00:00)?$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|\+00:00)?\z"
 # Numeric text: optional sign, digits with an optional fraction, optional exponent.
-NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-DIGITS = r"^\d+$"
+NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+DIGITS = r"^\d+\z"
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 

@@ -29,8 +29,10 @@ def _col(c: str | Column) -> Column:
 
 
 def units(c: str | Column) -> Column:
-    """A fraction as a whole number of millionths (``long``)."""
-    return F.round(_col(c).cast("double") * F.lit(float(UNITS_PER_ONE))).cast("long")
+    """A fraction as a whole number of millionths (``long``); null if it is not one, or very large."""
+    x = _col(c).cast("double")
+    whole = F.round(x * F.lit(float(UNITS_PER_ONE)))
+    return F.when((F.abs(x) < UNITS_PER_ONE) & (whole / F.lit(float(UNITS_PER_ONE)) == x), whole.cast("long"))
 
 
 def exact_sum(c: str | Column, integral: bool) -> Column:
@@ -45,11 +47,16 @@ def total(c: str | Column) -> Column:
 
 
 def mean(c: str | Column, integral: bool = False) -> Column:
-    """Unrounded mean of the non-null values, from an exact sum; null if none."""
+    """Unrounded mean of the non-null values, from an exact sum; null if none.
+
+    Fractions with more than six places or beyond a million are rare; they are
+    added up as they are, beside the others.
+    """
     x = _col(c)
     s = exact_sum(x, integral).cast("double")
     if not integral:
-        s = s / F.lit(float(UNITS_PER_ONE))
+        other = F.sum(F.when(units(x).isNull(), x.cast("double")))
+        s = F.coalesce(s, F.lit(0.0)) / F.lit(float(UNITS_PER_ONE)) + F.coalesce(other, F.lit(0.0))
     return s / F.nullif(F.count(x), F.lit(0))
 
 

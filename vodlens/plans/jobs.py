@@ -427,44 +427,39 @@ def stream_ingest_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Synthetic data sized like the given tables
+# Synthetic data in the generators' default sizes
 
 SEED = 7
 
 
 def generate_movies(spark: SparkSession, root: str) -> DataFrame:
-    """A synthetic catalog as large as the given one."""
-    (movies,) = _tables(spark, root, "movies")
-    out = synthetic.generate_movies(spark, movies.count(), SEED, RUN_TS)
+    """A synthetic catalog."""
+    out = synthetic.generate_movies(spark, seed=SEED, as_of=RUN_TS)
     return out.select("id", "title", "genre", "sub_genres", "duration_minutes", "release_date", "rating",
                       "cast", "production_budget", "avg_rating", "total_views", "created_at")
 
 
 def generate_users(spark: SparkSession, root: str) -> DataFrame:
-    """Synthetic subscribers as many as the given ones."""
-    (users,) = _tables(spark, root, "users")
-    out = synthetic.generate_users(spark, users.count(), SEED, RUN_TS)
+    """Synthetic subscribers, without their names and addresses."""
+    out = synthetic.generate_users(spark, seed=SEED, as_of=RUN_TS)
     return out.select("id", "age", "gender", "country", "subscription_type", "signup_date",
                       "is_active", "preferred_genres", "created_at")
 
 
 def generate_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Synthetic sessions over the given catalog and users, as many as the given sessions."""
-    movies, users, sessions = _tables(spark, root, "movies", "users", "viewing_sessions")
-    out = synthetic.generate_sessions(movies, users, sessions.count(), SEED, RUN_TS)
-    return out.drop("created_at")
+    """Synthetic sessions over the given catalog and users."""
+    movies, users = _tables(spark, root, "movies", "users")
+    return synthetic.generate_sessions(movies, users, seed=SEED, as_of=RUN_TS).drop("created_at")
 
 
 def generate_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Synthetic ratings on distinct pairs of the given catalog and users."""
-    movies, users, ratings = _tables(spark, root, "movies", "users", "ratings")
-    pairs = movies.count() * users.count()
-    return synthetic.generate_ratings(movies, users, min(ratings.count(), pairs), SEED, RUN_TS)
+    """Synthetic ratings on distinct pairs of the given catalog and users; fails if there are too few pairs."""
+    movies, users = _tables(spark, root, "movies", "users")
+    return synthetic.generate_ratings(movies, users, seed=SEED, as_of=RUN_TS)
 
 
 def generate_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Generate and store a star schema sized like the given tables."""
-    base = _base(spark, root)
-    sizes = {name: df.count() for name, df in base.items()}
+    """Generate and store a consistent star schema."""
+    sizes = {"movies": 200, "users": 5000, "viewing_sessions": 50_000, "ratings": 20_000}
     store = TableStore(spark, job_dir(spark, "star-schema"), new=True)
     return synthetic.write_star_schema(spark, store, sizes, SEED, RUN_TS)

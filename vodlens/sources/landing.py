@@ -23,7 +23,7 @@ whole path is built-in expressions plus one aggregate for the de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,17 @@ REQUIRED = KEYS + ("device_type", "start_time", "watch_duration_minutes", "compl
 REASONS = ("not_json", "missing_field", "bad_time", "bad_number")
 
 
+#: Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _one_value(payload: Column) -> Column:
+    """The text is one JSON value and nothing more: the parser itself stops after the first."""
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", STRICT)
+    named = F.from_json(F.concat(F.lit('{"d":'), payload, F.lit("}")), "map<string,string>", STRICT)
+    return F.coalesce((F.size(listed) == 1) & (F.size(named) == 1), F.lit(False))
+
+
 def parse_landing(landing: DataFrame) -> DataFrame:
     """Landing rows with the typed session columns and a ``reason``.
 
@@ -53,7 +64,7 @@ def parse_landing(landing: DataFrame) -> DataFrame:
     intermediate value is computed once per row.
     """
     doc = F.from_json(
-        F.col("payload"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+        F.col("payload"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT}
     )
     parsed = landing.select("received_at", "source", "payload", doc.alias("_doc"))
     names = VIEWING_SESSIONS.fieldNames()
@@ -61,7 +72,7 @@ def parse_landing(landing: DataFrame) -> DataFrame:
     # Stage 1: each field's JSON type ('VOID' for null, null when absent) and text.
     described = parsed.select(
         "received_at", "source", "payload",
-        (F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()).alias("_not_json"),
+        (F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull() | ~_one_value(F.col("payload"))).alias("_not_json"),
         *[F.col(f"_doc.{n}").alias(f"_v_{n}") for n in names],
         *[jv.json_type(F.col(f"_doc.{n}")).alias(f"_t_{n}") for n in names],
     )
