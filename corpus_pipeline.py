@@ -38,7 +38,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of all documents with the same text, that with the largest id."""
     path = job_dir(spark, "documents")
-    docs.write.parquet(path)
+    docs.write.parquet(path, compression="zstd")
     copies = exact_duplicates(spark, path).where("not kept").select("place.file", "place.row")
     stored = spark.read.schema(docs.schema).parquet(path).select(F.struct(*docs.columns).alias("doc"), row_place().alias("place"))
     return without(stored.select("doc", "place.file", "place.row"), copies).select("doc.*")

@@ -15,8 +15,9 @@ would have to compare nearly everything.  Therefore points meet only in lists:
 2. Of the others, the rarest shingles are taken, just enough of them that
    linked sets must have one in common.  The sets with a given one of these
    are a list.
-3. In each list, first one set looks for all it links with.  Then the sets
-   that are not yet in one component with it look for theirs.  So a large
+3. Each list has a hub.  First every set is compared with one of its hubs,
+   then, if that did not connect it, with hubs drawn anew, and only sets that
+   still outside the commonest component of a list look for links in all of it.  So a large
    group of near copies costs about one comparison per document, not one per
    pair, and yet no link between components is missed.
 """
@@ -41,6 +42,8 @@ GROUPS = 16
 FANOUT = 16
 #: Shingles counted by one task call, and points in one tree, about.
 BLOCK_SHINGLES, BLOCK_POINTS = 2_000_000, 100_000
+#: Hubs drawn for each list before its sets are searched in full.  Each joins most components of a group.
+HUB_TURNS = 2
 #: A longer list is stored in several trees.
 LIST_POINTS = 10_000
 
@@ -62,6 +65,18 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles)))[0])
 
 
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """The last six bytes of each key.  A part has a bounded number of shingles, so these tell them apart at any scale."""
+    return np.ascontiguousarray(shingles.view(np.uint8).reshape(-1, 8)[:, :6]).view("V6").ravel()
+
+
+def _long(short: np.ndarray, part: int) -> np.ndarray:
+    """Keys again, with the number of the part in front."""
+    keys = np.zeros((len(short) // 6, 8), np.uint8)
+    keys[:, :6] = short.reshape(-1, 6)
+    return keys.view(np.uint64).ravel() | np.uint64((part & 0xFFFF) << 48)
+
+
 def _postings(texts: DataFrame, size: int, parts: int) -> DataFrame:
     """All shingles of all sets, packed by a hash of the shingle; copies within a task are sent once."""
 
@@ -72,7 +87,7 @@ def _postings(texts: DataFrame, size: int, parts: int) -> DataFrame:
         def flush() -> pa.RecordBatch:
             sizes = np.array([len(x) for x in found], np.int32)
             shingles = np.concatenate(found)
-            return dealt(part_of(shingles, parts), np.repeat(np.arange(len(found)), sizes), np.array(keys, np.uint64), sizes, shingles)
+            return dealt(part_of(shingles, parts), np.repeat(np.arange(len(found)), sizes), np.array(keys, np.uint64), sizes, _short(shingles))
 
         for batch in batches:
             for _, shingles in _shingle_sets(batch["text"], size):
@@ -97,7 +112,7 @@ def _shared_shingles(postings: DataFrame, parts: int) -> DataFrame:
         keys, sizes, counts = (unpacked(group[c], t) for c, t in (("keys", np.uint64), ("sizes", np.int32), ("counts", np.int32)))
         once = np.zeros(len(keys), bool)
         once[np.unique(keys, return_index=True)[1]] = True  # copies may come from several tasks
-        doc, shingles = np.repeat(np.arange(len(keys), dtype=np.int32), counts), unpacked(group["values"], np.uint64)
+        doc, shingles = np.repeat(np.arange(len(keys), dtype=np.int32), counts), _long(unpacked(group["values"], np.uint8), group["part"][0].as_py())
         doc, shingles = doc[once[doc]], shingles[once[doc]]
         order = np.argsort(shingles)
         shingles, doc = shingles[order], doc[order]
@@ -259,17 +274,28 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         .where("points > 1").groupBy("points", "hub", "members").agg(F.min("list").alias("list")).drop("members")
     )
     lists = entries.join(kept, "list").join(sets.select("key", "size", "point"), "key").checkpoint()
-    links = _linked(_pairs(lists, F.col("key") == F.col("hub"), percent), sets, percent).checkpoint()
 
-    labels = components(links).withColumnRenamed("node", "key")
-    hubs = labels.toDF("hub", "hub_component")
-    apart = (
-        lists.join(labels, "key", "left").join(hubs, "hub", "left")
-        .withColumn("apart", F.coalesce("component", "key") != F.coalesce("hub_component", "hub"))
-    )
-    still = apart.where("apart").select("list").distinct()
-    more = _linked(_pairs(apart.join(still, "list"), F.col("apart"), percent), sets, percent)
-    return links.union(more)
+    def apart(links: DataFrame, turn: int) -> DataFrame:
+        """``lists`` with a hub drawn anew, and whether a set is still in another component than it."""
+        hubs = lists.groupBy("list").agg(F.min_by("key", F.xxhash64("key", "list", F.lit(turn))).alias("hub"))
+        labels = components(links).withColumnRenamed("node", "key")
+        return (
+            lists.drop("hub").join(hubs, "list").join(labels, "key", "left").join(labels.toDF("hub", "hub_component"), "hub", "left")
+            .withColumn("apart", F.coalesce("component", "key") != F.coalesce("hub_component", "hub"))
+        )
+
+    is_hub = F.col("key") == F.col("hub")
+    nearest = lists.groupBy("key").agg(F.min("hub").alias("nearest"))
+    links = _linked(_pairs(lists.join(nearest, "key").where(is_hub | F.expr("hub = nearest")), is_hub, percent), sets, percent).checkpoint()
+    for turn in range(HUB_TURNS):
+        more = _linked(_pairs(apart(links, turn).where(is_hub | F.col("apart")), is_hub, percent), sets, percent)
+        links = links.union(more).checkpoint()
+    # What is left is searched from the sets outside the commonest component of their list.
+    rest = lists.join(components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    main = rest.groupBy("list").agg(F.mode("component", True).alias("main"))
+    rest = rest.join(main, "list").withColumn("apart", F.col("component") != F.col("main"))
+    open_lists = rest.where("apart").select("list").distinct()
+    return links.union(_linked(_pairs(rest.join(open_lists, "list"), F.col("apart"), percent), sets, percent))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
