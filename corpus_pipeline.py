@@ -39,9 +39,11 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Keep one of all documents with the same text, that with the largest id."""
     path = job_dir(spark, "documents")
     docs.write.parquet(path, compression="zstd")
-    copies = exact_duplicates(spark, path).where("not kept").select("place.file", "place.row")
+    # File names are long, so rows are told apart by a hash of them.
+    place = F.xxhash64("place.file").alias("file"), F.col("place.row").alias("row")
+    copies = exact_duplicates(spark, path).where("not kept").select(*place)
     stored = spark.read.schema(docs.schema).parquet(path).select(F.struct(*docs.columns).alias("doc"), row_place().alias("place"))
-    return without(stored.select("doc", "place.file", "place.row"), copies).select("doc.*")
+    return without(stored.select("doc", *place), copies).select("doc.*")
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,26 +8,36 @@ from pyspark.sql import functions as F
 from vodlens.session import ensure_checkpoint_dir
 
 
-def components(links: DataFrame) -> DataFrame:
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b``, and no ``b`` hangs below another node."""
+    ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))
+    nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return nodes.where("ups > 1 or (ups = 1 and least = 0)").isEmpty()
+
+
+def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``node`` and its ``component``: the smallest node reachable over ``links`` (columns ``a``, ``b``).
 
-    Links have no direction.  Each turn hangs the larger neighbours of every
-    node, then the smaller ones, below the smallest, until only stars remain.
+    Links have no direction.  ``known`` is an earlier result; its components
+    are joined further by ``links``, which takes fewer turns than all links anew.
+
+    Each turn hangs the larger neighbours of every node, then the smaller
+    ones, below the smallest, until only stars remain.
     Both steps are joins with one row per node, so a node with very many links
     is split like any other skewed join key, and turns grow with the
     logarithm of the longest chain.  Every turn is checkpointed.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
-    state = None
-    while True:
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    if known is not None:
+        edges = edges.union(known.select("node", "component"))
+    edges = edges.where("a > b").distinct().checkpoint()
+    while not _only_stars(edges):
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         edges = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
         hung = edges.join(lowest, "a")
         edges = hung.select("a", F.col("low").alias("b")).union(hung.where("b > low").select("b", "low")).distinct().checkpoint()
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            roots = edges.select(F.col("b").alias("node")).distinct()
-            return edges.toDF("node", "component").union(roots.select("node", "node"))
+    roots = edges.select(F.col("b").alias("node")).distinct()
+    return edges.toDF("node", "component").union(roots.select("node", "node"))

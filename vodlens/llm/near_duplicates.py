@@ -185,13 +185,15 @@ def search_tree(point_list: np.ndarray, points: np.ndarray, sizes: np.ndarray, a
     return ask, order[node]
 
 
-def _pairs(lists: DataFrame, asks: Column, percent: int) -> DataFrame:
-    """Pairs that the trees leave over.  ``lists``: ``list``, ``points`` in it, ``key``, ``size``, ``point``, and what ``asks`` needs."""
+def _pairs(lists: DataFrame, asks: Column, blocks: int, percent: int) -> DataFrame:
+    """Pairs that the trees leave over, searched in ``blocks``.
+
+    ``lists``: ``list``, ``points`` in it, ``key``, ``size``, ``point``, and what ``asks`` needs.
+    """
     trees = 1 + F.floor(F.col("points") / LIST_POINTS)
     own = F.pmod(F.xxhash64("key"), trees)
     rows = lists.select("list", "key", "size", "point", asks.alias("asks"), own.alias("own"),
                         F.explode(F.when(asks, F.sequence(F.lit(0).cast("long"), trees - 1)).otherwise(F.array(own))).alias("tree"))
-    blocks = 1 + lists.count() // BLOCK_POINTS
 
     def search(group: pa.Table) -> pa.Table:
         numbers = np.unique(group["list"].to_numpy(), return_inverse=True)[1]
@@ -250,8 +252,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     parts = 1 + (measured.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES
 
     sets = _candidates(_shared_shingles(_postings(texts, size, parts), parts), percent).checkpoint()
-    links = _links(sets, percent)
-    found = components(links)
+    found = _components(sets, percent)
 
     full = measured.where("n_shingles > 0")
     first = full.groupBy("key").agg(F.min("doc_id").alias("first")).join(found.withColumnRenamed("node", "key"), "key", "left")
@@ -264,8 +265,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Enough links to connect all sets that are connected."""
+def _components(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all sets with a link, found from enough links to connect them."""
     entries = sets.select(F.explode("rarest").alias("list"), "key")
     # Lists with the same members are one list.
     kept = (
@@ -275,27 +276,29 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     )
     lists = entries.join(kept, "list").join(sets.select("key", "size", "point"), "key").checkpoint()
 
-    def apart(links: DataFrame, turn: int) -> DataFrame:
-        """``lists`` with a hub drawn anew, and whether a set is still in another component than it."""
-        hubs = lists.groupBy("list").agg(F.min_by("key", F.xxhash64("key", "list", F.lit(turn))).alias("hub"))
-        labels = components(links).withColumnRenamed("node", "key")
-        return (
-            lists.drop("hub").join(hubs, "list").join(labels, "key", "left").join(labels.toDF("hub", "hub_component"), "hub", "left")
-            .withColumn("apart", F.coalesce("component", "key") != F.coalesce("hub_component", "hub"))
-        )
+    blocks = 1 + lists.count() // BLOCK_POINTS
+
+    def links(some: DataFrame, asks: Column) -> DataFrame:
+        return _linked(_pairs(some, asks, blocks, percent), sets, percent)
 
     is_hub = F.col("key") == F.col("hub")
     nearest = lists.groupBy("key").agg(F.min("hub").alias("nearest"))
-    links = _linked(_pairs(lists.join(nearest, "key").where(is_hub | F.expr("hub = nearest")), is_hub, percent), sets, percent).checkpoint()
+    found = components(links(lists.join(nearest, "key").where(is_hub | F.expr("hub = nearest")), is_hub))
     for turn in range(HUB_TURNS):
-        more = _linked(_pairs(apart(links, turn).where(is_hub | F.col("apart")), is_hub, percent), sets, percent)
-        links = links.union(more).checkpoint()
+        # Hubs are drawn anew, for the sets that are still in another component than theirs.
+        hubs = lists.groupBy("list").agg(F.min_by("key", F.xxhash64("key", "list", F.lit(turn))).alias("hub"))
+        apart = (
+            lists.drop("hub").join(hubs, "list").join(found.withColumnRenamed("node", "key"), "key", "left")
+            .join(found.toDF("hub", "hub_component"), "hub", "left")
+            .where(is_hub | (F.coalesce("component", "key") != F.coalesce("hub_component", "hub")))
+        )
+        found = components(links(apart, is_hub), found)
     # What is left is searched from the sets outside the commonest component of their list.
-    rest = lists.join(components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    rest = lists.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     main = rest.groupBy("list").agg(F.mode("component", True).alias("main"))
     rest = rest.join(main, "list").withColumn("apart", F.col("component") != F.col("main"))
     open_lists = rest.where("apart").select("list").distinct()
-    return links.union(_linked(_pairs(rest.join(open_lists, "list"), F.col("apart"), percent), sets, percent))
+    return components(links(rest.join(open_lists, "list"), F.col("apart")), found)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
