@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("movies", "users", "viewing_sessions", "ratings", "session_landing")
+TABLES = ("movies", "users", "viewing_sessions", "ratings", "session_landing", "playback_events")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

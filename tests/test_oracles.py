@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from vodlens.operators import governance, joins, rankings, reports, rollups
+from vodlens.operators import audience, governance, joins, playbacks, rankings, reports, rollups
 from vodlens.plans import jobs, pipeline, sql
 from vodlens.sources import landing
 from vodlens.streaming import monitors
@@ -46,6 +46,11 @@ REPORTS = [
     (jobs.sql_over_views, sql.HOURLY_POPULARITY_SQL, True),
     (jobs.current_sessions, governance.CURRENT_SESSIONS_SQL, False),
     (jobs.live_session_analytics, reports.LIVE_SESSION_ANALYTICS_SQL, True),
+    (jobs.title_rating_summary, audience.TITLE_RATING_SUMMARY_SQL, False),
+    (jobs.weekly_retention, audience.WEEKLY_RETENTION_SQL, True),
+    (jobs.recommend_titles, audience.RECOMMEND_TITLES_SQL, False),
+    (jobs.daily_peak_streams, playbacks.DAILY_PEAK_STREAMS_SQL, True),
+    (jobs.sessions_from_events, playbacks.SESSIONS_FROM_EVENTS_SQL, False),
 ]
 
 STORED = [
@@ -64,6 +69,8 @@ STORED = [
     (jobs.elt_full_run, pipeline.ELT_FULL_RUN_SQL, False),
     (jobs.genre_analytics_cached, reports.GENRE_ANALYTICS_SQL, True),
     (jobs.daily_trends_cached, reports.DAILY_TRENDS_SQL, True),
+    (jobs.hourly_trends_cached, reports.HOURLY_TRENDS_SQL, True),
+    (jobs.lookup_sessions, pipeline.LOOKUP_SESSIONS_SQL, False),
     (jobs.ingest_session_records, landing.INGEST_SESSION_RECORDS_SQL, False),
     (jobs.quarantine_session_records, landing.QUARANTINE_SESSION_RECORDS_SQL, False),
     (jobs.append_sessions, pipeline.APPEND_SESSIONS_SQL, False),

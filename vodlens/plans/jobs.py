@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vodlens.operators import governance, rankings, reports, rollups
+from vodlens.operators import audience, governance, playbacks, rankings, reports, rollups
 from vodlens.operators.joins import enrich_sessions as _enrich
 from vodlens.plans import pipeline, sql
 from vodlens.session import configure, job_dir, run_together
@@ -309,19 +309,65 @@ def elt_full_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_analytics_cached(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh a new warehouse, then serve genre analytics from its rollup."""
-    tables = _base(spark, root)
+    """Store the genre rollup in a new warehouse, then serve genre analytics from it."""
+    sessions, movies = _tables(spark, root, "viewing_sessions", "movies")
     wh = _warehouse(spark, "genre-cached")
-    pipeline.elt_full_run(tables, wh, RUN_TS)
-    return pipeline.genre_analytics_cached(wh, tables["viewing_sessions"], tables["movies"])
+    wh.curated.replace("genre_analytics", rollups.genre_rollup(sessions, movies, RUN_TS))
+    return pipeline.genre_analytics_cached(wh, sessions, movies)
 
 
 def daily_trends_cached(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh a new warehouse, then serve the latest 30 days from its rollup."""
-    tables = _base(spark, root)
+    """Store the daily rollup in a new warehouse, then serve the latest 30 days from it."""
+    (sessions,) = _tables(spark, root, "viewing_sessions")
     wh = _warehouse(spark, "daily-cached")
-    pipeline.elt_full_run(tables, wh, RUN_TS)
-    return pipeline.daily_trends_cached(wh, tables["viewing_sessions"])
+    wh.curated.replace("daily_analytics", rollups.daily_rollup(sessions, RUN_TS))
+    return pipeline.daily_trends_cached(wh, sessions)
+
+
+def hourly_trends_cached(spark: SparkSession, root: str) -> DataFrame:
+    """Store the hourly rollup in a new warehouse, then serve hourly trends from it."""
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    wh = _warehouse(spark, "hourly-cached")
+    wh.curated.replace("hourly_analytics", rollups.hourly_rollup(sessions, RUN_TS))
+    return pipeline.hourly_trends_cached(wh, sessions)
+
+
+def lookup_sessions(spark: SparkSession, root: str, device_type: str | None = "Smart TV",
+                    user_country: str | None = "India") -> DataFrame:
+    """Store the sessions by device and country, then fetch those of one device type in one country."""
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    store = TableStore(spark, job_dir(spark, "lookup"), new=True)
+    pipeline.store_lookup_sessions(sessions, store)
+    return pipeline.lookup_sessions(store, device_type, user_country)
+
+
+# --------------------------------------------------------------------------
+# Viewers and playbacks
+
+
+def title_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    (ratings,) = _tables(spark, root, "ratings")
+    return audience.title_rating_summary(ratings)
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return audience.weekly_retention(sessions)
+
+
+def recommend_titles(spark: SparkSession, root: str) -> DataFrame:
+    sessions, movies = _tables(spark, root, "viewing_sessions", "movies")
+    return audience.recommend_titles(sessions, movies)
+
+
+def daily_peak_streams(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return playbacks.daily_peak_streams(sessions)
+
+
+def sessions_from_events(spark: SparkSession, root: str) -> DataFrame:
+    events, movies = _tables(spark, root, "playback_events", "movies")
+    return playbacks.sessions_from_events(events, movies)
 
 
 # --------------------------------------------------------------------------

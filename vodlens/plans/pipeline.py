@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,10 +43,18 @@ BASE_TABLES = ("movies", "users", "viewing_sessions", "ratings")
 # plan, country and signup date.  Bloom filters serve lookups by user.
 SESSIONS_LAYOUT = Layout(
     partition_by=("session_date",),
-    rebalance_by=("session_date",),
+    cluster_by=("session_date", "movie_id", "start_time DESC"),
     sort_by=("session_date", "movie_id", "start_time DESC"),
     bloom=("user_id",),
 )
+# Sessions once more, in folders by hashes of device and country: a lookup by
+# either reads only its own folders, and unusual values need no folder names.
+LOOKUP_FOLDERS = {"device_type": 16, "user_country": 32}
+LOOKUP_LAYOUT = Layout(
+    partition_by=("device_type_key", "user_country_key"),
+    rebalance_by=("device_type_key", "user_country_key"),
+    sort_by=("device_type_key", "user_country_key", "device_type", "user_country"),
+)
 RATINGS_LAYOUT = Layout(
     cluster_by=("movie_id",),
     sort_by=("movie_id", "rating DESC"),
@@ -117,14 +125,37 @@ def layout_sessions_by_date(sessions: DataFrame, store: TableStore) -> DataFrame
     """Store sessions partitioned by UTC start date, clustered by title and time.
 
     Returns the stored rows read back (the session columns plus
-    ``session_date``).  Rows are distributed by date in one pass, adaptive
-    execution splits a date too large for one writer task, and each task
-    sorts its rows by title and newest start, so files hold few dates and
-    narrow title ranges.
+    ``session_date``).  Writer tasks take ranges of date, title and newest
+    start, so a date too large for one task is split by title, and a lookup
+    of a title skips most of its files.
     """
     return store.replace("viewing_sessions", with_session_date(sessions), SESSIONS_LAYOUT)
 
 
+def _lookup_key(column: str, value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(LOOKUP_FOLDERS[column])).cast("int")
+
+
+def store_lookup_sessions(sessions: DataFrame, store: TableStore) -> DataFrame:
+    """Store sessions for :func:`lookup_sessions`."""
+    keys = {f"{c}_key": _lookup_key(c, F.col(c)) for c in LOOKUP_FOLDERS}
+    return store.replace("sessions_by_device_country", sessions.withColumns(keys), LOOKUP_LAYOUT)
+
+
+def lookup_sessions(store: TableStore, device_type: str | None = None, user_country: str | None = None) -> DataFrame:
+    """All stored sessions of a device type, a country or both, matched exactly.
+
+    Reads only the folders that can hold matches.  At least one value is needed.
+    """
+    wanted = {c: v for c, v in (("device_type", device_type), ("user_country", user_country)) if v is not None}
+    if not wanted:
+        raise ValueError("give a device type, a country or both")
+    found = store.read("sessions_by_device_country")
+    for column, value in wanted.items():
+        found = found.where((F.col(f"{column}_key") == _lookup_key(column, F.lit(value))) & (F.col(column) == value))
+    return found.select(*VIEWING_SESSIONS.fieldNames())
+
+
 def layout_ratings(ratings: DataFrame, store: TableStore) -> DataFrame:
     """Store ratings range-clustered by title, highest score first; read back."""
     return store.replace("ratings", ratings, RATINGS_LAYOUT)
@@ -240,6 +271,14 @@ def daily_trends_cached(wh: Warehouse, sessions: DataFrame, days: int = 30) -> D
     return reports.daily_trends(sessions, days)
 
 
+def hourly_trends_cached(wh: Warehouse, sessions: DataFrame) -> DataFrame:
+    """Hourly trends from the stored hourly rollup if it has rows, else live."""
+    stored = wh.curated.read_or_none("hourly_analytics")
+    if stored is not None and not stored.isEmpty():
+        return stored.select("hour", "view_count", "avg_completion_rate").orderBy("hour")
+    return reports.hourly_trends(sessions)
+
+
 # --------------------------------------------------------------------------
 # Incremental updates
 
@@ -290,6 +329,10 @@ SESSIONS_AS_STORED_SQL = f"""
 SELECT {SESSION_COLUMNS_SQL} FROM viewing_sessions
 """
 
+LOOKUP_SESSIONS_SQL = f"""
+SELECT {SESSION_COLUMNS_SQL} FROM viewing_sessions WHERE device_type = 'Smart TV' AND user_country = 'India'
+"""
+
 LAYOUT_SESSIONS_BY_DATE_SQL = f"""
 SELECT {SESSION_COLUMNS_SQL}, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS session_date
 FROM viewing_sessions
