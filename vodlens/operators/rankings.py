@@ -171,16 +171,17 @@ FROM v
 def rank_movies_by_genre(movies: DataFrame, top_n: int | None = None) -> DataFrame:
     """Catalog titles numbered 1..n within their genre by catalog score.
 
-    Order: ``avg_rating`` descending with nulls last, then id.  The catalog
-    is a bounded dimension, so a plain window per genre is fine.
+    Order: ``avg_rating`` descending with nulls last, then id.  Without
+    ``top_n``, a large genre is numbered by several tasks (:func:`number_rows`).
     """
     if top_n is not None and top_n < 1:
         raise ValueError(f"top_n must be at least 1, got {top_n!r}")
-    w = Window.partitionBy("genre").orderBy(F.desc_nulls_last("avg_rating"), F.asc("id"))
-    ranked = movies.select("id", "title", "genre", "avg_rating", F.row_number().over(w).alias("row_num"))
-    if top_n is not None:
-        ranked = ranked.where(F.col("row_num") <= top_n)
-    return ranked
+    titles = movies.select("id", "title", "genre", "avg_rating")
+    order = [F.desc_nulls_last("avg_rating"), F.asc("id")]
+    if top_n is None:
+        return number_rows(titles, ["genre"], order)
+    numbered = titles.withColumn("row_num", F.row_number().over(Window.partitionBy("genre").orderBy(*order)))
+    return numbered.where(F.col("row_num") <= top_n)
 
 
 RANK_MOVIES_BY_GENRE_SQL = """

@@ -25,6 +25,10 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Top-n rankings drop rows before the shuffle for larger n, too.
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "1000000")
+    # Years of daily sketches stay in hash maps instead of sorting the input.
+    spark.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
     return spark
 
 

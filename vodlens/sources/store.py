@@ -10,7 +10,8 @@ the parts appended after it.  This gives the jobs what Parquet alone lacks:
   version while it writes the next one (no read-while-overwrite failure);
 * a write that stops part way leaves an uncommitted folder that no reader
   sees; a rerun writes a fresh version and the store reports the stray one;
-* an append carries a batch id, so applying the same batch twice is a no-op;
+* an append carries a batch id, which names its commit record, so only one
+  of several writers of the same batch can commit it;
 * nothing is ever deleted: old versions stay readable until an operator
   removes them with the storage system's own tools.
 
@@ -21,11 +22,13 @@ a few files, independent of the data size.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 import threading
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -45,6 +48,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("at", T.StringType()),
 ])
 
+# The partition column that tells the parts of a stored table apart.
+PART = "store_part"
+
 # Upper bound of rows per written file, so no writer task emits one huge file.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -76,28 +82,34 @@ class Layout:
 PLAIN = Layout()
 
 
+class AlreadyWritten(ValueError):
+    """The folder to write exists."""
+
+
 def _order(spec: str) -> Column:
     name, _, direction = spec.partition(" ")
     return F.col(name).desc() if direction.strip().upper() == "DESC" else F.col(name).asc()
 
 
-def refuse_input_target(df: DataFrame, target: str) -> None:
-    """Raise if ``target`` holds any file that ``df`` reads."""
-    prefix = target.rstrip("/") + "/"
-    bare = prefix.split(":", 1)[-1].lstrip("/")
-    for f in df.inputFiles():
-        if f.startswith(prefix) or f.split(":", 1)[-1].lstrip("/").startswith(bare):
-            raise ValueError(f"refusing to write {target}: the job reads {f} from it")
+@contextmanager
+def _only_new(path: str) -> Iterator[None]:
+    """Turn Spark's error about an existing folder into :class:`AlreadyWritten`."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        raise AlreadyWritten(f"refusing to write {path}: it exists") from error
 
 
 def write_parquet(df: DataFrame, path: str, layout: Layout = PLAIN) -> int:
     """Write ``df`` to the new folder ``path`` in ``layout``; returns the rows written.
 
-    Refuses a path the job reads from, and fails if ``path`` exists: it
-    never replaces or deletes existing files.  The row count is observed
-    while the rows are written, so no second pass over the output is needed.
+    Raises ``ValueError`` if ``path`` exists, as every folder does that the
+    job reads from: it never replaces or deletes existing files.  The row
+    count is observed while the rows are written, so no second pass over the
+    output is needed.
     """
-    refuse_input_target(df, path)
     out = df
     if layout.cluster_by:
         # The input partition id ends the range key: rows equal in every
@@ -118,12 +130,13 @@ def write_parquet(df: DataFrame, path: str, layout: Layout = PLAIN) -> int:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
-    writer.parquet(path)
+    with _only_new(path):
+        writer.parquet(path)
     return int(seen.get["rows"])
 
 
 def _new_version() -> str:
-    # Sorts by commit order; the random tail separates concurrent writers.
+    # Sorts by the start of the write; the random tail separates concurrent writers.
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -177,7 +190,7 @@ class TableStore:
         except AnalysisException:
             return {}
         out: dict[str, list[dict]] = {}
-        for r in sorted(records, key=lambda r: (r["version"], r["kind"] != "begin")):
+        for r in sorted(records, key=lambda r: r["at"]):
             out.setdefault(r["table"], []).append(r)
         return out
 
@@ -191,10 +204,13 @@ class TableStore:
         record = self.spark.range(0, 1, 1, 1).select(*[
             F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(rec, LOG_SCHEMA.fields)
         ])
-        record.write.mode("errorifexists").json(f"{self._log_dir(name)}/{version}-{kind}")
+        entry = f"batch-{hashlib.sha256(batch.encode()).hexdigest()}" if kind == "append" else f"{version}-{kind}"
+        path = f"{self._log_dir(name)}/{entry}"
+        with _only_new(path):
+            record.write.mode("errorifexists").json(path)
         with self._lock:
             records = self.log(name) + [dict(zip(LOG_SCHEMA.fieldNames(), rec))]
-            self._logs[name] = sorted(records, key=lambda r: (r["version"], r["kind"] != "begin"))
+            self._logs[name] = sorted(records, key=lambda r: r["at"])
 
     # -- state -------------------------------------------------------------
 
@@ -235,15 +251,9 @@ class TableStore:
         if not live:
             raise LookupError(f"table {name!r} has no committed version in {self.root}")
         schema = T.StructType.fromJson(json.loads(live[0]["schema"]))
-        if not live[0]["partition_by"]:
-            return self.spark.read.schema(schema).parquet(*[r["path"] for r in live])
-        # Each part of a partitioned table is its own folder tree, which one
-        # read cannot combine; the parts are read apart and unioned.
-        parts = [self.spark.read.schema(schema).parquet(r["path"]) for r in live]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        # The parts are folders of one outer partition column, so one scan reads them all.
+        reader = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(PART, T.StringType())]))
+        return reader.option("basePath", f"{self.root}/{name}").parquet(*[r["path"] for r in live]).select(*schema.fieldNames())
 
     def read_or_none(self, name: str) -> DataFrame | None:
         try:
@@ -255,7 +265,7 @@ class TableStore:
 
     def _write(self, name: str, df: DataFrame, layout: Layout, kind: str, batch: str | None) -> str:
         version = _new_version()
-        path = f"{self.root}/{name}/{kind}-{version}"
+        path = f"{self.root}/{name}/{PART}={kind}-{version}"
         self._record(name, version, "begin", path, batch=batch)
         rows = write_parquet(df, path, layout)
         self._record(name, version, kind, path, rows=rows, batch=batch,
@@ -277,11 +287,16 @@ class TableStore:
         The target must exist (write it first with :meth:`replace`), and the
         appended rows must have the table's schema.
         """
+        self.refresh()  # another job may have applied the batch
         if not self._live(name):
             raise LookupError(f"table {name!r} does not exist in {self.root}")
         if batch in self.batches(name):
             return False
-        self._write(name, df, layout, "append", batch)
+        try:
+            self._write(name, df, layout, "append", batch)
+        except AlreadyWritten:  # another job committed it meanwhile; our rows stay unread
+            self.refresh()
+            return False
         return True
 
 

@@ -36,9 +36,15 @@ from vodlens.sources.store import MAX_RECORDS_PER_FILE, TableStore
 WINDOW = "1 hour"
 LATENESS = "4 hours"
 
+# Files of one micro-batch, so a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, path: str, schema, pattern: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """A file stream over the Parquet files under ``path`` (a folder or glob).
 
     ``pattern`` optionally filters file names; ``max_files_per_trigger``
@@ -53,13 +59,13 @@ def read_stream(spark: SparkSession, path: str, schema, pattern: str | None = No
 
 
 def read_session_stream(spark: SparkSession, path: str, pattern: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Session rows arriving as Parquet files under ``path``."""
     return read_stream(spark, path, VIEWING_SESSIONS, pattern, max_files_per_trigger)
 
 
 def read_landing_stream(spark: SparkSession, path: str, pattern: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Landing documents arriving as Parquet files under ``path``."""
     return read_stream(spark, path, SESSION_LANDING, pattern, max_files_per_trigger)
 
@@ -187,7 +193,14 @@ def stream_ingest_sessions(documents: DataFrame, sessions_path: str, quarantine_
         .dropDuplicates(["_digest"])
         .select(*VIEWING_SESSIONS.fieldNames())
     )
-    q1 = publish_append(valid, sessions_path, f"{checkpoint}/sessions", trigger)
+    # One digest per document is kept for good, so that state lives on disk.
+    spark = documents.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q1 = publish_append(valid, sessions_path, f"{checkpoint}/sessions", trigger)
+    finally:
+        spark.conf.set(STATE_STORE, before)
     q2 = publish_append(landing.quarantine_records(parsed), quarantine_path,
                         f"{checkpoint}/quarantine", trigger)
     return q1, q2
