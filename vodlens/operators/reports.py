@@ -465,8 +465,10 @@ def daily_trends(sessions: DataFrame, days: int = 30) -> DataFrame:
     Only dates that have sessions count, and today's date plays no part.
     """
     check_range("days", days, 1, 90)
+    # The dates come from one column; viewers are counted only for those returned.
+    dates = sessions.select(F.to_date("start_time").alias("day")).distinct().orderBy(F.desc("day")).limit(days)
     return (
-        _daily(sessions)
+        _daily(sessions.where(F.col("start_time") >= dates.agg(F.min("day")).scalar()))
         .orderBy(F.desc("_day"))
         .limit(days)
         .select(
