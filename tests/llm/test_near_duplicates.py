@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from vodlens.llm import components as components_module
 from vodlens.llm import near_duplicates as nd
 from vodlens.llm.components import components
 
@@ -68,9 +69,11 @@ def test_tree_search_is_complete():
     assert got == want
 
 
-def test_components(spark):
+@pytest.mark.parametrize("block", [1, 1_000_000])
+def test_components(spark, monkeypatch, block):
+    monkeypatch.setattr(components_module, "BLOCK_LINKS", block)
     chain = [(i, i + 1) for i in range(40)] + [(60, 50), (50, 70), (70, 60), (9, 9)]
-    got = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
+    got = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long").repartition(6)).collect()}
     assert got == {**{i: 0 for i in range(41)}, 50: 50, 60: 50, 70: 50}
 
 

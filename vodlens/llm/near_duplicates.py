@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vodlens.llm.components import components
+from vodlens.llm.components import stars
 from vodlens.llm.postings import POSTINGS, SCHEMA, dealt, part_of, unpacked
 from vodlens.llm.words import SPACES, WordKeys, mix, runs, text_slices
 from vodlens.session import ensure_checkpoint_dir
@@ -266,7 +266,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of all sets with a link, found from enough links to connect them."""
+    """``node`` and ``component`` of linked sets, but for the smallest of a component, found from enough links to connect them."""
     entries = sets.select(F.explode("rarest").alias("list"), "key")
     # Lists with the same members are one list.
     kept = (
@@ -283,7 +283,7 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
 
     is_hub = F.col("key") == F.col("hub")
     nearest = lists.groupBy("key").agg(F.min("hub").alias("nearest"))
-    found = components(links(lists.join(nearest, "key").where(is_hub | F.expr("hub = nearest")), is_hub))
+    found = stars(links(lists.join(nearest, "key").where(is_hub | F.expr("hub = nearest")), is_hub))
     for turn in range(HUB_TURNS):
         # Hubs are drawn anew, for the sets that are still in another component than theirs.
         hubs = lists.groupBy("list").agg(F.min_by("key", F.xxhash64("key", "list", F.lit(turn))).alias("hub"))
@@ -292,13 +292,13 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
             .join(found.toDF("hub", "hub_component"), "hub", "left")
             .where(is_hub | (F.coalesce("component", "key") != F.coalesce("hub_component", "hub")))
         )
-        found = components(links(apart, is_hub), found)
+        found = stars(links(apart, is_hub), found)
     # What is left is searched from the sets outside the commonest component of their list.
     rest = lists.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     main = rest.groupBy("list").agg(F.mode("component", True).alias("main"))
     rest = rest.join(main, "list").withColumn("apart", F.col("component") != F.col("main"))
     open_lists = rest.where("apart").select("list").distinct()
-    return components(links(rest.join(open_lists, "list"), F.col("apart")), found)
+    return stars(links(rest.join(open_lists, "list"), F.col("apart")), found)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
