@@ -3,7 +3,7 @@
 import random
 import re
 
-from vodlens.llm.license_scan import CONTAINED, NOTICES, PHRASES, WORD, scan_licenses
+from vodlens.llm.license_scan import BLOCK_STARTS, CONTAINED, EXTRA_WORDS, NOTICES, PHRASES, WORD, scan_licenses
 
 
 def words(text):
@@ -18,13 +18,12 @@ def expected(text):
         places += found
         labels |= {label} if found else set()
     base = sorted(labels)
-    for line in (text or "").split("\n"):
-        for label, notice in NOTICES:
-            wanted = set(words(notice))
-            common = len(wanted & set(words(line)))
-            if 100 * common >= CONTAINED * len(wanted):
-                labels.add(label)
-                share = max(share, common / len(wanted))
+    for label, notice in NOTICES:
+        wanted, run = set(words(notice)), len(words(notice)) + EXTRA_WORDS
+        common = max((len(wanted & set(own[i:i + run])) for i in range(len(own))), default=0)
+        if 100 * common >= CONTAINED * len(wanted):
+            labels.add(label)
+            share = max(share, common / len(wanted))
     return (len(own), len(places), min(places, default=None), max(places, default=None), base, sorted(labels), 1.0 if places else share)
 
 
@@ -39,3 +38,21 @@ def test_same_as_plain_scan(spark):
     got = {r[0]: tuple(r[1:]) for r in scan_licenses(df).collect()}
     assert got == {i: expected(t) for i, t in enumerate(texts)}
     assert scan_licenses(df.where("false")).count() == 0
+
+
+def test_wrapped_notices(spark):
+    """Notices are found wherever their lines end, also across the blocks that long texts are cut into."""
+    texts = {}
+    for label, notice in NOTICES:
+        own = notice.split()
+        for before in (0, BLOCK_STARTS - 5, BLOCK_STARTS, 3 * BLOCK_STARTS - 1):
+            half = len(own) // 2
+            texts[len(texts)] = label, "word " * before + "\n# " + " ".join(own[:half]) + "\n# " + " ".join(own[half:]) + "\n" + "word " * before
+    df = spark.createDataFrame([(i, t) for i, (_, t) in texts.items()], "doc_id int, text string")
+    got = {r.doc_id: r for r in scan_licenses(df).collect()}
+    assert [i for i, (label, _) in texts.items() if label not in got[i].labels or got[i].score < 1] == []
+
+
+def test_scattered_words_are_no_notice(spark):
+    text = " and then ".join(NOTICES[1][1].split())
+    assert scan_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().labels == []

@@ -1,15 +1,17 @@
-"""Find license notices in texts: named phrases, and blocks that contain a known notice.
+"""Find license notices in texts: named phrases, and runs of words that contain a known notice.
 
-A line of text contains a notice if it has at least ``CONTAINED`` of the
-notice's distinct words.  The search is an exact set-similarity join:
+A notice is contained in a run of words a little longer than itself, wherever
+the lines end, if the run has at least ``CONTAINED`` of the notice's distinct
+words.  The search is an exact set-similarity join:
 
 1. the words of all notices are counted over the whole corpus, and every set
    is ordered by these counts, rarest first;
-2. a line can only contain a notice if it has one of the notice's rarest
+2. a run can only contain a notice if it has one of the notice's rarest
    words (the prefix: all but the words that must be shared, plus one), so
-   lines and notices are joined on these;
-3. the line must have enough words, and enough of them must follow the one
-   found in the common order, before the sets are compared.
+   texts are cut into overlapping blocks, and blocks and notices are joined
+   on these;
+3. the block must have enough words, and enough of them must follow the one
+   found in the common order, before the runs in it are compared one by one.
 
 The notices are a fixed short list, so their side of the join is small at
 any size of the corpus.
@@ -25,8 +27,12 @@ from pyspark.sql import functions as F
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a license by themselves.
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit"))
-#: Share of a notice's distinct words, in percent, that a line must have.
+#: Share of a notice's distinct words, in percent, that a run of words must have.
 CONTAINED = 80
+#: A run has so many words more than the notice: comment marks, or words put in.
+EXTRA_WORDS = 8
+#: Runs that start at so many neighbouring words are looked at together, as one block.
+BLOCK_STARTS = 64
 #: Well-known lines of license notices, with their labels.
 NOTICES = (
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -68,33 +74,47 @@ def _phrases(words: Column) -> list[Column]:
             F.greatest(*last).cast("long").alias("last_word"), F.array_sort(F.array_compact(F.array(*labels))).alias("base_labels")]
 
 
+def _made_once(rows: DataFrame, column: Column, name: str, *keep: str) -> DataFrame:
+    """``keep`` and a column that later filters and selections read instead of working it out again."""
+    return rows.select(*keep, F.explode(F.array(column)).alias(name))
+
+
 def contained_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, percent: int = CONTAINED) -> DataFrame:
-    """The notices that lines of each document contain: ``doc_id``, ``label``, ``share`` (the largest).
+    """The notices that each document contains: ``doc_id``, ``label``, ``share`` (the largest of any run of words).
 
-    Rows with the same ``doc_id`` count as one document; null texts have no lines.
+    Rows with the same ``doc_id`` count as one document; null texts have no words.
     """
     spark = docs.sparkSession
-    table = spark.createDataFrame(list(notices), "label string, notice string").select("label", F.array_distinct(_words(F.col("notice"))).alias("words"))
-    vocabulary = sorted({w for r in table.collect() for w in r["words"]})
-    known = F.array(*map(F.lit, vocabulary))
-    found = docs.select(F.explode(F.array_intersect(_words(F.col("text")), known)).alias("word")).groupBy("word").count()
-    often = dict(found.collect())  # a row for each word of the notices at most
-    ordered = sorted(vocabulary, key=lambda w: (often.get(w, 0), w))
-
-    by_rarity = F.array(*map(F.lit, ordered))
+    table = spark.createDataFrame(list(notices), "label string, notice string").select("label", _words(F.col("notice")).alias("words"))
+    table = table.select("label", F.array_distinct("words").alias("words"), (F.size("words") + EXTRA_WORDS).alias("run"))
+    known = table.collect()
+    vocabulary = sorted({w for r in known for w in r["words"]})
+    found = _made_once(docs, F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, vocabulary))), "own")
+    often = dict(found.select(F.explode("own").alias("word")).groupBy("word").count().collect())  # a row for each word of the notices at most
+    by_rarity = F.array(*map(F.lit, sorted(vocabulary, key=lambda w: (often.get(w, 0), w))))
+
     need = F.ceil(F.size("words") * percent / 100).cast("int")
     prefixes = (
         table.withColumn("words", F.array_intersect(by_rarity, "words")).withColumn("need", need)
-        .select("label", "words", "need", F.posexplode(F.slice("words", 1, F.size("words") - F.col("need") + 1)).alias("notice_at", "word"))
+        .select("label", "words", "run", "need", F.posexplode(F.slice("words", 1, F.size("words") - F.col("need") + 1)).alias("notice_at", "word"))
     )
-    lines = (
-        docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).withColumn("line", F.array_intersect(by_rarity, _words(F.col("line"))))
-        .where(F.size("line") > 0).select("doc_id", "line", F.posexplode("line").alias("line_at", "word"))
+    first = F.array(*[F.lit(r["word"]) for r in prefixes.select("word").distinct().collect()])
+    length = BLOCK_STARTS + max(r["run"] for r in known) - 1
+    texts = _made_once(docs.where("text is not null"), _words(F.col("text")), "own", "doc_id").where(F.arrays_overlap("own", first))
+    blocks = texts.select("doc_id", "own", F.explode(F.sequence(F.lit(1), F.size("own"), F.lit(BLOCK_STARTS))).alias("start"))
+    blocks = _made_once(blocks, F.slice("own", F.col("start"), F.lit(length)), "block", "doc_id").where(F.arrays_overlap("block", first))
+    blocks = _made_once(blocks, F.array_intersect(by_rarity, "block"), "held", "doc_id", "block")
+    near = (
+        blocks.select("doc_id", "block", "held", F.posexplode("held").alias("held_at", "word")).join(F.broadcast(prefixes), "word")
+        .where("size(held) >= need and least(size(words) - notice_at, size(held) - held_at) >= need")
+        # A block and a notice may share several of the rarest words; the first is enough.
+        .where(F.element_at(F.array_intersect("held", "words"), 1) == F.col("word"))
     )
+    # The best run can always start at a word of the notice.
+    starts = F.expr(f"filter(sequence(1, least(size(block), {BLOCK_STARTS})), i -> array_contains(words, block[i - 1]))")
+    common = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect("words", F.slice("block", i, F.col("run"))))))
     return (
-        lines.join(F.broadcast(prefixes), "word")
-        .where("size(line) >= need and least(size(words) - notice_at, size(line) - line_at) >= need")
-        .withColumn("common", F.size(F.array_intersect("line", "words"))).where("common >= need")
+        _made_once(near, common, "common", "doc_id", "label", "words", "need").where("common >= need")
         .groupBy("doc_id", "label").agg(F.max(F.col("common") / F.size("words")).alias("share"))
     )
 
@@ -106,7 +126,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``first_word`` and ``last_word`` (where the first and last phrase start;
     null without any), the arrays ``base_labels`` and ``labels`` (with those
     of contained notices), and ``score``: 1 for a named license, else the
-    largest share of a notice that a line has, 0 for none.
+    largest share of a notice that a run of words has, 0 for none.
     """
     notices = contained_notices(docs).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
     text = F.coalesce("text", F.lit(""))
