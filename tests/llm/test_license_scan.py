@@ -18,9 +18,10 @@ def expected(text):
         places += found
         labels |= {label} if found else set()
     base = sorted(labels)
-    for label, notice in NOTICES:
+    for label, notice, names in NOTICES:
         wanted, run = set(words(notice)), len(words(notice)) + EXTRA_WORDS
-        common = max((len(wanted & set(own[i:i + run])) for i in range(len(own))), default=0)
+        runs = [set(own[i:i + run]) for i in range(len(own))]
+        common = max((len(wanted & r) for r in runs if r >= set(words(names))), default=0)
         if 100 * common >= CONTAINED * len(wanted):
             labels.add(label)
             share = max(share, common / len(wanted))
@@ -29,7 +30,7 @@ def expected(text):
 
 def test_same_as_plain_scan(spark):
     rng = random.Random(8)
-    pieces = [p for p, _ in PHRASES] + [n for _, n in NOTICES] + ["MIT", "License", "cc", "by", "\n", "\n", "é", "K", "LIİCENSE", "x-1"]
+    pieces = [p for p, _ in PHRASES] + [n for _, n, _ in NOTICES] + ["MIT", "License", "cc", "by", "\n", "\n", "é", "K", "LIİCENSE", "x-1"]
     texts = [None, "", "\n", "cc by cc by", "CC-BY", "mit licenſe", " ".join(["apache license"] * 3000)]
     for _ in range(300):
         chosen = " ".join(rng.choice(pieces) for _ in range(rng.randint(1, 8))).split(" ")
@@ -43,7 +44,7 @@ def test_same_as_plain_scan(spark):
 def test_wrapped_notices(spark):
     """Notices are found wherever their lines end, also across the blocks that long texts are cut into."""
     texts = {}
-    for label, notice in NOTICES:
+    for label, notice, _ in NOTICES:
         own = notice.split()
         for before in (0, BLOCK_STARTS - 5, BLOCK_STARTS, 3 * BLOCK_STARTS - 1):
             half = len(own) // 2
@@ -56,3 +57,9 @@ def test_wrapped_notices(spark):
 def test_scattered_words_are_no_notice(spark):
     text = " and then ".join(NOTICES[1][1].split())
     assert scan_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().labels == []
+
+
+def test_other_licenses_have_no_label(spark):
+    texts = ["Released under the Apache License", "Released under the BSD license", "Licensed under CC BY 4.0", "Licensed under the Apache License, Version 1.0"]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(df).collect()} == {0: ["apache"], 1: [], 2: ["cc-by"], 3: ["apache"]}

@@ -2,7 +2,8 @@
 
 A notice is contained in a run of words a little longer than itself, wherever
 the lines end, if the run has at least ``CONTAINED`` of the notice's distinct
-words.  The search is an exact set-similarity join:
+words, and among them those that tell the license from others.  The search is
+an exact set-similarity join:
 
 1. the words of all notices are counted over the whole corpus, and every set
    is ordered by these counts, rarest first;
@@ -33,18 +34,18 @@ CONTAINED = 80
 EXTRA_WORDS = 8
 #: Runs that start at so many neighbouring words are looked at together, as one block.
 BLOCK_STARTS = 64
-#: Well-known lines of license notices, with their labels.
+#: Well-known lines of license notices, with their labels and the words that must not be missing.
 NOTICES = (
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("mit-grant", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("mit-notice", "Released under the MIT License"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "redistribution"),
+    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License", "attribution 4"),
+    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "nc 4"),
+    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", "gnu 3"),
+    ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "permission"),
+    ("mit-grant", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "permission"),
+    ("mit-notice", "Released under the MIT License", "mit"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
 )
 
 
@@ -79,14 +80,15 @@ def _made_once(rows: DataFrame, column: Column, name: str, *keep: str) -> DataFr
     return rows.select(*keep, F.explode(F.array(column)).alias(name))
 
 
-def contained_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, percent: int = CONTAINED) -> DataFrame:
+def contained_notices(docs: DataFrame, notices: tuple[tuple[str, str, str], ...] = NOTICES, percent: int = CONTAINED) -> DataFrame:
     """The notices that each document contains: ``doc_id``, ``label``, ``share`` (the largest of any run of words).
 
     Rows with the same ``doc_id`` count as one document; null texts have no words.
     """
     spark = docs.sparkSession
-    table = spark.createDataFrame(list(notices), "label string, notice string").select("label", _words(F.col("notice")).alias("words"))
-    table = table.select("label", F.array_distinct("words").alias("words"), (F.size("words") + EXTRA_WORDS).alias("run"))
+    table = spark.createDataFrame(list(notices), "label string, notice string, names string")
+    table = table.select("label", _words(F.col("notice")).alias("words"), _words(F.col("names")).alias("names"))
+    table = table.select("label", "names", F.array_distinct("words").alias("words"), (F.size("words") + EXTRA_WORDS).alias("run"))
     known = table.collect()
     vocabulary = sorted({w for r in known for w in r["words"]})
     found = _made_once(docs, F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, vocabulary))), "own")
@@ -96,7 +98,7 @@ def contained_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NO
     need = F.ceil(F.size("words") * percent / 100).cast("int")
     prefixes = (
         table.withColumn("words", F.array_intersect(by_rarity, "words")).withColumn("need", need)
-        .select("label", "words", "run", "need", F.posexplode(F.slice("words", 1, F.size("words") - F.col("need") + 1)).alias("notice_at", "word"))
+        .select("label", "names", "words", "run", "need", F.posexplode(F.slice("words", 1, F.size("words") - F.col("need") + 1)).alias("notice_at", "word"))
     )
     first = F.array(*[F.lit(r["word"]) for r in prefixes.select("word").distinct().collect()])
     length = BLOCK_STARTS + max(r["run"] for r in known) - 1
@@ -112,7 +114,8 @@ def contained_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NO
     )
     # The best run can always start at a word of the notice.
     starts = F.expr(f"filter(sequence(1, least(size(block), {BLOCK_STARTS})), i -> array_contains(words, block[i - 1]))")
-    common = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect("words", F.slice("block", i, F.col("run"))))))
+    shared = F.transform(starts, lambda i: F.array_intersect("words", F.slice("block", i, F.col("run"))))
+    common = F.array_max(F.transform(shared, lambda own: F.when(F.size(F.array_except("names", own)) == 0, F.size(own))))
     return (
         _made_once(near, common, "common", "doc_id", "label", "words", "need").where("common >= need")
         .groupBy("doc_id", "label").agg(F.max(F.col("common") / F.size("words")).alias("share"))
