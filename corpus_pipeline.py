@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vodlens.llm.decontamination import contamination
 from vodlens.llm.exact_duplicates import exact_duplicates, row_place
-from vodlens.llm.language import UNDETERMINED, identify_languages, learn_languages
+from vodlens.llm.language import UNDETERMINED, has_letter, identify_languages, learn_languages
 from vodlens.llm.mixing import mix_sources
 from vodlens.llm.near_duplicates import near_duplicates
 from vodlens.session import ensure_checkpoint_dir, job_dir
@@ -31,7 +31,10 @@ def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents in no language: null texts, and those without a letter."""
-    found = identify_languages(docs, learn_languages(docs), docs.columns)
+    model = learn_languages(docs)
+    if not model.languages:  # no document names its language, so none can be told
+        return docs.where(has_letter(F.col("text")))
+    found = identify_languages(docs, model, docs.columns)
     return found.where(F.col("lang_pred") != UNDETERMINED).select("kept.*")
 
 

@@ -23,3 +23,11 @@ def test_stages(spark, tmp_path):
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in got) == [*range(1, 20), 102]
     assert sum(r.taken for r in got) == sum(r.size for r in got) == 1200
+
+
+def test_texts_stay_when_no_language_is_named(spark, tmp_path):
+    rows = [(1, "a clean text", None), (2, None, None), (3, "123 !", None), (4, "été", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns
+    assert sorted(r.doc_id for r in got.collect()) == [1, 4]

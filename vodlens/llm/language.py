@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vodlens.llm.words import text_slices
@@ -104,6 +104,10 @@ def _code_lengths(counts: np.ndarray, size: int) -> np.ndarray:
     return -np.log2(chance).ravel()
 
 
+def has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The language of each text: ``kept`` (a struct of the ``keep`` columns), ``lang_pred``, ``score``.
 
@@ -133,7 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
                                   names=["kept", "lang_pred", "score"])
 
     rows = docs.select(F.struct(*keep).alias("kept"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("letters", F.col("text").rlike(r"\p{L}"))
+    rows = rows.withColumn("letters", has_letter(F.col("text")))
     schema = f"kept {rows.schema['kept'].dataType.simpleString()}, lang_pred string, score double"
     return rows.mapInArrow(judge, schema)
 
