@@ -64,3 +64,11 @@ def test_random_strings_only(spark):
     for row in find_secrets(df).collect():
         assert {s.kind for s in row.secrets} - {"entropy_base64"} == set(texts[row.doc_id]) - {"entropy_base64"}
         assert bool(row.secrets) == bool(texts[row.doc_id])
+
+
+def test_short_hexadecimal_strings(spark):
+    rng = random.Random(7)
+    texts = {n: "see " + "".join(rng.choice("0123456789abcdef") for _ in range(n)) + "." for n in (12, 24, 28, 31, 32, 40)}
+    df = spark.createDataFrame([*texts.items()], "doc_id int, text string")
+    found = {r.doc_id: {s.kind for s in r.secrets} - {"entropy_base64"} for r in find_secrets(df).collect()}
+    assert found == {12: set(), **dict.fromkeys((24, 28, 31), {"entropy_small_hex"}), **dict.fromkeys((32, 40), {"hex"})}

@@ -37,11 +37,12 @@ class CharacterClass(NamedTuple):
 #: A random window of 24 has about 3.5 bits in hexadecimal; one of 20 about 4.1 bits in Base64.
 CLASSES = (
     CharacterClass("entropy_hex", "0123456789ABCDEF", 24, 3.1),
+    CharacterClass("entropy_small_hex", "0123456789abcdef", 24, 3.1),
     CharacterClass("entropy_base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 20, 3.8),
 )
-#: Candidates that are no secrets: one case of letters only, digits only, UUIDs, paths, hexadecimal digests (a known form).
+#: Candidates that are no secrets: one case of letters only, digits only, UUIDs, paths, long hexadecimal strings (a known form).
 ALLOWED = (
-    r"[-_/=+]*[A-Z]?[a-z]+([-_/=+]+[A-Za-z]?[a-z]*)*", r"[A-Z_=-]+", r"[0-9_=+/-]+", r"[0-9a-f]+",
+    r"[-_/=+]*[A-Z]?[a-z]+([-_/=+]+[A-Za-z]?[a-z]*)*", r"[A-Z_=-]+", r"[0-9_=+/-]+", r"[0-9a-f]{32,}",
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}", r"/?([A-Za-z0-9_-]{1,16}/)+[A-Za-z0-9_-]{0,16}",
 )
 
