@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -59,6 +60,18 @@ def test_same_as_all_pairs(spark, monkeypatch, size, percent, tiny):
     assert sorted(map(tuple, nd.near_duplicates(df, size, percent).collect())) == brute_force(docs, size, percent)
 
 
+def test_no_task_gets_all_sets_with_a_common_shingle(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 200)
+    texts = spark.createDataFrame([(f"a b c d w{i}",) for i in range(300)] + [("a b c d w1",)] * 50, "text string").repartition(3)
+    common = nd.common_shingles(texts, 4, 4)
+    assert len(common) == 1
+    assert 300 <= common["often"][0] <= 350
+    sets = Counter()
+    for row in nd._postings(texts, 4, 4, common).collect():
+        sets[row["part"]] += len(np.frombuffer(row["keys"], np.uint64))
+    assert max(sets.values()) < 150
+
+
 def test_tree_search_is_complete():
     rng = np.random.default_rng(1)
     points, lists = rng.integers(0, 9, (700, 4)), rng.integers(0, 5, 700)

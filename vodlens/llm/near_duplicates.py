@@ -24,7 +24,7 @@ would have to compare nearly everything.  Therefore points meet only in lists:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,8 @@ GROUPS = 16
 FANOUT = 16
 #: Shingles counted by one task call, and points in one tree, about.
 BLOCK_SHINGLES, BLOCK_POINTS = 2_000_000, 100_000
+#: Shingles that fill more than this part of a block are counted ahead, and their counts sent to every task.
+COMMON_PART = 20
 #: Hubs drawn for each list before its sets are searched in full.  Each joins most components of a group.
 HUB_TURNS = 2
 #: A longer list is stored in several trees.
@@ -77,30 +79,70 @@ def _long(short: np.ndarray, part: int) -> np.ndarray:
     return keys.view(np.uint64).ravel() | np.uint64((part & 0xFFFF) << 48)
 
 
-def _postings(texts: DataFrame, size: int, parts: int) -> DataFrame:
-    """All shingles of all sets, packed by a hash of the shingle; copies within a task are sent once."""
+_PAIR = np.dtype([("shingle", np.uint64), ("often", np.int64)])
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
-        keys, found, waiting = [], [], 0
 
-        def flush() -> pa.RecordBatch:
-            sizes = np.array([len(x) for x in found], np.int32)
-            shingles = np.concatenate(found)
-            return dealt(part_of(shingles, parts), np.repeat(np.arange(len(found)), sizes), np.array(keys, np.uint64), sizes, _short(shingles))
+def _new_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Keys and shingles of the sets in a task, each set once, about a million shingles at a time."""
+    sent: set[int] = set()
+    keys, found, waiting = [], [], 0
+    for batch in batches:
+        for _, shingles in _shingle_sets(batch["text"], size):
+            if len(shingles) and (key := _set_key(shingles)) not in sent:
+                sent.add(key)
+                keys.append(key)
+                found.append(shingles)
+                waiting += len(shingles)
+                if waiting >= 1_000_000:
+                    yield keys, found
+                    keys, found, waiting = [], [], 0
+    if found:
+        yield keys, found
 
-        for batch in batches:
-            for _, shingles in _shingle_sets(batch["text"], size):
-                if len(shingles) and (key := _set_key(shingles)) not in sent:
-                    sent.add(key)
-                    keys.append(key)
-                    found.append(shingles)
-                    waiting += len(shingles)
-                    if waiting >= 1_000_000:
-                        yield flush()
-                        keys, found, waiting = [], [], 0
-        if found:
-            yield flush()
+
+def common_shingles(texts: DataFrame, size: int, parts: int) -> np.ndarray:
+    """The shingles that most sets have, and how many do, by shingle.  Copies of a set count once for each task.
+
+    There are at most ``COMMON_PART`` of them for each ``BLOCK_SHINGLES`` shingles.
+    """
+
+    def most(keys_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, found in _new_sets(batches, size):
+                key, times = np.unique(keys_of(np.concatenate(found)), return_counts=True)
+                yield pa.record_batch({"key": key.view(np.int64), "times": times.astype(np.int64)})
+
+        counts = texts.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+        table = counts.where(F.col("times") > BLOCK_SHINGLES // COMMON_PART).toPandas()
+        pairs = np.empty(len(table), _PAIR)
+        pairs["shingle"], pairs["often"] = table["key"].to_numpy(np.int64).view(np.uint64), table["times"]
+        return np.sort(pairs, order="shingle")
+
+    # Most shingles are rare, so groups of them are counted first, and single ones only in the groups that are large.
+    groups = max(1 << 16, 4 * COMMON_PART * parts)
+    large = most(lambda shingles: part_of(shingles, groups))["shingle"]
+    return most(lambda shingles: shingles[np.isin(part_of(shingles, groups), large)]) if len(large) else np.empty(0, _PAIR)
+
+
+def _postings(texts: DataFrame, size: int, parts: int, common: np.ndarray) -> DataFrame:
+    """All shingles of all sets, packed by a hash of the shingle; copies within a task are sent once.
+
+    The ``common`` ones go with their counts to parts below zero, by a hash of the set.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared.value
+        for keys, found in _new_sets(batches, size):
+            keys, sizes = np.array(keys, np.uint64), np.array([len(x) for x in found], np.int32)
+            doc, shingles = np.repeat(np.arange(len(found)), sizes), np.concatenate(found)
+            at = np.searchsorted(common["shingle"], shingles)
+            held = at < len(common)
+            held[held] = common["shingle"][at[held]] == shingles[held]
+            if held.any():
+                yield dealt(-1 - part_of(keys[doc[held]], parts).astype(np.int64), doc[held], keys, sizes, common[at[held]])
+            if not held.all():
+                yield dealt(part_of(shingles[~held], parts), doc[~held], keys, sizes, _short(shingles[~held]))
 
     return texts.mapInArrow(send, POSTINGS)
 
@@ -112,7 +154,11 @@ def _shared_shingles(postings: DataFrame, parts: int) -> DataFrame:
         keys, sizes, counts = (unpacked(group[c], t) for c, t in (("keys", np.uint64), ("sizes", np.int32), ("counts", np.int32)))
         once = np.zeros(len(keys), bool)
         once[np.unique(keys, return_index=True)[1]] = True  # copies may come from several tasks
-        doc, shingles = np.repeat(np.arange(len(keys), dtype=np.int32), counts), _long(unpacked(group["values"], np.uint8), group["part"][0].as_py())
+        doc, part = np.repeat(np.arange(len(keys), dtype=np.int32), counts), group["part"][0].as_py()
+        if part < 0:  # common shingles, counted before
+            pairs = unpacked(group["values"], _PAIR)[once[doc]]
+            return pa.Table.from_batches([dealt(np.full(len(pairs), -1 - part), doc[once[doc]], keys, sizes, pairs)]).cast(SCHEMA)
+        shingles = _long(unpacked(group["values"], np.uint8), part)
         doc, shingles = doc[once[doc]], shingles[once[doc]]
         order = np.argsort(shingles)
         shingles, doc = shingles[order], doc[order]
@@ -123,7 +169,7 @@ def _shared_shingles(postings: DataFrame, parts: int) -> DataFrame:
         if not shared.any():
             return pa.table(pa.RecordBatch.from_pylist([], schema=SCHEMA))
         doc, shingles, often = doc[shared], shingles[shared], often[shared]
-        pairs = np.empty(len(doc), [("shingle", np.uint64), ("often", np.int64)])
+        pairs = np.empty(len(doc), _PAIR)
         pairs["shingle"], pairs["often"] = shingles, often
         return pa.Table.from_batches([dealt(part_of(keys[doc], parts), doc, keys, sizes, pairs)]).cast(SCHEMA)
 
@@ -139,7 +185,7 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
         sizes = np.zeros(len(keys), np.int64)
         sizes[back] = unpacked(group["sizes"], np.int32)
         doc = np.repeat(back, unpacked(group["counts"], np.int32))
-        pairs = unpacked(group["values"], np.dtype([("shingle", np.uint64), ("often", np.int64)]))
+        pairs = unpacked(group["values"], _PAIR)
         order = np.argsort(doc, kind="stable")
         ends = np.searchsorted(doc[order], np.arange(len(keys) + 1))
         rows: dict[str, list] = {k: [] for k in kinds}
@@ -251,7 +297,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         measure, f"doc_id {kind}, n_shingles long, key long").checkpoint()
     parts = 1 + (measured.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES
 
-    sets = _candidates(_shared_shingles(_postings(texts, size, parts), parts), percent).checkpoint()
+    postings = _postings(texts, size, parts, common_shingles(texts, size, parts))
+    sets = _candidates(_shared_shingles(postings, parts), percent).checkpoint()
     found = _components(sets, percent)
 
     full = measured.where("n_shingles > 0")
