@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -78,6 +79,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
+@contextmanager
+def tidy_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of every query started inside as soon as it ends.
+
+    Otherwise they stay until the driver collects its garbage, and a job of
+    many steps fills the executors' disks with files that nothing reads any
+    more.  Meant for queries that store their result; running the same
+    DataFrame object a second time has to shuffle anew.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_together(steps: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
     """Run independent steps as concurrent Spark jobs; raise the first error.
 
