@@ -32,8 +32,6 @@ from vodlens.llm.postings import packed
 from vodlens.llm.words import PUNCTUATION, WordKeys, text_slices
 from vodlens.session import job_dir
 
-#: A term, as the Java regular expression of the characters that ``PUNCTUATION`` leaves.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A shard ends at about this many terms, repeats included; a longer text has a shard of its own.
 SHARD_TERMS = 2_000_000
 #: Entries that are read first of each list; every further turn reads twice as many.
@@ -50,9 +48,15 @@ class Statistics(NamedTuple):
 
 
 def corpus_statistics(docs: DataFrame) -> Statistics:
-    n = F.regexp_count("text", F.lit(TERM)).cast("long")
-    row = docs.select(n.alias("n")).where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    return Statistics(*row)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys_of = WordKeys(PUNCTUATION)
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch["text"]):
+                n = np.diff(keys_of(data, offsets)[1])
+                yield pa.record_batch({"documents": [np.count_nonzero(n)], "terms": [n.sum()]})
+
+    found = docs.select("text").mapInArrow(count, "documents long, terms long")
+    return Statistics(*found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in found.columns)).first())
 
 
 def _shares(times: np.ndarray, length: np.ndarray) -> np.ndarray:
