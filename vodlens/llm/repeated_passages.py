@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vodlens.llm.words import SPACES, WordKeys, mix, text_slices
@@ -86,6 +86,11 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _repeated(rows: DataFrame, key: str, times: Column) -> DataFrame:
+    """The keys that add up to more than one.  They are stored, as Spark splits a join's hot keys only if no aggregate stands right below it."""
+    return _stored(rows.groupBy(key).agg(F.sum(times).alias("n")).where("n > 1").select(key), "repeated")
+
+
 def _seeds(texts: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_of = WordKeys(SPACES)
@@ -121,17 +126,15 @@ def _edge_windows(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
 def _repeats(texts: DataFrame, length: int) -> DataFrame:
     """``row``, ``start`` and ``end`` of maximal passages, in words; the end is exclusive."""
     seeds = _stored(_seeds(texts, length), "seeds")
-    shared = seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    seeds = _stored(seeds.join(shared, "anchor", "left_semi"), "shared-seeds")
+    seeds = _stored(seeds.join(_repeated(seeds, "anchor", F.lit(1)), "anchor", "left_semi"), "shared-seeds")
 
     stretches = _stored(seeds.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "windows")).alias("seed")), "stretches")
     whole = seeds.join(stretches.where("n > 1"), ["anchor", "stretch"], "left_semi").select("row", "first", "windows")
 
-    differing = stretches.groupBy("anchor").agg(F.count("*").alias("stretches")).where("stretches > 1")
+    differing = _repeated(stretches, "anchor", F.lit(1))
     edges = stretches.join(differing, "anchor", "left_semi").select("seed.*", F.least("n", F.lit(2)).alias("times"))
     windows = _stored(_edge_windows(texts, edges, length), "windows")
-    again = windows.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1")
-    parts = windows.join(again, "key", "left_semi").select("row", "first", F.lit(1).alias("windows"))
+    parts = windows.join(_repeated(windows, "key", F.col("times")), "key", "left_semi").select("row", "first", F.lit(1).alias("windows"))
 
     by_row = Window.partitionBy("row").orderBy("start")
     before = by_row.rowsBetween(Window.unboundedPreceding, -1)
