@@ -54,3 +54,18 @@ def test_mean_of_long_and_large_fractions(spark):
     assert df.agg(mean("x")).first()[0] == pytest.approx(0.1234568, abs=1e-12)
     df = spark.createDataFrame([(1e20,), (0.5,)], "x double")
     assert df.agg(mean("x")).first()[0] == pytest.approx(5e19)
+
+
+@pytest.mark.parametrize(("values", "expected"), [
+    ([0.3333333333, 0.5], 0.42), ([0.1234567] * 3, 0.12), ([0.12345678, 0.00654322, None], 0.06), ([0.0049999999, 0.005], 0.0),
+    ([0.1234567, 0.1265433], 0.12), ([0.1234567, 0.1465433], 0.14), ([1234567.5, 0.0, 0.25], 411522.58), ([-0.3333333333, -0.5], -0.42), ([None], None),
+])
+def test_rounded_mean_of_long_and_large_fractions(spark, values, expected):
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(2)
+    assert df.agg(mean2("x")).first()[0] == expected
+
+
+def test_rounded_mean_of_huge_values(spark):
+    df = spark.createDataFrame([(1e20,), (0.5,), (0.1234567,)], "x double")
+    assert df.agg(mean2("x")).first()[0] == pytest.approx(1e20 / 3)
+    assert spark.createDataFrame([(float("nan"),), (0.5,)], "x double").agg(mean2("x")).first()[0] != 0.5

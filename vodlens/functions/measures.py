@@ -7,6 +7,8 @@ from run to run.  These helpers add exactly instead:
 * a fraction such as ``completion_rate`` (two places in the data) is turned
   into whole micro-units, ``round(x * 1e6)`` as a ``long``, and summed as a
   ``long``; integers are summed as ``long`` directly;
+* rare fractions with more places, or of a million and more, are added up
+  beside them as 38-digit decimals;
 * the mean is that exact sum divided by the count of non-null values;
 * a rounded mean divides the exact sum by the count at the wanted scale and
   rounds half to even (``bround``), so ``0.545`` becomes ``0.54``.
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 
 # Fractions are summed in millionths: exact for inputs with up to six places.
 UNITS_PER_ONE = 1_000_000
+# Longer fractions below the limit are summed as decimals.
+DECIMAL, DECIMAL_LIMIT = "decimal(38,18)", 1e9
 
 
 def _col(c: str | Column) -> Column:
@@ -66,12 +70,24 @@ def ratio2(numerator: Column, denominator: Column) -> Column:
 
 
 def mean2(c: str | Column, integral: bool = False) -> Column:
-    """Mean of the non-null values rounded half to even to two places."""
+    """Mean of the non-null values rounded half to even to two places.
+
+    Exact for fractions of up to 18 places below ``DECIMAL_LIMIT``; larger
+    ones are added up as doubles.
+    """
     x = _col(c)
-    s = exact_sum(x, integral).cast("double")
-    # hundredths: value * 100 = sum / count * 100
-    s = s * F.lit(100.0) if integral else s / F.lit(float(UNITS_PER_ONE // 100))
-    return ratio2(s, F.count(x))
+    s = exact_sum(x, integral)
+    if integral:
+        return ratio2(s.cast("double") * F.lit(100.0), F.count(x))
+    usual = ratio2(s.cast("double") / F.lit(float(UNITS_PER_ONE // 100)), F.count(x))
+    rare = F.when(units(x).isNull(), x.cast("double"))
+    long, large = F.sum(F.when(F.abs(rare) < DECIMAL_LIMIT, rare.cast(DECIMAL))), F.sum(F.when(F.abs(rare) >= DECIMAL_LIMIT, rare))
+    exact = (F.coalesce(s, F.lit(0)).cast(DECIMAL) / UNITS_PER_ONE).cast(DECIMAL) + long
+    return (
+        F.when(large.isNotNull(), round2(mean(x)))
+        .when(long.isNotNull(), F.bround(exact / F.count(x), 2).cast("double"))
+        .otherwise(usual)
+    )
 
 
 def round2(value: Column) -> Column:
