@@ -19,9 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vodlens.session import job_dir
+from vodlens.session import job_dir, tidy_shuffles
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives in RocksDB.  Every partition has a store, which would otherwise reserve megabytes of disk ahead.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -47,9 +51,9 @@ def register_texts(spark: SparkSession, path: str, folder: str, digest: Callable
     largest (``doc_id``, ``file``, ``row``).  Calling it again with the same
     ``folder`` only reads files that have come since.
     """
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, ROCKSDB)
+    before = {setting: spark.conf.get(setting, None) for setting in STATE_STORE}
+    for setting, value in STATE_STORE.items():
+        spark.conf.set(setting, value)
     try:
         stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
         changed = _rows(stream, digest).groupBy("digest").agg(F.count("*").alias("n"), F.max("place").alias("last"))
@@ -61,7 +65,8 @@ def register_texts(spark: SparkSession, path: str, folder: str, digest: Callable
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(setting, before)
+        for setting, value in before.items():
+            spark.conf.unset(setting) if value is None else spark.conf.set(setting, value)
     # Entries only grow, so the largest is the latest.
     latest = spark.read.schema(changed.schema).parquet(f"{folder}/changed").groupBy("digest").agg(F.max(F.struct("n", "last")).alias("entry"))
     return latest.select("digest", "entry.n", "entry.last")
@@ -82,7 +87,9 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
     texts = rows.groupBy("digest", "text").agg(F.count("*").alias("n"), F.max("place").alias("last"))
     clashing = texts.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1").select("digest")
     found = rows.drop("text").join(register, "digest")
-    if not clashing.isEmpty():
+    with tidy_shuffles(spark):
+        clash = not clashing.isEmpty()
+    if clash:
         apart = rows.join(clashing, "digest", "left_semi").join(texts, ["digest", "text"])
         found = found.join(clashing, "digest", "left_anti").unionByName(apart.drop("text"))
     return found.select(F.col("place.doc_id").alias("doc_id"), "place", "digest", F.col("last.doc_id").alias("keep_id"),
