@@ -16,7 +16,7 @@ from vodlens.llm.exact_duplicates import exact_duplicates, row_place
 from vodlens.llm.language import UNDETERMINED, has_letter, identify_languages, learn_languages
 from vodlens.llm.mixing import mix_sources
 from vodlens.llm.near_duplicates import near_duplicates
-from vodlens.session import ensure_checkpoint_dir, job_dir
+from vodlens.session import ensure_checkpoint_dir, job_dir, tidy_shuffles
 
 #: Rows to leave out are sent to every task up to this number, and joined by a shuffle beyond it.
 BROADCAST_ROWS = 1_000_000
@@ -25,7 +25,8 @@ BROADCAST_ROWS = 1_000_000
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``docs`` but for those that ``rows`` names by its columns; nulls name nothing."""
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = rows.distinct().checkpoint()
+    with tidy_shuffles(docs.sparkSession):
+        rows = rows.distinct().checkpoint()
     return docs.join(F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows, rows.columns, "left_anti")
 
 
