@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from vodlens.operators import audience, governance, joins, playbacks, rankings, reports, rollups
+from vodlens.operators import audience, experiments, governance, joins, playbacks, rankings, reports, rollups
 from vodlens.plans import jobs, pipeline, sql
 from vodlens.sources import landing
 from vodlens.streaming import monitors
@@ -45,12 +45,15 @@ REPORTS = [
     (jobs.role_view_users, governance.ROLE_VIEW_USERS_SQL, False),
     (jobs.sql_over_views, sql.HOURLY_POPULARITY_SQL, True),
     (jobs.current_sessions, governance.CURRENT_SESSIONS_SQL, False),
-    (jobs.live_session_analytics, reports.LIVE_SESSION_ANALYTICS_SQL, True),
+    (jobs.live_session_analytics, monitors.LIVE_SESSION_ANALYTICS_SQL, True),
     (jobs.title_rating_summary, audience.TITLE_RATING_SUMMARY_SQL, False),
     (jobs.weekly_retention, audience.WEEKLY_RETENTION_SQL, True),
     (jobs.recommend_titles, audience.RECOMMEND_TITLES_SQL, False),
     (jobs.daily_peak_streams, playbacks.DAILY_PEAK_STREAMS_SQL, True),
     (jobs.sessions_from_events, playbacks.SESSIONS_FROM_EVENTS_SQL, False),
+    (jobs.account_sharing, playbacks.ACCOUNT_SHARING_SQL, False),
+    (jobs.completion_curve, playbacks.COMPLETION_CURVE_SQL, False),
+    (jobs.experiment_lift, experiments.EXPERIMENT_LIFT_SQL, False),
 ]
 
 STORED = [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vodlens.operators.joins import join_dimension
@@ -95,3 +95,118 @@ n AS (SELECT moment, (SELECT count(*) FROM r WHERE a <= moment AND b > moment) A
 SELECT strftime(moment, '%Y-%m-%d') AS date, max(streams) AS peak_streams, arg_min(moment, (-streams, moment)) AS peak_time
 FROM n GROUP BY 1 ORDER BY 1
 """
+
+
+def account_sharing(sessions: DataFrame) -> DataFrame:
+    """Accounts that several people use at once: viewers whose sessions overlap in time.
+
+    Each session id counts once, by its latest version.  It runs from its
+    start up to, not including, its end; sessions without a viewer or a later
+    end are left out.  Per viewer with overlapping sessions: the most that run
+    at one instant, how many overlap another one, how many of these overlap
+    one from another country (compared without case and outer spaces; an
+    unknown country differs from none), and the minutes during which at least
+    two run.
+
+    A session overlaps as many others as begin before its end, less those
+    that end by its start.  Both numbers are running totals, summed by hour and
+    then within the hour, so no pairs are formed and a viewer with very many
+    sessions is spread over as many tasks as there are hours.
+    """
+    country = F.lower(F.trim("user_country"))
+    latest = sessions.groupBy("id").agg(F.max_by(F.struct("user_id", "start_time", "end_time", country.alias("country")), "created_at").alias("s"))
+    runs = latest.select("id", "s.*").where("user_id is not null and end_time > start_time")
+    point = lambda at, start: F.struct(F.unix_micros(at).alias("at"), F.lit(start).alias("start"))
+    points = runs.select("id", "user_id", "country", F.inline(F.array(point(F.col("start_time"), 1), point(F.col("end_time"), 0))))
+    points = points.withColumn("hour", F.floor(F.col("at") / 3_600_000_000)).withColumn("known", F.col("country").isNotNull().cast("int"))
+
+    def totals(rows: DataFrame, keys: list[str], names: dict[str, Column]) -> DataFrame:
+        """Running totals at every point, those of the same instant and kind included; ends come before starts."""
+        hours = rows.groupBy(*keys, "hour").agg(*(F.sum(c).alias(f"_{n}") for n, c in names.items()), F.min("at").alias("_at"))
+        by_hour = Window.partitionBy(*keys).orderBy("hour")
+        before = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+        hours = hours.select(*keys, "hour", F.lead("_at").over(by_hour).alias("next_hour"),
+                             *(F.coalesce(F.sum(f"_{n}").over(before), F.lit(0)).alias(f"_{n}") for n in names))
+        within = Window.partitionBy(*keys, "hour").orderBy("at", "start")
+        sums = rows.select("*", F.lead("at").over(within).alias("next_at"), *(F.sum(c).over(within).alias(n) for n, c in names.items()))
+        return sums.join(hours, [*keys, "hour"]).select(
+            *rows.columns, F.coalesce("next_at", "next_hour").alias("next_at"), *((F.col(n) + F.col(f"_{n}")).alias(n) for n in names))
+
+    start, end = F.col("start"), 1 - F.col("start")
+    every = totals(points, ["user_id"], {"starts": start, "ends": end, "known_starts": start * F.col("known"), "known_ends": end * F.col("known")})
+    same = totals(points.where("known = 1").select("id", "user_id", "country", "at", "start", "hour"), ["user_id", "country"], {"starts": start, "ends": end})
+    # One row for either end of a session: what began before the end, and what had ended by the start.
+    others = lambda starts, ends: F.when(F.col("start") == 0, F.col(starts)).otherwise(-F.col(ends))
+    both = every.select("user_id", "id", others("starts", "ends").alias("overlaps"), F.when(F.col("known") == 1, others("known_starts", "known_ends")).otherwise(0).alias("abroad"),
+                        F.when(F.col("start") == 1, F.col("starts") - F.col("ends")).alias("running"),
+                        F.when(F.col("starts") - F.col("ends") > 1, F.col("next_at") - F.col("at")).alias("shared"))
+    own = same.select("user_id", "id", F.lit(0).alias("overlaps"), (-others("starts", "ends")).alias("abroad"), F.lit(None).alias("running"), F.lit(None).alias("shared"))
+    per_session = both.union(own).groupBy("user_id", "id").agg(
+        (F.sum("overlaps") - 1).alias("overlaps"), F.sum("abroad").alias("abroad"), F.max("running").alias("running"), F.sum("shared").alias("shared"))
+    return (
+        per_session.groupBy("user_id")
+        .agg(F.max("running").alias("peak_streams"), F.count_if(F.col("overlaps") > 0).alias("overlapping_sessions"),
+             F.count_if(F.col("abroad") > 0).alias("abroad_sessions"), (F.sum("shared") / F.lit(60e6)).alias("shared_minutes"))
+        .where("overlapping_sessions > 0")
+    )
+
+
+ACCOUNT_SHARING_SQL = """
+WITH latest AS (SELECT DISTINCT ON (id) * FROM viewing_sessions ORDER BY id, created_at DESC),
+s AS (SELECT id, user_id, epoch_us(start_time) AS a, epoch_us(end_time) AS b, lower(trim(user_country)) AS country
+      FROM latest WHERE user_id IS NOT NULL AND end_time > start_time),
+pairs AS (SELECT x.user_id, x.id, bool_or(coalesce(x.country <> y.country, false)) AS abroad
+          FROM s x JOIN s y ON x.user_id = y.user_id AND x.id <> y.id AND x.a < y.b AND y.a < x.b GROUP BY 1, 2),
+counts AS (SELECT user_id, count(*) AS overlapping, count(*) FILTER (WHERE abroad) AS abroad FROM pairs GROUP BY 1),
+instants AS (SELECT user_id, a AS moment FROM s UNION SELECT user_id, b FROM s),
+steps AS (SELECT user_id, moment, lead(moment) OVER (PARTITION BY user_id ORDER BY moment) AS following
+          FROM instants WHERE user_id IN (SELECT user_id FROM counts)),
+running AS (SELECT t.user_id, t.moment, t.following, count(*) AS n
+            FROM steps t JOIN s ON s.user_id = t.user_id AND s.a <= t.moment AND s.b > t.moment GROUP BY ALL)
+SELECT c.user_id, max(n) AS peak_streams, any_value(overlapping) AS overlapping_sessions, any_value(abroad) AS abroad_sessions,
+       CAST(sum(following - moment) FILTER (WHERE n > 1) AS DOUBLE) / 60000000.0 AS shared_minutes
+FROM counts c JOIN running r ON r.user_id = c.user_id GROUP BY c.user_id
+"""
+
+
+def completion_curve(events: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """Per title, the share of viewers still watching after each minute (a Kaplan-Meier estimate).
+
+    A playback is described by its latest event.  It has ended if that is a
+    ``stop``, or if it has been silent for more than ``idle_minutes`` at the
+    time of the newest event of all.  One still running has lasted at least as
+    long as it has played, and counts as at risk up to there; without it, the
+    curve of a new title would fall too fast.  Playbacks without a title or a
+    position are left out.  Repeated and late events change nothing.
+
+    One row per title and minute at which a playback ended.
+    """
+    last = events.groupBy("session_id").agg(
+        F.max("event_time").alias("at"), F.max_by(F.struct("event_type", "movie_id", F.col("position_minutes").alias("minute")), "event_time").alias("last"))
+    now = events.agg(F.max("event_time")).scalar()
+    stopped = F.coalesce(F.col("last.event_type") == "stop", F.lit(False)) | (F.col("at") < now - F.make_dt_interval(mins=F.lit(idle_minutes)))
+    minutes = (
+        last.select("last.movie_id", "last.minute", stopped.alias("stopped")).where("movie_id is not null and minute is not null")
+        .groupBy("movie_id", "minute").agg(F.count("*").alias("playbacks"), F.count_if("stopped").alias("ended"))
+    )
+    by_minute = Window.partitionBy("movie_id").orderBy("minute")
+    at_risk = F.sum("playbacks").over(Window.partitionBy("movie_id").orderBy(F.desc("minute")))
+    left = minutes.select("movie_id", "minute", at_risk.alias("at_risk"), "ended").where("ended > 0")
+    # A product over the minutes so far, as a sum of logarithms; nobody is left after a minute at which all ended.
+    logs = F.sum(F.when(F.col("ended") < F.col("at_risk"), F.log1p(-F.col("ended") / F.col("at_risk")))).over(by_minute)
+    share = F.when(F.col("ended") == F.col("at_risk"), 0.0).otherwise(F.exp(logs))
+    return left.select("movie_id", "minute", "at_risk", "ended", share.alias("share_watching"))
+
+
+COMPLETION_CURVE_SQL = """
+WITH p AS (SELECT DISTINCT ON (session_id) * FROM playback_events ORDER BY session_id, event_time DESC),
+s AS (SELECT movie_id, position_minutes AS minute,
+             coalesce(event_type = 'stop', false) OR event_time < (SELECT max(event_time) FROM playback_events) - INTERVAL 30 MINUTE AS stopped
+      FROM p WHERE movie_id IS NOT NULL AND position_minutes IS NOT NULL),
+e AS (SELECT movie_id, minute, count(*) AS ended FROM s WHERE stopped GROUP BY 1, 2),
+r AS (SELECT e.movie_id, e.minute, count(*) AS at_risk, any_value(ended) AS ended
+      FROM e JOIN s ON s.movie_id = e.movie_id AND s.minute >= e.minute GROUP BY 1, 2)
+SELECT movie_id, minute, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY movie_id ORDER BY minute) AS share_watching
+FROM r
+"""

@@ -673,54 +673,3 @@ UNION ALL
 SELECT 'user', count(*) FILTER (WHERE user_orphan), count(DISTINCT user_id) FILTER (WHERE user_orphan),
        count(*) FILTER (WHERE user_id IS NULL) FROM s
 """
-
-
-# --------------------------------------------------------------------------
-# Sessions in progress
-
-
-def live_session_analytics(sessions: DataFrame, as_of=None) -> DataFrame:
-    """Sessions in progress at an instant, per device type.
-
-    A session is in progress at ``as_of`` when ``start_time <= as_of <
-    end_time``; rows without an end time are left out, as their end is
-    unknown.  ``as_of`` defaults to the latest start time in the table (a
-    scalar subquery), so the report is reproducible and never reads the
-    wall clock.  Columns: ``as_of``, ``device_type``, ``live_sessions``,
-    ``live_viewers`` (distinct users), ``avg_elapsed_minutes`` (mean minutes
-    since start) and ``avg_buffering``.
-    """
-    if as_of is None:
-        instant = sessions.select(F.max("start_time")).scalar()
-    else:
-        instant = F.lit(as_of).cast("timestamp")
-    live = sessions.where(
-        (F.col("start_time") <= instant) & (F.col("end_time") > instant)
-    ).withColumn("_elapsed", F.unix_micros(instant) - F.unix_micros(F.col("start_time")))
-    return (
-        live.groupBy("device_type")
-        .agg(
-            rows().alias("live_sessions"),
-            F.count_distinct("user_id").alias("live_viewers"),
-            (mean("_elapsed", integral=True) / F.lit(60e6)).alias("avg_elapsed_minutes"),
-            mean("buffering_count", integral=True).alias("avg_buffering"),
-        )
-        .select(instant.alias("as_of"), "*")
-        .orderBy(F.desc("live_sessions"), F.asc("device_type"))
-    )
-
-
-LIVE_SESSION_ANALYTICS_SQL = f"""
-WITH t AS (SELECT max(start_time) AS as_of FROM viewing_sessions),
-live AS (
-  SELECT s.device_type, s.user_id, s.buffering_count,
-         epoch_us(t.as_of) - epoch_us(s.start_time) AS elapsed, t.as_of
-  FROM viewing_sessions s JOIN t ON s.start_time <= t.as_of AND s.end_time > t.as_of
-)
-SELECT (SELECT as_of AT TIME ZONE 'UTC' FROM t) AS as_of, device_type, count(*) AS live_sessions,
-       count(DISTINCT user_id) AS live_viewers,
-       {sql_mean_int('elapsed')} / 60000000.0 AS avg_elapsed_minutes,
-       {sql_mean_int('buffering_count')} AS avg_buffering
-FROM live GROUP BY device_type
-ORDER BY live_sessions DESC, device_type ASC NULLS FIRST
-"""

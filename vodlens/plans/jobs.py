@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vodlens.operators import audience, governance, playbacks, rankings, reports, rollups
+from vodlens.operators import audience, experiments, governance, playbacks, rankings, reports, rollups
 from vodlens.operators.joins import enrich_sessions as _enrich
 from vodlens.plans import pipeline, sql
 from vodlens.session import configure, job_dir, run_together
@@ -146,11 +146,6 @@ def orphan_sessions(spark: SparkSession, root: str) -> DataFrame:
     return reports.orphan_sessions(sessions, movies, users)
 
 
-def live_session_analytics(spark: SparkSession, root: str) -> DataFrame:
-    (sessions,) = _tables(spark, root, "viewing_sessions")
-    return reports.live_session_analytics(sessions)
-
-
 def enrich_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Strip the four derived columns from the stored sessions and rebuild them."""
     sessions, movies, users = _tables(spark, root, "viewing_sessions", "movies", "users")
@@ -394,6 +389,21 @@ def quarantine_session_records(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, "quarantine")[1]
 
 
+def account_sharing(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return playbacks.account_sharing(sessions)
+
+
+def completion_curve(spark: SparkSession, root: str) -> DataFrame:
+    (events,) = _tables(spark, root, "playback_events")
+    return playbacks.completion_curve(events)
+
+
+def experiment_lift(spark: SparkSession, root: str) -> DataFrame:
+    users, sessions = _tables(spark, root, "users", "viewing_sessions")
+    return experiments.experiment_lift(users, sessions)
+
+
 def append_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Store the sessions, then append the typed landing batch twice.
 
@@ -462,6 +472,15 @@ def stream_windowed_metrics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/windows")
 
 
+def live_session_analytics(spark: SparkSession, root: str) -> DataFrame:
+    """Follow the playback events to their end; what is still running then."""
+    configure(spark)
+    base = job_dir(spark, "stream-playbacks")
+    stream = monitors.read_event_stream(spark, raw_stream_path(root, "playback_events"))
+    _await(monitors.stream_playbacks(stream, f"{base}/changes", f"{base}/checkpoint"))
+    return monitors.live_session_analytics(spark.read.parquet(f"{base}/changes").drop("batch"))
+
+
 def stream_ingest_sessions(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = job_dir(spark, "stream-ingest")

@@ -14,19 +14,23 @@ Sinks:
   makes each micro-batch land exactly once; readers see committed files only.
 
 State stays small: the monitors hold one row per (quality, device) or
-country; the windowed metric drops a window's state once the watermark
+country, and one per playback under way; the windowed metric drops a window's state once the watermark
 passes it; the ingest de-duplication keeps one 32-byte digest per distinct
 document (use the RocksDB state store provider for large volumes).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vodlens.functions.measures import mean
-from vodlens.schemas import SESSION_LANDING, VIEWING_SESSIONS
+from vodlens.schemas import PLAYBACK_EVENTS, SESSION_LANDING, VIEWING_SESSIONS
 from vodlens.sources import landing
 from vodlens.sources.store import MAX_RECORDS_PER_FILE, TableStore
 
@@ -36,6 +40,10 @@ from vodlens.sources.store import MAX_RECORDS_PER_FILE, TableStore
 WINDOW = "1 hour"
 LATENESS = "4 hours"
 
+# Events arrive up to two hours late; a playback silent for longer than
+# SILENCE_MINUTES is over.
+EVENT_LATENESS, SILENCE_MINUTES = "3 hours", 30
+
 # Files of one micro-batch, so a backlog is worked off in bounded steps.
 FILES_PER_BATCH = 1000
 
@@ -64,6 +72,12 @@ def read_session_stream(spark: SparkSession, path: str, pattern: str | None = No
     return read_stream(spark, path, VIEWING_SESSIONS, pattern, max_files_per_trigger)
 
 
+def read_event_stream(spark: SparkSession, path: str, pattern: str | None = None,
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Playback events arriving as Parquet files under ``path``."""
+    return read_stream(spark, path, PLAYBACK_EVENTS, pattern, max_files_per_trigger)
+
+
 def read_landing_stream(spark: SparkSession, path: str, pattern: str | None = None,
                         max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Landing documents arriving as Parquet files under ``path``."""
@@ -114,6 +128,80 @@ def windowed_metrics_stream(sessions: DataFrame, window: str = WINDOW, lateness:
     )
 
 
+#: What the latest event of a playback tells about it.
+STATUS = "event_type string, user_id string, movie_id string, device_type string, position_minutes int, buffering_count int"
+
+
+def follow_playbacks(events: DataFrame, silence_minutes: int = SILENCE_MINUTES, lateness: str = EVENT_LATENESS) -> DataFrame:
+    """The latest event of every playback, whenever it changes.
+
+    A playback is a window that grows with each event, in whatever order they
+    arrive.  It closes, and leaves the state, once no event can come any more
+    that is less than ``silence_minutes`` after its last one.  A later event of
+    the same playback opens it again.  Columns: ``session_id``,
+    ``event_time`` and those of ``STATUS``.
+    """
+    status = F.to_json(F.struct(*[c.split()[0] for c in STATUS.split(", ")]))
+
+    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        before = latest = state.get if state.exists else (-1, "")
+        for frame in frames:
+            row = frame.loc[frame["at"].idxmax()]
+            latest = max(latest, (int(row["at"]), row["status"]))
+        state.update(latest)
+        state.setTimeoutTimestamp(max(latest[0] // 1000 + silence_minutes * 60_000, state.getCurrentWatermarkMs() + 1))
+        if latest != before:
+            yield pd.DataFrame({"session_id": [key[0]], "at": [latest[0]], "status": [latest[1]]})
+
+    followed = (
+        events.withWatermark("event_time", lateness)
+        .select("session_id", "event_time", F.unix_micros("event_time").alias("at"), status.alias("status"))
+        .groupBy("session_id")
+        .applyInPandasWithState(follow, "session_id string, at long, status string", "at long, status string", "update", GroupStateTimeout.EventTimeTimeout)
+    )
+    return followed.select("session_id", F.timestamp_micros("at").alias("event_time"), F.from_json("status", STATUS).alias("status")).select(
+        "session_id", "event_time", "status.*")
+
+
+def live_session_analytics(changes: DataFrame, silence_minutes: int = SILENCE_MINUTES) -> DataFrame:
+    """Playbacks under way at the time of the newest event, per device type.
+
+    ``changes`` has latest events of playbacks, as :func:`follow_playbacks`
+    gives them.  A playback is under way if its last event is no ``stop`` and
+    at most ``silence_minutes`` old.  Columns: ``as_of``, ``device_type``,
+    ``live_sessions``, ``live_viewers`` (distinct users), ``avg_minutes``
+    played so far and ``stalls`` so far.
+    """
+    now = changes.agg(F.max("event_time")).scalar()
+    # Older events cannot belong to a playback under way, unless a newer one tells of it.
+    recent = changes.where(F.col("event_time") >= now - F.make_dt_interval(mins=F.lit(silence_minutes)))
+    last = recent.groupBy("session_id").agg(F.max_by(F.struct(*[c for c in changes.columns if c != "session_id"]), "event_time").alias("last")).select("last.*")
+    return (
+        last.where(~F.col("event_type").eqNullSafe("stop")).groupBy("device_type")
+        .agg(
+            F.count(F.lit(1)).alias("live_sessions"),
+            F.count_distinct("user_id").alias("live_viewers"),
+            mean("position_minutes", integral=True).alias("avg_minutes"),
+            F.coalesce(F.sum("buffering_count"), F.lit(0)).alias("stalls"),
+        )
+        .select(now.alias("as_of"), "*")
+        .orderBy(F.desc("live_sessions"), F.asc("device_type"))
+    )
+
+
+LIVE_SESSION_ANALYTICS_SQL = """
+WITH now AS (SELECT max(event_time) AS as_of FROM playback_events),
+last AS (SELECT DISTINCT ON (session_id) * FROM playback_events ORDER BY session_id, event_time DESC)
+SELECT as_of AT TIME ZONE 'UTC' AS as_of, device_type, count(*) AS live_sessions, count(DISTINCT user_id) AS live_viewers,
+       avg(position_minutes) AS avg_minutes, CAST(coalesce(sum(buffering_count), 0) AS BIGINT) AS stalls
+FROM last, now WHERE event_type IS DISTINCT FROM 'stop' AND event_time >= as_of - INTERVAL 30 MINUTE
+GROUP BY as_of, device_type ORDER BY live_sessions DESC, device_type ASC NULLS FIRST
+"""
+
+
 # --------------------------------------------------------------------------
 # Sinks
 
@@ -144,6 +232,15 @@ def publish_append(result: DataFrame, path: str, checkpoint: str,
     return _start(writer, checkpoint, trigger)
 
 
+def publish_changes(result: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run ``result`` in update mode; each batch has a folder of its own in ``path``, which a repeated batch writes anew."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={epoch_id}")
+
+    return _start(result.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -176,6 +273,21 @@ def stream_windowed_metrics(sessions: DataFrame, path: str, checkpoint: str,
                           checkpoint, trigger)
 
 
+def stream_playbacks(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the latest event of every playback in ``path`` as events arrive; see :func:`live_session_analytics`."""
+    # State lives on disk, without megabytes reserved ahead for every partition.
+    spark = events.sparkSession
+    settings = {STATE_STORE: ROCKSDB, "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        return publish_changes(follow_playbacks(events), path, checkpoint, trigger)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def stream_ingest_sessions(documents: DataFrame, sessions_path: str, quarantine_path: str,
                            checkpoint: str, trigger: dict | None = None
                            ) -> tuple[StreamingQuery, StreamingQuery]:
