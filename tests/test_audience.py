@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from vodlens.operators.audience import recommend_titles, title_rating_summary, weekly_retention
-from vodlens.operators.playbacks import daily_peak_streams, sessions_from_events
+from vodlens.operators.experiments import experiment_lift, in_treatment
+from vodlens.operators.playbacks import account_sharing, completion_curve, daily_peak_streams, sessions_from_events
 from vodlens.plans import pipeline
 
 
@@ -75,3 +79,58 @@ def test_finished_playbacks(spark):
 def test_lookup_needs_a_value():
     with pytest.raises(ValueError):
         pipeline.lookup_sessions(None)
+
+
+def test_sharing_counts_overlaps_abroad_and_shared_time(spark):
+    def session(name, user, start, end, country="USA", version=1):
+        return name, user, at("2026-01-01T22:00:00") + dt.timedelta(minutes=start), end if end is None else at("2026-01-01T22:00:00") + dt.timedelta(minutes=end), country, at(f"2026-01-0{2 + version}")
+
+    rows = [
+        session("a", "u1", 0, 60), session("b", "u1", 60, 90),  # one begins as the other ends
+        session("c", "u2", 0, 60), session("d", "u2", 30, 200, " usa "), session("e", "u2", 40, 50, "India"), session("f", "u2", 190, 210, None), session("g", "u2", 300, 400),
+        session("c", "u2", 0, 60),
+        session("h", "u3", 0, 60), session("i", "u3", 10, 60), session("i", "u3", 70, 80, version=2),  # corrected
+        session("j", None, 0, 60), session("k", None, 0, 60), session("l", "u4", 0, 60), session("m", "u4", 5, None), session("n", "u4", 5, 5),
+        session("o", "u5", 0, 60, "India"), session("p", "u5", 0, 60, "France"),
+        session("q", "u6", 0, 9_000, "India"), session("r", "u6", 8_000, 8_001, "India"),
+    ]
+    got = account_sharing(spark.createDataFrame(rows, "id string, user_id string, start_time timestamp, end_time timestamp, user_country string, created_at timestamp"))
+    assert sorted(map(tuple, got.collect())) == [("u2", 3, 4, 3, 40.0), ("u5", 2, 2, 2, 60.0), ("u6", 2, 2, 0, 1.0)]
+
+
+def test_running_playbacks_count_as_at_risk_only(spark):
+    def event(session, minute, kind, position, movie="m1"):
+        return session, at("2026-01-01T10:00:00") + dt.timedelta(minutes=minute), kind, movie, position
+
+    rows = [event("a", 0, "start", 0), event("a", 10, "stop", 10), event("a", 10, "stop", 10), event("b", 100, "stop", 20), event("c", 100, "heartbeat", 15),
+            event("d", 69, "heartbeat", 20), event("e", 70, "heartbeat", 20), event("f", 100, "stop", 5, None), event("g", 100, "stop", None), event("h", 100, None, 9, "m2")]
+    got = completion_curve(spark.createDataFrame(rows, "session_id string, event_time timestamp, event_type string, movie_id string, position_minutes int"))
+    # Five playbacks of m1: one ends after 10 minutes, one runs on after 15 (c), two end after 20, one runs on then (e).
+    rows = [(r.movie_id, r.minute, r.at_risk, r.ended, round(r.share_watching, 12)) for r in got.orderBy("minute").collect()]
+    assert rows == [("m1", 10, 5, 1, 0.8), ("m1", 20, 3, 2, round(0.8 / 3, 12))]
+
+
+def test_intervals_cover_a_planted_effect(spark):
+    rng = random.Random(5)
+    users = spark.createDataFrame([(f"u{i}",) for i in range(400)], "id string")
+    covered = 0
+    for n in range(8):
+        treated = {r.id for r in users.where(in_treatment(f"test{n}", F.col("id"))).collect()}
+        assert 150 < len(treated) < 250
+        minutes = {f"u{i}": rng.randrange(50, 150) + 20 * (f"u{i}" in treated) for i in range(400)}
+        rows = [(f"s{u}", u, at("2026-01-01"), m, 0.5, at("2026-01-02")) for u, m in minutes.items()]
+        sessions = spark.createDataFrame(rows, "id string, user_id string, start_time timestamp, watch_duration_minutes int, completion_rate double, created_at timestamp")
+        lift = {r.metric: r for r in experiment_lift(users, sessions, f"test{n}").collect()}
+        row = lift["watch_minutes"]
+        assert row.treatment_mean == pytest.approx(statistics.mean(minutes[u] for u in treated))
+        assert lift["sessions"].difference == lift["completion"].ci_low == 0
+        assert row.ci_low > 0
+        covered += row.ci_low <= 20 <= row.ci_high
+    assert covered >= 6
+
+
+def test_lift_without_viewers_has_three_rows(spark):
+    users = spark.createDataFrame([], "id string")
+    sessions = spark.createDataFrame([], "id string, user_id string, start_time timestamp, watch_duration_minutes int, completion_rate double, created_at timestamp")
+    assert [tuple(r) for r in experiment_lift(users, sessions, start="2026-01-01").collect()] == [
+        (m, 0, 0, None, None, None, None, None) for m in ("sessions", "watch_minutes", "completion")]
