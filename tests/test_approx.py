@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from vodlens.operators import reports
+from tests.oracle import sql_rows
+from vodlens.operators import audience, governance, reports
 from vodlens.session import configure
 from vodlens.sources.raw import read_raw
 
@@ -68,3 +69,42 @@ def test_rolling_unique_users_against_exact_trailing_counts(spark, odd):
     dates = [r["date"] for r in reports.rolling_unique_users(sessions, 7).collect()]
     assert dates == sorted(dates, reverse=True)
     assert dt.date.fromisoformat(dates[0])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audience_cube(spark, scale, sf001, odd):
+    folder = sf001 if scale == "sf0.01" else odd
+    configure(spark)
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in audience.audience_cube(read_raw(spark, folder, "viewing_sessions")).collect()}
+    want = {r[:5]: r[5:] for r in sql_rows(folder, audience.AUDIENCE_CUBE_SQL)[1]}
+    assert set(got) == set(want)
+    for key, (views, viewers) in want.items():
+        assert got[key][0] == views and _close(got[key][1], viewers), key
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quality_report(spark, scale, sf001, odd):
+    folder = sf001 if scale == "sf0.01" else odd
+    configure(spark)
+    tables = {name: read_raw(spark, folder, name) for name in ("movies", "users", "viewing_sessions", "ratings")}
+    got = {(r.table_name, r.column_name): r for r in governance.data_quality_report(tables).collect()}
+    assert len(got) == sum(len(t.columns) for t in tables.values())
+    for name, table in tables.items():
+        for column, kind in table.dtypes:
+            row = got[name, column]
+            total, nulls, distinct = sql_rows(folder, f'SELECT count(*), count(*) - count("{column}"), count(DISTINCT "{column}") FROM {name}')[1][0]
+            assert (row.total_rows, row.null_rows) == (total, nulls) and _close(row.distinct_values, distinct), (name, column)
+            variants = sql_rows(folder, f"""
+                WITH s AS (SELECT lower(trim("{column}")) AS word, count(*) AS n FROM {name} WHERE "{column}" IS NOT NULL GROUP BY "{column}"),
+                w AS (SELECT sum(n) - max(n) AS others FROM s GROUP BY word) SELECT CAST(coalesce(sum(others), 0) AS BIGINT) FROM w""")[1][0][0] if kind == "string" else None
+            assert row.variant_rows == variants, (name, column)
+
+
+def test_cube_and_quality_of_empty_tables(spark):
+    sessions = spark.createDataFrame([], "user_id string, start_time timestamp, user_country string, device_type string, subscription_type string")
+    assert audience.audience_cube(sessions).count() == 0
+    rows = governance.data_quality_report({"sessions": sessions}).collect()
+    assert sorted(map(tuple, rows)) == sorted(("sessions", c, 0, 0, 0, 0 if kind == "string" else None) for c, kind in sessions.dtypes)
+    words = [(w,) for w in ["Drama"] * 5 + ["drama"] * 2 + [" Drama", None, "x", "X"]]
+    (row,) = governance.data_quality_report({"t": spark.createDataFrame(words, "genre string")}).collect()
+    assert tuple(row)[2:] == (11, 1, 5, 4)

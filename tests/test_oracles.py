@@ -11,7 +11,7 @@ import pytest
 
 from tests.oracle import assert_same
 from vodlens.operators import audience, experiments, governance, joins, playbacks, rankings, reports, rollups
-from vodlens.plans import jobs, pipeline, sql
+from vodlens.plans import jobs, pipeline, sql, upkeep
 from vodlens.sources import landing
 from vodlens.streaming import monitors
 
@@ -57,6 +57,8 @@ REPORTS = [
 ]
 
 STORED = [
+    (jobs.erase_users, upkeep.ERASE_USERS_SQL, False),
+    (jobs.update_warehouse, upkeep.UPDATE_WAREHOUSE_SQL, False),
     (jobs.validate_movies, governance.VALIDATE_MOVIES_SQL, False),
     (jobs.validate_users, governance.VALIDATE_USERS_SQL, False),
     (jobs.validate_sessions, governance.VALIDATE_SESSIONS_SQL, False),

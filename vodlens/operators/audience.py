@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vodlens.operators.reports import SKETCH_LG_K
+
 
 def title_rating_summary(ratings: DataFrame) -> DataFrame:
     """Per title, the viewers who rated it, their mean score and its population standard deviation.
@@ -118,3 +120,34 @@ SELECT user_id, movie_id, score,
        CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS INTEGER) AS rank
 FROM s ANTI JOIN w USING (user_id, movie_id) QUALIFY rank <= 10
 """
+
+
+def audience_cube(sessions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Views and viewers for every mix of week, country, device and plan.
+
+    One row per combination of values, for each of the 16 subsets of the four
+    dimensions; those left out are null.  ``level`` tells the subsets apart:
+    8 for the week, 4 for the country, 2 for the device and 1 for the plan,
+    if left out, so 0 is the finest and 15 the total.  ``total_views`` is
+    exact, ``unique_users`` an estimate (its standard error is below 1 %).
+
+    The sessions are read and grouped once, at the finest level, with a sketch
+    of the viewers in each group.  All other levels are unions of these.
+    """
+    week = F.date_trunc("week", "start_time").cast("date").alias("week")
+    dimensions = ["week", "user_country", "device_type", "subscription_type"]
+    finest = sessions.groupBy(week, *dimensions[1:]).agg(F.count("*").alias("views"), F.hll_sketch_agg("user_id", lg_k).alias("viewers"))
+    return finest.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("views").alias("total_views"),
+        F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("unique_users"),
+    ).select("level", *dimensions, "total_views", "unique_users")
+
+
+#: The same with exact viewers.
+AUDIENCE_CUBE_SQL = """
+WITH s AS (SELECT CAST(date_trunc('week', start_time AT TIME ZONE 'UTC') AS DATE) AS week, user_country, device_type, subscription_type, user_id
+           FROM viewing_sessions)
+SELECT CAST(grouping(week, user_country, device_type, subscription_type) AS INTEGER) AS level, week, user_country, device_type, subscription_type,
+       count(*) AS total_views, count(DISTINCT user_id) AS unique_users
+FROM s GROUP BY CUBE (week, user_country, device_type, subscription_type)
+"""

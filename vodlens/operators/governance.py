@@ -119,6 +119,43 @@ def validate_sessions(sessions: DataFrame) -> DataFrame:
     return with_errors(sessions, SESSION_REQUIRED)
 
 
+def data_quality_report(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """For every column of ``tables``: how complete, how varied and how consistently spelled it is.
+
+    ``distinct_values`` is an estimate with a standard error below 1 %.
+    ``variant_rows``, for text only, counts the rows whose value differs from
+    the usual spelling: of values that are equal but for case and outer spaces,
+    all rows but those of the most frequent one.
+
+    Values travel as hashes, so long texts cost no more than short ones, and
+    repeated ones are counted before they are shuffled.
+    """
+    reports = []
+    for name, table in tables.items():
+        columns = table.columns
+        # An empty table has no sketches to estimate from, but still a row for each column.
+        summary = table.agg(F.count("*").alias("rows"), *(F.count(c).alias(f"n_{c}") for c in columns), *(
+            F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), lg_k).alias(f"d_{c}") for c in columns))
+        described = summary.select(F.inline(F.array(*(F.struct(
+            F.lit(c).alias("column_name"), F.col("rows").alias("total_rows"), (F.col("rows") - F.col(f"n_{c}")).alias("null_rows"),
+            F.coalesce(F.hll_sketch_estimate(f"d_{c}"), F.lit(0)).alias("distinct_values")) for c in columns))))
+        texts = [c for c, kind in table.dtypes if kind == "string"]
+        spellings = table.select(F.inline(F.array(*(F.struct(
+            F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.lower(F.trim(c)))).alias("word"), F.xxhash64(c).alias("spelling")) for c in texts))))
+        variants = (
+            spellings.where("word is not null").groupBy("column_name", "word", "spelling").agg(F.count("*").alias("n"))
+            .groupBy("column_name", "word").agg((F.sum("n") - F.max("n")).alias("others"))
+            .groupBy("column_name").agg(F.sum("others").alias("variant_rows"))
+        )
+        counted = F.when(F.col("column_name").isin(texts), F.coalesce("variant_rows", F.lit(0).cast("long")))
+        reports.append(described.join(variants, "column_name", "left").select(
+            F.lit(name).alias("table_name"), "column_name", "total_rows", "null_rows", "distinct_values", counted.alias("variant_rows")))
+    report = reports[0]
+    for other in reports[1:]:
+        report = report.union(other)
+    return report
+
+
 def current_sessions(sessions: DataFrame) -> DataFrame:
     """One row per session id: its latest version by ``created_at``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vodlens.operators import audience, experiments, governance, playbacks, rankings, reports, rollups
 from vodlens.operators.joins import enrich_sessions as _enrich
-from vodlens.plans import pipeline, sql
+from vodlens.plans import pipeline, sql, upkeep
 from vodlens.session import configure, job_dir, run_together
 from vodlens.sources import landing as landing_io
 from vodlens.sources import synthetic
@@ -404,6 +404,29 @@ def experiment_lift(spark: SparkSession, root: str) -> DataFrame:
     return experiments.experiment_lift(users, sessions)
 
 
+def audience_cube(spark: SparkSession, root: str) -> DataFrame:
+    (sessions,) = _tables(spark, root, "viewing_sessions")
+    return audience.audience_cube(sessions)
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    names = ("movies", "users", "viewing_sessions", "ratings")
+    return governance.data_quality_report(dict(zip(names, _tables(spark, root, *names))))
+
+
+def update_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the playbacks of all sources into a new warehouse and refresh its reports."""
+    names = ("viewing_sessions", "session_landing", "playback_events", "movies", "users")
+    tables = dict(zip(names, _tables(spark, root, *names)))
+    return upkeep.update_warehouse(tables, _warehouse(spark, "update"), RUN_TS)
+
+
+def erase_users(spark: SparkSession, root: str) -> DataFrame:
+    """Store all tables without the accounts that are no longer active."""
+    tables = dict(zip(upkeep.ACCOUNT_COLUMNS, _tables(spark, root, *upkeep.ACCOUNT_COLUMNS)))
+    return upkeep.erase_users(tables, TableStore(spark, job_dir(spark, "erase"), new=True))
+
+
 def append_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Store the sessions, then append the typed landing batch twice.
 

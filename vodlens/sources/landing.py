@@ -55,6 +55,13 @@ def _one_value(payload: Column) -> Column:
     return F.coalesce((F.size(listed) == 1) & (F.size(named) == 1), F.lit(False))
 
 
+def document_user(payload: Column) -> Column:
+    """The account that a document names: the text ``user_id`` of a JSON object; null if there is none."""
+    doc = F.from_json(payload, f"user_id variant, {CORRUPT} string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT})
+    whole = payload.rlike(r"^\s*\{") & doc[CORRUPT].isNull() & _one_value(payload)
+    return F.when(whole & jv.is_string(doc["user_id"]), jv.as_text(doc["user_id"]))
+
+
 def parse_landing(landing: DataFrame) -> DataFrame:
     """Landing rows with the typed session columns and a ``reason``.
 
