@@ -7,7 +7,7 @@ import io
 import re
 import tempfile
 
-from vodlens.operators import rankings, reports
+from vodlens.operators import joins, rankings, reports
 from vodlens.plans import pipeline
 from vodlens.session import configure
 from vodlens.sources.raw import read_raw
@@ -88,3 +88,14 @@ def test_no_report_job_evaluates_python(spark, sf001):
     for job, _, _ in REPORTS:
         text = plan(job(spark, sf001))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, job.__name__
+
+
+def test_enriching_sessions_starts_no_job(spark, sf001):
+    t = tables(spark, sf001)
+    spark.sparkContext.setJobGroup("enrich", "only a plan")
+    try:
+        text = plan(joins.enrich_sessions(t["viewing_sessions"], t["movies"], t["users"]))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("enrich")
+        assert text.count("BroadcastHashJoin") >= 2
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vodlens.operators.rankings import number_rows, rank_by_histogram
+from vodlens.operators.rankings import number_rows, rank_by_histogram, rank_movies_by_device
 
 
 def _skewed(spark, n=3000, seed=3):
@@ -69,3 +69,17 @@ def test_numbering_splits_a_group_of_copies_over_tasks(spark):
     assert nums == list(range(1, 3301))
     per_task = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert max(r["count"] for r in per_task) < 3000
+
+
+def test_titles_are_ranked_from_one_aggregation(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    sessions = spark.createDataFrame([("Mobile", "a"), ("Mobile", "a"), ("Mobile", "b"), (None, "a")], "device_type string, movie_id string")
+    ranked = rank_movies_by_device(sessions.mapInArrow(count, sessions.schema)).collect()
+    assert sorted(tuple(r)[1:] for r in ranked) == [("a", 1, 1), ("a", 2, 1), ("b", 1, 2)]
+    assert reads.value == 4

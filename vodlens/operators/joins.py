@@ -74,8 +74,8 @@ def enrich_sessions(plays: DataFrame, movies: DataFrame, users: DataFrame) -> Da
     title, its length or the completion is unknown), and ``end_time`` is the
     start plus those minutes.  One output row per play; repeats are kept.
 
-    Both dimensions are joined with a size-checked broadcast: the catalog is
-    small by nature, while the user table is broadcast only when it fits.
+    Spark broadcasts the catalog, and the users as long as their three columns
+    are small; a larger user table is joined by a shuffle that splits hot viewers.
     """
     base = plays.select("id", "user_id", "movie_id", "start_time", "completion_rate")
     u = users.select(
@@ -84,7 +84,6 @@ def enrich_sessions(plays: DataFrame, movies: DataFrame, users: DataFrame) -> Da
         "subscription_type",
     )
     m = movies.select(F.col("id").alias("_movie_key"), "duration_minutes")
-    u, m = small_sides(u, m)
     out = base.join(u, base["user_id"] == u["_user_key"], "left")
     out = out.join(m, out["movie_id"] == m["_movie_key"], "left")
     minutes = F.floor(F.col("duration_minutes") * F.col("completion_rate")).cast("int")

@@ -39,8 +39,9 @@ def rank_by_histogram(
     values share a rank with a gap after them, as SQL ``rank()`` does.  The
     work is a partial aggregate to a (group, value) histogram, a window over
     that histogram only, and a broadcast join back when the histogram is
-    proven small.
+    proven small.  The ranks are checkpointed, so ``df`` is aggregated once.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     v = F.col(value)
     order = v.desc_nulls_last() if descending else v.asc_nulls_last()
     hist = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
@@ -51,7 +52,7 @@ def rank_by_histogram(
         *[F.col(c).alias(f"_h_{c}") for c in group_cols + [value]],
         (F.coalesce(before, F.lit(0)) + F.lit(1)).cast("int").alias(name),
     )
-    ranks = small_side(ranks)
+    ranks = small_side(ranks.checkpoint())
     cond = F.lit(True)
     for c in group_cols + [value]:
         cond = cond & df[c].eqNullSafe(ranks[f"_h_{c}"])
@@ -154,7 +155,8 @@ def rank_movies_by_device(sessions: DataFrame, top_n: int | None = None) -> Data
     if top_n is not None and top_n < 1:
         raise ValueError(f"top_n must be at least 1, got {top_n!r}")
     views = sessions.groupBy("device_type", "movie_id").agg(F.count(F.lit(1)).alias("views"))
-    ranked = rank_by_histogram(views, ["device_type"], "views")
+    ensure_checkpoint_dir(sessions.sparkSession)
+    ranked = rank_by_histogram(views.checkpoint(), ["device_type"], "views")
     if top_n is not None:
         ranked = ranked.where(F.col("rank") <= top_n)
     return ranked.select("device_type", "movie_id", "views", "rank")
@@ -171,17 +173,14 @@ FROM v
 def rank_movies_by_genre(movies: DataFrame, top_n: int | None = None) -> DataFrame:
     """Catalog titles numbered 1..n within their genre by catalog score.
 
-    Order: ``avg_rating`` descending with nulls last, then id.  Without
-    ``top_n``, a large genre is numbered by several tasks (:func:`number_rows`).
+    Order: ``avg_rating`` descending with nulls last, then id.  A catalog has
+    some thousand titles, so a genre fits one task.
     """
     if top_n is not None and top_n < 1:
         raise ValueError(f"top_n must be at least 1, got {top_n!r}")
-    titles = movies.select("id", "title", "genre", "avg_rating")
-    order = [F.desc_nulls_last("avg_rating"), F.asc("id")]
-    if top_n is None:
-        return number_rows(titles, ["genre"], order)
-    numbered = titles.withColumn("row_num", F.row_number().over(Window.partitionBy("genre").orderBy(*order)))
-    return numbered.where(F.col("row_num") <= top_n)
+    best = Window.partitionBy("genre").orderBy(F.desc_nulls_last("avg_rating"), F.asc("id"))
+    numbered = movies.select("id", "title", "genre", "avg_rating", F.row_number().over(best).alias("row_num"))
+    return numbered if top_n is None else numbered.where(F.col("row_num") <= top_n)
 
 
 RANK_MOVIES_BY_GENRE_SQL = """

@@ -15,14 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vodlens.operators import audience, experiments, governance, playbacks, rankings, reports, rollups
+from vodlens.operators import audience, experiments, governance, playbacks, rankings, reports, rollups, search
 from vodlens.operators.joins import enrich_sessions as _enrich
 from vodlens.plans import pipeline, sql, upkeep
 from vodlens.session import configure, job_dir, run_together
 from vodlens.sources import landing as landing_io
 from vodlens.sources import synthetic
 from vodlens.sources.raw import raw_stream_path, read_raw
-from vodlens.sources.store import TableStore
+from vodlens.sources.store import Layout, TableStore
 from vodlens.streaming import monitors
 
 
@@ -414,6 +414,19 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return governance.data_quality_report(dict(zip(names, _tables(spark, root, *names))))
 
 
+#: What viewers may look for.
+SEARCHES = ("calm family story", "funny kids episode", "dark twist", "night music", "Garden", "naïve", "очень")
+
+
+def title_search(spark: SparkSession, root: str, searches: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """Store an index of all titles' words, then look up the ten best titles for each search."""
+    movies, ratings = _tables(spark, root, "movies", "ratings")
+    store = TableStore(spark, job_dir(spark, "title-search"), new=True)
+    words = store.replace("title_words", search.title_words(movies, ratings))
+    index = store.replace("title_index", search.title_index(words), Layout(cluster_by=("word",), sort_by=("word",)))
+    return search.search_titles(index, movies, searches)
+
+
 def update_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Merge the playbacks of all sources into a new warehouse and refresh its reports."""
     names = ("viewing_sessions", "session_landing", "playback_events", "movies", "users")
@@ -435,7 +448,7 @@ def append_sessions(spark: SparkSession, root: str) -> DataFrame:
     sessions, landing = _tables(spark, root, "viewing_sessions", "session_landing")
     wh = _warehouse(spark, "append")
     pipeline.layout_sessions_by_date(sessions, wh.raw)
-    batch, _ = landing_io.ingest_records(landing)
+    batch = wh.raw.replace("batch", landing_io.ingest_records(landing)[0])  # read several times, so parsed only once
     pipeline.append_sessions(wh, batch)
     return pipeline.append_sessions(wh, batch)
 
@@ -446,7 +459,7 @@ def daily_rollup_incremental(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, "incremental")
     pipeline.layout_sessions_by_date(sessions, wh.raw)
     wh.curated.replace("daily_analytics", rollups.daily_rollup(wh.raw.read("viewing_sessions"), RUN_TS))
-    batch, _ = landing_io.ingest_records(landing)
+    batch = wh.raw.replace("batch", landing_io.ingest_records(landing)[0])  # read several times, so parsed only once
     later = RUN_TS + dt.timedelta(hours=1)
     pipeline.daily_rollup_incremental(wh, batch, later)
     return pipeline.daily_rollup_incremental(wh, batch, later)
