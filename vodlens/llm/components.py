@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vodlens.session import ensure_checkpoint_dir
 
-#: Links that a task joins at once, about.
+#: Links that a task joins at once, about.  If no more are left, one task joins them all.
 BLOCK_LINKS = 1_000_000
 
 
@@ -59,7 +59,8 @@ def stars(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     is an earlier result; its components are joined further by ``links``,
     which takes fewer turns than all links anew.
 
-    Every task first joins the links that it holds.  Then each turn hangs the
+    Every task first joins the links that it holds.  If few are left, a single
+    task can finish.  Otherwise each turn hangs the
     larger neighbours of every node, and the smaller ones, below the smallest,
     until only stars remain.
     Both steps are joins with one row per node, so a node with very many links
@@ -71,6 +72,8 @@ def stars(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     if known is not None:
         edges = edges.union(known.select("node", "component"))
     edges = _joined_in_tasks(edges.where("a > b").distinct()).checkpoint()
+    if edges.count() <= BLOCK_LINKS:
+        return _joined_in_tasks(edges.coalesce(1)).checkpoint().toDF("node", "component")
     while not _only_stars(edges):
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
