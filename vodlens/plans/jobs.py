@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vodlens.operators import audience, experiments, governance, playbacks, rankings, reports, rollups, search
+from vodlens.operators import audience, experiments, governance, playbacks, predictions, rankings, reports, rollups, search
 from vodlens.operators.joins import enrich_sessions as _enrich
 from vodlens.plans import pipeline, sql, upkeep
 from vodlens.session import configure, job_dir, run_together
@@ -355,6 +355,15 @@ def recommend_titles(spark: SparkSession, root: str) -> DataFrame:
     return audience.recommend_titles(sessions, movies)
 
 
+def predict_churn(spark: SparkSession, root: str) -> DataFrame:
+    sessions, ratings = _tables(spark, root, "viewing_sessions", "ratings")
+    return predictions.predict_churn(sessions, ratings)
+
+
+def predict_next_titles(spark: SparkSession, root: str) -> DataFrame:
+    return predictions.predict_next_titles(*_tables(spark, root, "viewing_sessions", "movies", "users", "ratings"))
+
+
 def daily_peak_streams(spark: SparkSession, root: str) -> DataFrame:
     (sessions,) = _tables(spark, root, "viewing_sessions")
     return playbacks.daily_peak_streams(sessions)
