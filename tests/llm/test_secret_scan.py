@@ -72,3 +72,17 @@ def test_short_hexadecimal_strings(spark):
     df = spark.createDataFrame([*texts.items()], "doc_id int, text string")
     found = {r.doc_id: {s.kind for s in r.secrets} - {"entropy_base64"} for r in find_secrets(df).collect()}
     assert found == {12: set(), **dict.fromkeys((24, 28, 31), {"entropy_small_hex"}), **dict.fromkeys((32, 40), {"hex"})}
+
+
+def test_very_many_matches(spark):
+    """32,000 digests in one text, and as many assignments in another."""
+    rng = random.Random(8)
+    digests = [f"{rng.getrandbits(128):032x}" for _ in range(32_000)]
+    texts = ["\n".join(digests), " ".join(f"token={d[:9]}" for d in digests)]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    for row in find_secrets(df).collect():
+        assert [tuple(s) for s in row.secrets if s.kind in PATTERNS] == known(texts[row.doc_id])
+
+
+def test_no_rows(spark):
+    assert find_secrets(spark.createDataFrame([], "doc_id int, text string")).count() == 0

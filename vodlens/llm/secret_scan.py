@@ -45,6 +45,8 @@ ALLOWED = (
     r"[-_/=+]*[A-Z]?[a-z]+([-_/=+]+[A-Za-z]?[a-z]*)*", r"[A-Z_=-]+", r"[0-9_=+/-]+", r"[0-9a-f]{32,}",
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}", r"/?([A-Za-z0-9_-]{1,16}/)+[A-Za-z0-9_-]{0,16}",
 )
+#: Matches folded at once: a fold copies what it has found with every further match.
+FOLD = 200
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int, order: int) -> Column:
@@ -64,7 +66,19 @@ def _matches(text: Column, kind: str, pattern: str, group: int, order: int) -> C
         return F.struct(F.coalesce(end, start).alias("at"),
                         F.when(part["all"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(found))).alias("found"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+    def fold(parts: Column) -> Column:
+        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add)
+
+    def join(state: Column, group: Column) -> Column:
+        moved = F.transform(group["found"], lambda m: F.struct(
+            (m["start"] + state["at"]).alias("start"), m["order"].alias("order"), (m["end"] + state["at"]).alias("end"), m["kind"].alias("kind"), m["value"].alias("value")))
+        return F.struct((state["at"] + group["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    # A list of one list, so that the inner one is made once and not for each group.
+    groups = F.flatten(F.transform(F.array(parts), lambda all: F.transform(
+        F.sequence(F.lit(1), F.size(all), F.lit(FOLD)), lambda i: fold(F.slice(all, i, FOLD)))))
+    nothing = F.struct(F.lit(0).alias("at"), F.filter(F.array(none), lambda _: F.lit(False)).alias("found"))
+    found = F.aggregate(groups, nothing, join, lambda state: F.flatten(state["found"]))
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
