@@ -36,3 +36,24 @@ def test_round_trip(spark, tmp_path, monkeypatch):
 def test_few_pages(spark, tmp_path, rows):
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(df, f"{tmp_path}/out")).count() == len(rows)
+
+
+@pytest.mark.parametrize("path, want", [
+    ("s3a://bucket/a/b", "s3://bucket/a/b"), ("s3n://bucket/a", "s3://bucket/a"), ("s3://bucket/a", "s3://bucket/a"), ("gs://bucket/a", "gs://bucket/a"),
+    ("wasbs://box@account.blob.core.windows.net/a", "abfss://box@account.dfs.core.windows.net/a"),
+    ("wasb://box@account.blob.core.windows.net/a", "abfs://box@account.dfs.core.windows.net/a"),
+    ("abfss://box@account.dfs.core.windows.net/a", "abfss://box@account.dfs.core.windows.net/a"),
+    ("hdfs://host:8020/a", "hdfs://host:8020/a"), ("dbfs:/jobs/a", "/dbfs/jobs/a"), ("file:/tmp/a", "/tmp/a"), ("file:///tmp/a", "/tmp/a"), ("/tmp/a", "/tmp/a"),
+])
+def test_path_schemes(monkeypatch, path, want):
+    class Store:
+        from_uri = staticmethod(lambda uri: uri)
+
+    monkeypatch.setattr(warc.fs, "FileSystem", Store)
+    assert warc.open_store(path) == want
+
+
+def test_dictionary_holds_record_headers(spark):
+    rows = [(i, f"http://example.org/{i}", f"<p>{i * 7919} {'word ' * (i % 9)}</p>" * 5) for i in range(500)]
+    found = warc.record_dictionary(spark.createDataFrame(rows, "page_id long, url string, html string"), "2026-01-01T00:00:00Z")
+    assert b"WARC-Payload-Digest: sha1:" in found

@@ -1,7 +1,7 @@
 """Write pages as dictionary-compressed WARC archives, and read them back.
 
 An archive (``.warc.zst``) starts with a skippable Zstandard frame that holds
-a dictionary built from a sample of the pages.  Every record is a frame of its
+a dictionary built from a sample of the records.  Every record is a frame of its
 own, compressed with that dictionary, so short records compress well and any
 one can be read alone.
 
@@ -35,21 +35,36 @@ REVISIT_BYTES = 1000
 #: A new archive begins after this many bytes of payload.
 ARCHIVE_BYTES = 1 << 30
 DICTIONARY_BYTES = 112 << 10
-#: Pages the dictionary is built from, about, and the bytes used of each.
+#: Records the dictionary is built from, about, and the characters used of each page.
 SAMPLE_PAGES, SAMPLE_BYTES = 2000, 8 << 10
 #: A skippable frame with this mark holds the dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
 
 
-def page_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary for the ``html`` of ``pages``; of few or tiny pages, simply their text."""
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The storage of a path as Spark spells it, and the path within.
+
+    Arrow knows the same stores by other names: ``s3`` for ``s3a`` and
+    ``s3n``, ``abfs`` for ``wasb``, and DBFS as the folder ``/dbfs``.
+    """
+    path = re.sub(r"^s3[an]://", "s3://", path)
+    path = re.sub(r"^wasb(s?)://([^/@]+)@([^/.]+)\.blob\.", r"abfs\1://\2@\3.dfs.", path)
+    path = re.sub(r"^dbfs:/+", "/dbfs/", path)
+    path = re.sub(r"^file:/+", "/", path)
+    return fs.FileSystem.from_uri(path)
+
+
+def record_dictionary(pages: DataFrame, date: str) -> bytes:
+    """A dictionary for the records of ``pages``; of few or tiny ones, simply their bytes."""
     share = F.lit(min(1.0, SAMPLE_PAGES / max(1, pages.count())))
-    sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) < share * (1 << 40))
-    texts = [r[0].encode() for r in sample.select(F.left("html", F.lit(SAMPLE_BYTES))).where("html > ''").collect()]
+    sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) < share * (1 << 40)).select(
+        F.col("page_id").cast("string").alias("page_id"), "url", F.left("html", F.lit(SAMPLE_BYTES)).alias("html"),
+        F.sha1("html").alias("digest"), F.lit(None).alias("refers_to"))
+    records = [_record(r.asDict(), date) for r in sample.collect()]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except (zstandard.ZstdError, ValueError):
-        return b"".join(texts)[:DICTIONARY_BYTES]
+        return b"".join(records)[:DICTIONARY_BYTES]
 
 
 def _record(page: dict, date: str) -> bytes:
@@ -72,10 +87,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Of equal large payloads, the one with the largest ``page_id`` is the
     response.  A null ``html`` is an empty page; other columns are ignored.
+    Rows alike in both ``page_id`` and payload are all responses, and no rows
+    give no archives.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    dictionary = page_dictionary(pages)
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    dictionary = record_dictionary(pages, date)
     content = F.sha2("html", 256)
     copies = (
         pages.where(F.octet_length("html") >= REVISIT_BYTES).groupBy(content.alias("content"))
@@ -84,10 +102,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     records = pages.withColumn("content", content).join(copies, "content", "left").select(
         F.col("page_id").cast("string").alias("page_id"), "url", "html", F.sha1("html").alias("digest"),
         F.when(F.col("first") != F.col("page_id"), F.col("first").cast("string")).alias("refers_to"))
-    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None).compress
         out, name, records, size = None, "", 0, 0
@@ -158,7 +175,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         page = lambda name: name and name[len("<urn:page:"):-1]
         for batch in batches:
             for path in batch["archive"].to_pylist():
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = open_store(path)
                 rows = []
                 with store.open_input_stream(name, compression=None) as file:
                     for warc, http, body in _read_archive(file):
