@@ -1,15 +1,16 @@
 """Language identification by prediction by partial matching (PPM).
 
 Each language gets a tree of byte contexts: how often each byte followed the
-two, one or no bytes before it.  A byte costs the bits its longest known
+three, two, one or no bytes before it.  A byte costs the bits its longest known
 context asks for; a byte new to a context first pays for an escape to the
 next shorter one, and in the end one of 256 equal bytes.  The statistics are
 frozen after learning, so every text has an exact code length in every
 language, and the language with the shortest code wins.
 
-As nothing changes after learning, the trees are written out as one table of
-code lengths per (two bytes before, byte), and a task looks up whole slices
-of text at once.
+As nothing changes after learning, the trees are written out as sorted tables
+with the code length of every known run of bytes in all languages.  A task
+looks up whole slices of text at once, and goes on to shorter contexts only
+for runs that no language knows.
 """
 
 from __future__ import annotations
@@ -26,82 +27,109 @@ from vodlens.llm.words import text_slices
 
 #: Documents learned from per language (expected; chosen by a hash of the text).
 SAMPLE_DOCUMENTS = 1000
-#: Bytes with statistics of their own; the rarest others share one entry and its cost.
-MAX_SYMBOLS = 96
+#: Bytes of context at most; with the byte that follows, they fill 32 bits.
+ORDER = 3
+#: Bytes of text looked up at once.
+LOOKUP_BYTES = 1 << 18
+#: What comes before a text: the end of a line.
+START = 10
 #: The answer for texts without a letter.
 UNDETERMINED = "und"
 
 
+class Contexts(NamedTuple):
+    """All contexts of one length; the second axis of each table is the language."""
+
+    grams: np.ndarray     #: known runs of a context and the byte after it, sorted
+    bits: np.ndarray      #: code length of the last byte of each
+    contexts: np.ndarray  #: known contexts, sorted
+    escapes: np.ndarray   #: bits to leave each; the last row is for unknown contexts and costs nothing
+
+
 class LanguageModel(NamedTuple):
     languages: list[str]
-    symbols: np.ndarray  #: entry of each byte
-    bits: np.ndarray     #: code length by (byte before last, last byte, byte) and language
+    orders: list[Contexts]  #: by length of the context, from none on
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray, size: int, start: int) -> np.ndarray:
-    """Index of (byte before last, last byte, byte) for each byte; texts begin after two ``start``."""
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte with the ``ORDER`` bytes before it, as one number; the latest byte is the lowest."""
     rows = offsets[:-1][offsets[:-1] < offsets[1:]]
-    last = np.empty(len(data), np.int32)
-    last[1:] = data[:-1]
-    last[rows] = start
-    before = np.empty_like(last)
-    before[1:] = last[:-1]
-    before[rows] = start
-    return (before * size + last) * size + data
+    out = data.astype(np.uint32)
+    for back in range(1, ORDER + 1):
+        before = np.full(len(data), START, np.uint32)
+        before[back:] = data[:-back]
+        for i in range(back):  # a text shorter than this reaches into the next, where the same holds
+            before[(rows + i)[rows + i < len(data)]] = START
+        out |= before << np.uint32(8 * back)
+    return out
+
+
+def code_lengths(model: LanguageModel, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """Bits of the last byte of each gram in every language, by contexts of up to ``order`` bytes."""
+    order = min(order, len(model.orders) - 1)
+    if order < 0:
+        return np.full((len(grams), len(model.languages)), 8, np.float32)
+    known = model.orders[order]
+    own = grams & np.uint32((1 << 8 * (order + 1)) - 1)
+    at = np.minimum(np.searchsorted(known.grams, own), len(known.grams) - 1)
+    bits = known.bits[at]
+    new = np.flatnonzero(known.grams[at] != own)
+    if len(new):
+        context = own[new] >> np.uint32(8)
+        at = np.minimum(np.searchsorted(known.contexts, context), len(known.contexts) - 1)
+        at[known.contexts[at] != context] = -1
+        bits[new] = known.escapes[at] + code_lengths(model, grams[new], order - 1)
+    return bits
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch.filter(pa.compute.equal(batch["lang"], lang))["text"]
-            found = [_grams(data, offsets, 256, 10) for _, _, data, offsets in text_slices(texts) if len(data)]
-            grams, n = np.unique(np.concatenate(found or [np.zeros(0, np.int32)]), return_counts=True)
-            yield pa.record_batch({"lang": pa.array([lang.as_py()] * len(grams), pa.string()), "gram": grams, "n": n})
+            for _, _, data, offsets in text_slices(texts):
+                grams, n = np.unique(_grams(data, offsets), return_counts=True)
+                yield pa.record_batch({"lang": pa.array([lang.as_py()] * len(grams), pa.string()), "gram": grams.astype(np.int64), "n": n})
 
 
 def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``labelled``; rows lacking either are skipped.
 
     About ``documents`` texts per language are used, all of them where a
-    language has fewer.  No labelled text gives a model without languages.
+    language has fewer, and the trees grow with these texts only.  No
+    labelled text gives a model without languages.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(256, np.int32), np.zeros((1, 0), np.float32))
+        return LanguageModel([], [])
     share = F.element_at(F.create_map(*[F.lit(x) for k, v in sizes.items() for x in (k, documents / v)]), F.col("lang"))
     counts = (
         labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40))
-        .mapInArrow(_count, "lang string, gram int, n long")
+        .mapInArrow(_count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    gram, n = counts["gram"].to_numpy(), counts["n"].to_numpy()
-    common = np.argsort(-np.bincount(gram & 255, n, 256), kind="stable")[:MAX_SYMBOLS - 1]
-    symbols = np.zeros(256, np.int32)
-    symbols[np.sort(common)] = np.arange(1, len(common) + 1)
-    size = MAX_SYMBOLS
-    index = (symbols[gram >> 16] * size + symbols[gram >> 8 & 255]) * size + symbols[gram & 255]
     languages = sorted(sizes)
-    bits = np.empty((size ** 3, len(languages)), np.float32)
-    for i, lang in enumerate(languages):
-        own = (counts["lang"] == lang).to_numpy()
-        bits[:, i] = _code_lengths(np.bincount(index[own], n[own], size ** 3), size)
-    return LanguageModel(languages, symbols, bits)
-
-
-def _code_lengths(counts: np.ndarray, size: int) -> np.ndarray:
-    """Bits of every byte after every pair of bytes, by the counts of one language."""
-    chance = np.full(size, 1 / 256)
-    for order in range(3):
-        seen = counts.reshape(-1, size ** order, size).sum(axis=0)
-        total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        # The shorter context of (a, b) is (b): contexts repeat along the leading byte.
-        shorter = np.tile(chance.reshape(-1, size), (size if order else 1, 1))[:len(seen)]
-        known = seen / np.maximum(total + kinds, 1)
-        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-        chance = np.where(seen > 0, known, escape * shorter)
-    return -np.log2(chance).ravel()
+    model = LanguageModel(languages, [])
+    if len(counts):
+        gram, which = counts["gram"].to_numpy().astype(np.uint32), np.searchsorted(languages, counts["lang"].to_numpy(str))
+        for order in range(ORDER + 1):
+            model.orders.append(_contexts(model, order, gram, which, counts["n"].to_numpy()))
+    return model
+
+
+def _contexts(shorter: LanguageModel, order: int, gram: np.ndarray, language: np.ndarray, n: np.ndarray) -> Contexts:
+    """Contexts of ``order`` bytes, from how often each gram stands in each language and all ``shorter`` contexts."""
+    grams, at = np.unique(gram & np.uint32((1 << 8 * (order + 1)) - 1), return_inverse=True)
+    width = len(shorter.languages)
+    seen = np.bincount(at * width + language, n, len(grams) * width).reshape(-1, width)
+    # Grams are sorted, so those of one context are neighbours.
+    contexts, first, of = np.unique(grams >> np.uint32(8), return_index=True, return_inverse=True)
+    total, kinds = np.add.reduceat(seen, first), np.add.reduceat(seen > 0, first, dtype=np.int64)
+    every = np.maximum(total + kinds, 1)
+    escapes = np.where(total > 0, np.log2(every / np.maximum(kinds, 1)), 0.0)
+    bits = np.where(seen > 0, np.log2(every[of] / np.maximum(seen, 1)), escapes[of] + code_lengths(shorter, grams, order - 1))
+    return Contexts(grams, bits.astype(np.float32), contexts, np.vstack([escapes, np.zeros(width)]).astype(np.float32))
 
 
 def has_letter(text: Column) -> Column:
@@ -120,15 +148,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, symbols, table = shared.value
+        model = shared.value
+        languages = model.languages
         names = np.array([*languages, UNDETERMINED], dtype=object)
         for batch in batches:
             bits = np.zeros((len(batch), len(languages)))
             for first, _, data, offsets in text_slices(batch["text"]):
-                if len(data) and languages:
-                    full = np.flatnonzero(offsets[:-1] < offsets[1:])
-                    grams = _grams(symbols[data], offsets, MAX_SYMBOLS, symbols[10])
-                    bits[first + full] = np.add.reduceat(table[grams], offsets[full], axis=0)
+                grams = _grams(data, offsets)
+                for start in range(0, len(data) if languages else 0, LOOKUP_BYTES):
+                    part = code_lengths(model, grams[start:start + LOOKUP_BYTES])
+                    inside = offsets[(offsets > start) & (offsets < start + len(part))]
+                    edges = np.unique(np.append(inside, start))
+                    bits[first + np.searchsorted(offsets, edges, side="right") - 1] += np.add.reduceat(part, edges - start, axis=0, dtype=np.float64)
             known = batch["letters"].to_numpy(zero_copy_only=False) & bool(languages)
             best = np.where(known, bits.argmin(axis=1) if languages else 0, len(languages))
             chances = np.exp2(bits.min(axis=1, keepdims=True, initial=np.inf) - bits).sum(axis=1)
