@@ -53,6 +53,15 @@ def test_passages_are_maximal(spark):
     assert {r.doc_id: [tuple(p) for p in r.passages] for r in rp.repeated_passages(docs).collect()} == {1: [(13, 80)], 2: [(0, 67)]}
 
 
+def test_capitals_are_letters_of_their_own(spark):
+    words = [f"Word{i}" for i in range(80)]
+    other = [*words[:40], words[40].lower(), *words[41:]]
+    docs = list(enumerate([" ".join(words), " ".join(words).lower(), " ".join(words).upper(), " ".join(other)]))
+    got = rp.without_repeats(spark.createDataFrame(docs, "doc_id long, text string"), 35).collect()
+    assert sorted(map(tuple, got)) == all_windows(docs, 35)
+    assert sorted(r.n_removed for r in got) == [0, 0, 79, 79]
+
+
 def test_long_text(spark):
     words = [f"w{i}" for i in range(140_000)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:50_000]))], "doc_id long, text string")

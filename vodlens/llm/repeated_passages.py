@@ -93,7 +93,7 @@ def _repeated(rows: DataFrame, key: str, times: Column) -> DataFrame:
 
 def _seeds(texts: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of = WordKeys(SPACES)
+        keys_of = WordKeys(SPACES, exact=True)
         for batch in batches:
             for start, _, data, offsets in text_slices(batch["text"]):
                 text, first, many, anchor, stretch = text_seeds(*keys_of(data, offsets), length)
@@ -106,7 +106,7 @@ def _seeds(texts: DataFrame, length: int) -> DataFrame:
 def _edge_windows(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """Every window of the seeds in ``edges``, by a key of its words."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of = WordKeys(SPACES)
+        keys_of = WordKeys(SPACES, exact=True)
         for batch in batches:
             for start, end, data, offsets in text_slices(batch["text"]):
                 words, bounds = keys_of(data, offsets)

@@ -2,7 +2,7 @@
 
 The tasks that compare texts word by word see only numbers: each word becomes
 a 64-bit key, and a run of words becomes the key of its words' keys.  ASCII
-capitals count as small letters.  Null texts have no words.
+capitals count as small letters unless asked otherwise.  Null texts have no words.
 """
 
 from __future__ import annotations
@@ -59,12 +59,12 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
 
 
 class WordKeys:
-    """Turns slices of text into word keys, for words that end at ``separators``."""
+    """Turns slices of text into word keys, for words that end at ``separators``; with ``exact``, capitals are letters of their own."""
 
-    def __init__(self, separators: np.ndarray):
+    def __init__(self, separators: np.ndarray, exact: bool = False):
         self.inside = ~separators
         keys = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
-        self.values = np.where(separators, np.uint64(0), keys[lowered()])
+        self.values = np.where(separators, np.uint64(0), keys if exact else keys[lowered()])
         self.up = self.down = np.ones(1, np.uint64)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
