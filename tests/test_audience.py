@@ -9,6 +9,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from vodlens.operators import audience
 from vodlens.operators.audience import recommend_titles, title_rating_summary, weekly_retention
 from vodlens.operators.experiments import experiment_lift, in_treatment
 from vodlens.operators.playbacks import account_sharing, completion_curve, daily_peak_streams, sessions_from_events
@@ -45,6 +46,21 @@ def test_recommendations_leave_out_watched_and_unknown_titles(spark):
     assert list(map(tuple, recommend_titles(sessions, movies, 10, 1).collect())) == [("u3", "b", 666_666, 1)]
 
 
+def test_accounts_that_watched_most_titles_are_not_paired_with_themselves(spark, monkeypatch):
+    rng = random.Random(4)
+    titles = [f"t{i:02d}" for i in range(90)]
+    seen = [(f"u{i}", t) for i in range(40) for t in rng.sample(titles[:60], rng.randrange(1, 6))]
+    seen += [(f"shared{i}", t) for i, n in enumerate((80, 70, 30)) for t in rng.sample(titles, n)]
+    sessions = spark.createDataFrame(seen, "user_id string, movie_id string")
+    movies = spark.createDataFrame([(t,) for t in titles], "id string")
+    for neighbours in (1, 5, 20):
+        monkeypatch.setattr(audience, "BUSY_TITLES", 1000)
+        expected = sorted(map(tuple, recommend_titles(sessions, movies, 10, neighbours).collect()))
+        monkeypatch.setattr(audience, "BUSY_TITLES", 20)
+        assert sorted(map(tuple, recommend_titles(sessions, movies, 10, neighbours).collect())) == expected
+    assert len(expected) > 300
+
+
 def test_peak_counts_sessions_over_midnight_and_latest_versions(spark):
     rows = [
         ("s1", at("2026-01-01T23:00:00"), at("2026-01-02T01:00:00"), at("2026-01-03")),

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vodlens.operators.joins import small_side
 from vodlens.operators.reports import SKETCH_LG_K
+from vodlens.session import ensure_checkpoint_dir, tidy_shuffles
+
+#: So many viewers at most, each with so many titles at least, are kept out of the pairs of titles that are counted one by one.
+BUSY_VIEWERS, BUSY_TITLES = 4, 1000
+#: Added to the score of a watched title; no score comes near it.
+SEEN = -(1 << 60)
 
 
 def title_rating_summary(ratings: DataFrame) -> DataFrame:
@@ -66,6 +73,45 @@ FROM w JOIN f USING (user_id) JOIN c USING (cohort_week) GROUP BY cohort_week, w
 """
 
 
+def _numbered(keys: DataFrame, key: str, number: str) -> DataFrame:
+    """``keys`` in order of ``key``, with a whole number that rises with it."""
+    return keys.orderBy(key).withColumn(number, F.monotonically_increasing_id()).checkpoint()
+
+
+def _closeness(both: Column, viewers: str, other_viewers: str) -> Column:
+    """Viewers of both titles among those of either, in whole millionths."""
+    return F.floor(1_000_000 * both / (F.col(viewers) + F.col(other_viewers) - both))
+
+
+def _close_by_busy_viewers(titles: DataFrame, neighbours: int) -> DataFrame:
+    """For each title, the ``neighbours`` closest ones or more, if only the busy viewers had watched two titles both.
+
+    How close two titles are then depends on their numbers of viewers and on
+    which busy viewers they have (``busy``, a bit for each).  So titles are
+    compared by kind, and of each kind the first few are enough.
+    """
+    enough = neighbours + 1  # a title is not its own neighbour
+    kind = Window.partitionBy("busy", "viewers").orderBy("title")
+    first = titles.where("busy > 0").withColumn("place", F.row_number().over(kind)).where(F.col("place") <= enough)
+    kinds = first.groupBy("busy", "viewers").agg(F.sort_array(F.collect_list("title")).alias("first")).checkpoint()
+    # Fewer viewers make a title closer: beyond those that fill the list, only equally close ones matter.
+    upto = Window.partitionBy("busy").orderBy("viewers").rowsBetween(Window.unboundedPreceding, -1)
+    full = kinds.withColumn("before", F.coalesce(F.sum(F.size("first")).over(upto), F.lit(0))).where(F.col("before") < enough)
+    full = full.groupBy("busy").agg(F.max("viewers").alias("last"))
+    others = kinds.join(full, "busy").toDF("other_busy", "other_viewers", "others", "last")
+    both = F.bit_count(F.col("busy").bitwiseAND(F.col("other_busy"))).cast("long")
+    near = (
+        kinds.select("busy", "viewers").join(F.broadcast(others), both > 0)
+        .withColumn("closeness", _closeness(both, "viewers", "other_viewers"))
+        .where((F.col("closeness") > 0) & (F.col("closeness") >= _closeness(both, "viewers", "last")))
+        .groupBy("busy", "viewers", "closeness").agg(F.slice(F.sort_array(F.flatten(F.collect_list("others"))), 1, enough).alias("others"))
+        .select("busy", "viewers", "closeness", F.explode("others").alias("other"))
+    )
+    closest = Window.partitionBy("busy", "viewers").orderBy(F.desc("closeness"), "other")
+    near = near.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= enough)
+    return titles.join(near, ["busy", "viewers"]).where("title != other").select("title", "other", "closeness")
+
+
 def recommend_titles(sessions: DataFrame, movies: DataFrame, top_n: int = 10, neighbours: int = 20) -> DataFrame:
     """For every viewer, the unwatched titles closest to what they have watched.
 
@@ -74,35 +120,56 @@ def recommend_titles(sessions: DataFrame, movies: DataFrame, top_n: int = 10, ne
     title scores, for a viewer, its closeness to all watched titles that have
     it as a neighbour.  Equal scores rank by id.
 
-    The pairs of titles one viewer watched are at most those of the catalog,
-    and are counted before the shuffle.
+    The titles of each viewer are paired, and the pairs counted before the
+    shuffle.  Shared accounts may have watched most of the catalog, so the
+    ``BUSY_VIEWERS`` viewers with most titles are left out there: they are
+    added to the pairs found, and pairs that only they watched are compared by
+    kind of title.  The result is the same.
     """
     if top_n < 1 or neighbours < 1:
         raise ValueError(f"top_n and neighbours must be at least 1, got {top_n!r} and {neighbours!r}")
-    watched = (
-        sessions.where("user_id is not null").select("user_id", "movie_id").distinct()
-        .join(movies.select(F.col("id").alias("movie_id")), "movie_id", "left_semi").select("user_id", "movie_id")
-    )
-    viewers = watched.groupBy("movie_id").agg(F.count("*").alias("viewers"))
-    both = (
-        watched.join(watched.select("user_id", F.col("movie_id").alias("other")), "user_id").where("movie_id < other")
-        .groupBy("movie_id", "other").agg(F.count("*").alias("both"))
-    )
-    close = (
-        both.join(viewers, "movie_id").join(viewers.toDF("other", "other_viewers"), "other")
-        .select("movie_id", "other", F.expr("1000000 * both div (viewers + other_viewers - both)").alias("closeness"))
-        .where("closeness > 0")
-    )
-    close = close.union(close.select("other", "movie_id", "closeness"))
-    nearest = Window.partitionBy("movie_id").orderBy(F.desc("closeness"), "other")
-    close = close.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours).drop("place")
-    scores = watched.join(close, "movie_id").select("user_id", F.col("other").alias("movie_id"), "closeness", F.lit(False).alias("seen"))
-    scores = (
-        scores.union(watched.select("user_id", "movie_id", F.lit(0).cast("long"), F.lit(True)))
-        .groupBy("user_id", "movie_id").agg(F.sum("closeness").alias("score"), F.bool_or("seen").alias("seen")).where("not seen")
-    )
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
-    return scores.select("user_id", "movie_id", "score", F.row_number().over(best).alias("rank")).where(F.col("rank") <= top_n)
+    spark = sessions.sparkSession
+    ensure_checkpoint_dir(spark)
+    with tidy_shuffles(spark):
+        watched = (
+            sessions.where("user_id is not null").select("user_id", "movie_id").distinct()
+            .join(movies.select(F.col("id").alias("movie_id")), "movie_id", "left_semi").select("user_id", "movie_id").checkpoint()
+        )
+        # Numbers take less room than ids in the many pairs.
+        ids = _numbered(watched.select("movie_id").distinct(), "movie_id", "title")
+        users = _numbered(watched.groupBy("user_id").agg(F.count("*").alias("titles")), "user_id", "viewer")
+        plays = watched.join(small_side(ids), "movie_id").join(small_side(users.drop("titles")), "user_id").select("viewer", "title").checkpoint()
+
+        busy = [r["viewer"] for r in users.where(F.col("titles") >= BUSY_TITLES).orderBy(F.desc("titles"), "viewer").limit(BUSY_VIEWERS).collect()]
+        bit = sum((F.when(F.col("viewer") == v, 1 << i).otherwise(0) for i, v in enumerate(busy)), F.lit(0))
+        titles = plays.groupBy("title").agg(F.count("*").alias("viewers"), F.bit_or(bit).alias("busy")).checkpoint()
+
+        others = plays.where(~F.col("viewer").isin(busy))
+        pairs = (
+            others.join(others.withColumnRenamed("title", "other"), "viewer").where("title < other")
+            .groupBy("title", "other").agg(F.count("*").alias("both"))
+        )
+        known = small_side(titles)
+        both = F.col("both") + F.bit_count(F.col("busy").bitwiseAND(F.col("other_busy")))
+        close = (
+            pairs.join(known, "title").join(known.toDF("other", "other_viewers", "other_busy"), "other")
+            .withColumn("closeness", _closeness(both, "viewers", "other_viewers")).where("closeness > 0")
+            .select(F.inline(F.array(F.struct("title", "other", "closeness"), F.struct(F.col("other").alias("title"), F.col("title").alias("other"), "closeness"))))
+        )
+        nearest = Window.partitionBy("title").orderBy(F.desc("closeness"), "other")
+        if busy:
+            # A pair may come from both sides; the busy viewers alone never make it closer than it is.
+            close = close.union(_close_by_busy_viewers(titles, neighbours))
+            close = close.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= 2 * neighbours)
+            close = close.groupBy("title", "other").agg(F.max("closeness").alias("closeness"))
+        close = close.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours).drop("place").checkpoint()
+
+        scores = plays.join(close, "title").select("viewer", F.col("other").alias("title"), "closeness")
+        # No sum of closeness is below zero, so a watched title stays there.
+        scores = scores.union(plays.select("viewer", "title", F.lit(SEEN))).groupBy("viewer", "title").agg(F.sum("closeness").alias("score")).where("score > 0")
+        best = Window.partitionBy("viewer").orderBy(F.desc("score"), "title")
+        ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_n).checkpoint()
+    return ranked.join(small_side(ids), "title").join(small_side(users), "viewer").select("user_id", "movie_id", "score", "rank")
 
 
 RECOMMEND_TITLES_SQL = """
