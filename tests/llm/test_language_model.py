@@ -65,6 +65,30 @@ def test_fitted_weights_suit_the_texts():
     assert cost(lm.fitted_weights(texts, table)) < cost(lm.first_weights())
 
 
+def test_first_weights_suit_all_training_texts(spark):
+    rng = random.Random(7)
+    # Made-up texts of two kinds: a fit on some of them depends on which these are.
+    texts = [" ".join(rng.choice(["stream", "title", "viewer"]) for _ in range(20)) if i % 2 else "".join(rng.choices("0123456789", k=99)) for i in range(900)]
+    scores = []
+    for shift in (0, 5000):  # other ids, same texts
+        df = spark.createDataFrame([(i + shift, t) for i, t in enumerate(texts)], "doc_id int, text string")
+        scores.append([r.score for r in lm.score_texts(df, F.col("doc_id") % 1000 < 800).sort("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-4)
+
+
+def test_blocks_fit_the_weights_of_all_texts(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["stream", "title", "viewer", "season", str(rng.randint(0, 99))]) for _ in range(60)) for _ in range(400)]
+    weights = [lm.learned_weights(lm.context_votes(spark.createDataFrame([(i % n, t, True) for i, t in enumerate(texts)], "block long, text string, training boolean"), 3))
+               for n in (1, 4)]
+    ended = pa.array([t + "\0" for t in texts])
+    entries, times = lm.entries_of(ended)
+    assert weights[0] == pytest.approx(lm.fitted_weights(ended, lm.VoteTable(entries, lm.votes_for(entries, times, 1))), abs=0.01)
+    table = lm.VoteTable(entries, lm.votes_for(entries, times))
+    one, four = (sum(c.sum() for _, c, _ in lm._costs(ended, table, w)) for w in weights)
+    assert four == pytest.approx(one, rel=0.01)
+
+
 def test_every_context_has_its_own_counts(spark, monkeypatch):
     monkeypatch.setattr(lm, "BLOCK_BYTES", 20_000)
     rng = random.Random(3)

@@ -6,8 +6,10 @@ counted without limit: the counts lie in parts, by a hash of the context.  The
 texts are dealt into blocks, and each block asks the parts for the votes of the
 contexts it has.  A logistic mixer adds up the votes.  Its weights are gated: there
 is a set for each bit position and for how well the longest context is known.  The
-mixer refines them for every text as it reads on.  The sum of the costs of all bits
-is the exact code length of the text, which gives its probability.
+first weights suit all training texts: each block fits them to what it has learned
+from, and the fits are joined.  The mixer refines them for every text as it reads on.
+The sum of the costs of all bits is the exact code length of the text, which gives
+its probability.
 
 Weights change after the first 128 bytes of a text, the next 256, and so on,
 each time by all bits since the last change.  A task can therefore handle the
@@ -38,9 +40,7 @@ FIRST_STRETCH = 128
 RATE = 0.02
 #: Votes are kept in steps of this size, up to 127 steps.
 STEP = 1 / 16
-#: One in so many training texts helps to fit the first weights of the mixer, but about ``WARM_UP`` texts at least.
-WARM_UP_SHARE, WARM_UP = 200, 200
-#: How often the first weights are fitted, each time from where they were.
+#: Newton steps towards the first weights in each block, at most.
 PASSES = 16
 #: Votes of the longest context for the first bit of a byte that open the next set of weights: seen at all, seen often.
 GATES = (1, 64)
@@ -50,11 +50,17 @@ BLOCK_WORDS = 2_000_000
 COMMON_PART = 20
 _SLICE = 1 << 17
 _SPREAD, _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-_BYTE = np.uint64(255)
+_BACK = np.uint64(pow(int(_SPREAD), -1, 1 << 64))
+_BYTE = np.uint64(8)
+
+
+def _entry(before: np.ndarray, size: int, byte: np.ndarray) -> np.ndarray:
+    """(bytes before, byte) in 64 bits: the context, spread so that it can be told again, and the byte at the end."""
+    return (before | np.uint64(size << 40)) * _SPREAD << _BYTE | byte
 
 
 def _contexts(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """For each of ``CONTEXTS``, the entry of (bytes before, byte) at each byte: a hash with the byte at its end.  Texts begin after zeros."""
+    """For each of ``CONTEXTS``, the entry at each byte.  Texts begin after zeros."""
     starts = offsets[:-1][offsets[:-1] < offsets[1:]]
     before = np.zeros(len(data), np.uint64)
     for size in range(1, max(CONTEXTS) + 1):
@@ -65,7 +71,19 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         before <<= np.uint64(8)
         before |= last
         if size in CONTEXTS:
-            yield (before | np.uint64(size << 56)) * _SPREAD & ~_BYTE | data
+            yield _entry(before, size, data)
+
+
+def _longest(entries: np.ndarray) -> np.ndarray:
+    """Where ``entries`` have the longest context."""
+    return np.flatnonzero((entries >> _BYTE) * _BACK >> np.uint64(40) & np.uint64(7) == CONTEXTS[-1])
+
+
+def _shorter(entries: np.ndarray) -> Iterator[np.ndarray]:
+    """For entries with the longest context, those at the same place for each of ``CONTEXTS``."""
+    before = (entries >> _BYTE) * _BACK & np.uint64((1 << 40) - 1)
+    for size in CONTEXTS:
+        yield _entry(before >> np.uint64(8 * (CONTEXTS[-1] - size)), size, entries & np.uint64(255))
 
 
 def _ended(texts: pa.Array) -> pa.Array:
@@ -136,9 +154,9 @@ class VoteTable:
 def context_votes(blocks: DataFrame, parts: int) -> DataFrame:
     """The votes for all entries of each block, from the counts of all training texts.
 
-    ``blocks`` has ``block``, ``text`` and ``training``.  Texts of a block below
-    zero are in another block too: they are not counted again, and the votes for them leave out
-    one occurrence of each entry, as if it was not learned from.  Returns ``block``, ``entries`` and ``votes``.
+    ``blocks`` has ``block``, ``text`` and ``training``.  Returns ``block``, ``entries``, ``votes``,
+    ``times``, how often training texts of the block have each entry, and ``others``, the votes
+    without one of its occurrences, as if it was not learned from.  All but ``entries`` are compressed.
     """
 
     def ask(group: pa.Table) -> pa.Table:
@@ -147,32 +165,31 @@ def context_votes(blocks: DataFrame, parts: int) -> DataFrame:
         learned, often = entries_of(texts.filter(training))
         entries = np.union1d(learned, entries_of(texts.filter(pc.invert(training)))[0])
         times = np.zeros(len(entries), np.int32)
-        if block >= 0:
-            times[np.searchsorted(entries, learned)] = often
+        times[np.searchsorted(entries, learned)] = often
         part = part_of(entries, parts)
         new = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         ends = np.append(new, len(part))
         return pa.table({"part": part[new].astype(np.int32), "block": np.full(len(new), block, np.int64), "entries": packed(entries, ends), "times": packed(times, ends)})
 
     def answer(group: pa.Table) -> pa.Table:
-        asked, times = unpacked(group["entries"], np.uint64), unpacked(group["times"], np.int32)
+        asked, own = unpacked(group["entries"], np.uint64), unpacked(group["times"], np.int32)
         entries, back = np.unique(asked, return_inverse=True)
-        times = np.bincount(back, times, len(entries)).astype(np.int64)
-        votes = votes_for(entries, times)[back]
+        times = np.bincount(back, own, len(entries)).astype(np.int64)
         ends = np.append(0, np.cumsum([len(x) // 8 for x in group["entries"].to_pylist()]))
-        again = np.flatnonzero(group["block"].to_numpy() < 0)
-        others = votes_for(entries, times, 1) if len(again) else votes
-        for i in again:
-            votes[ends[i]:ends[i + 1]] = others[back[ends[i]:ends[i + 1]]]
-        return pa.table({"block": group["block"], "entries": group["entries"], "votes": packed(votes, ends)})
+        columns = {"votes": votes_for(entries, times)[back], "times": own, "others": votes_for(entries, times, 1)[back]}
+        return pa.table({"block": group["block"], "entries": group["entries"], **{k: _compressed(packed(v, ends)) for k, v in columns.items()}})
 
     asked = blocks.groupBy("block").applyInArrow(ask, "part int, block long, entries binary, times binary")
-    return asked.groupBy("part").applyInArrow(answer, "block long, entries binary, votes binary")
+    return asked.groupBy("part").applyInArrow(answer, "block long, entries binary, votes binary, times binary, others binary")
+
+
+def _compressed(column: pa.Array) -> pa.Array:
+    return pa.array([pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in column], pa.binary())
 
 
-def vote_table(answers: pa.Table) -> VoteTable:
-    """The votes that came for a block."""
-    return VoteTable(unpacked(answers["entries"], np.uint64), unpacked(answers["votes"], np.int64))
+def _restored(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(b"".join(column.to_pylist())), "zstd") as stream:
+        return np.frombuffer(stream.read(), kind)
 
 
 def first_weights() -> np.ndarray:
@@ -180,14 +197,19 @@ def first_weights() -> np.ndarray:
     return np.full((len(CONTEXTS), len(GATES) + 1, 8), 0.4, np.float32)
 
 
+def _gate(votes: np.ndarray) -> np.ndarray:
+    """The set of weights to use, by the votes of the longest context."""
+    # How sure a context is of the first bit does not depend on which bit came, so it may choose the weights.
+    sure = np.abs(votes.view(np.int8)[::8])
+    return sum((sure >= least).astype(np.uint8) for least in GATES)
+
+
 def _costs(texts: pa.Array, table: VoteTable, start_from: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, the cost of each text in nats, and its last weights, for slices of ``texts``."""
     gates = start_from.shape[1]
     for first, _, data, offsets in text_slices(texts, _SLICE):
         votes = [table(entries) for entries in _contexts(data, offsets)]
-        # How sure a context is of the first bit does not depend on which bit came, so it may choose the weights.
-        sure = np.abs(votes[-1].view(np.int8)[::8])
-        gate = sum((sure >= least).astype(np.uint8) for least in GATES)
+        gate = _gate(votes[-1])
         sizes = np.diff(offsets)
         weights = np.tile(start_from, (1, len(sizes), 1))  # a set for each text and gate
         cost = np.zeros(len(sizes))
@@ -220,32 +242,72 @@ def _costs(texts: pa.Array, table: VoteTable, start_from: np.ndarray) -> Iterato
         yield first, cost, weights.reshape(len(votes), -1, gates, 8)
 
 
-def fitted_weights(texts: pa.Array, table: VoteTable) -> np.ndarray:
-    """Weights that suit ``texts``: in each pass, the mean of what the texts that used a set made of it."""
-    weights = first_weights()
+def _fit(seen: np.ndarray, times: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The cost of bits near the weights that suit them best, as a parabola: its curvature, and beside it curvature times lowest point.
+
+    ``seen`` has the votes of each context for a bit, and ``times`` says how often the bit came.
+    """
+    best, step, least = start.astype(np.float64), np.zeros(len(start)), np.inf
     for _ in range(PASSES):
-        change, users = np.zeros(weights.shape), np.zeros((weights.shape[1], 1))
-        for *_, last in _costs(texts, table, weights):
-            moved = last - weights[:, None]
-            change += moved.sum(axis=1)
-            users += moved.any(axis=(0, 3)).sum(axis=0)[:, None]
-        weights = (weights + change / np.maximum(users, 1)).astype(np.float32)
-    return weights
+        weights = best + step
+        odds = 1 + np.exp(np.minimum(-(weights.astype(np.float32) @ seen), 60))
+        cost = np.log(odds) @ times + ((weights - start) ** 2).sum() / 2
+        if cost > least * (1 + 1e-6):  # too far
+            step /= 2
+            continue
+        best, least = weights, cost
+        right = 1 / odds
+        pull = times - times * right
+        slope = (seen @ pull).astype(np.float64)
+        curvature = ((seen * (pull * right)) @ seen.T).astype(np.float64)
+        step = np.linalg.solve(curvature + np.eye(len(start)), slope - (best - start))
+        if np.abs(step).max() < 0.01:
+            break
+    return np.column_stack([curvature, curvature @ best + slope])
+
+
+def fits(entries: np.ndarray, times: np.ndarray, table: VoteTable) -> np.ndarray:
+    """What :func:`_fit` finds for each gate and bit, from all places where texts have ``entries``.
+
+    Places with the same longest context and byte have the same votes, so they are taken together.
+    """
+    at = _longest(entries)
+    entries, times = entries[at], times[at].astype(np.float32)
+    gate, start = _gate(table(entries)), first_weights()
+    found = np.zeros((len(GATES) + 1, 8, len(CONTEXTS), len(CONTEXTS) + 1))
+    for g in np.unique(gate):
+        at = np.flatnonzero(gate == g)
+        votes = np.stack([table(x) for x in _shorter(entries[at])]).view(np.int8).reshape(len(CONTEXTS), -1, 8)
+        for bit in range(8):
+            found[g, bit] = _fit(votes[:, :, bit] * np.float32(STEP), times[at], start[:, g, bit])
+    return found
+
+
+def joined(found: np.ndarray) -> np.ndarray:
+    """The weights where the sum of fits is lowest; those to start from where nothing was learned."""
+    start = first_weights().transpose(1, 2, 0)[..., None]
+    return np.linalg.solve(found[..., :-1] + np.eye(len(CONTEXTS)), found[..., -1:] + start)[..., 0].transpose(2, 0, 1).astype(np.float32)
+
+
+def fitted_weights(texts: pa.Array, table: VoteTable) -> np.ndarray:
+    """Weights that suit ``texts``."""
+    return joined(fits(*entries_of(texts), table))
 
 
-def mean_weights(blocks: DataFrame, votes: DataFrame) -> np.ndarray:
-    """The mean of the weights that suit each block of texts; those to start from if there is none."""
+def learned_weights(votes: DataFrame) -> np.ndarray:
+    """Weights that suit all training texts, from the ``votes`` for all blocks."""
 
-    def fit(group: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = _ended(group["text"].combine_chunks())
-        weights = fitted_weights(texts, vote_table(answers)).ravel()
-        return pa.table({"place": np.arange(len(weights)), "weight": weights.astype(np.float64)})
+    def fit(group: pa.Table) -> pa.Table:
+        entries, times = unpacked(group["entries"], np.uint64), _restored(group["times"], np.int32)
+        own = np.flatnonzero(times)
+        found = fits(entries[own], times[own], VoteTable(entries[own], _restored(group["others"], np.int64)[own])).ravel()
+        return pa.table({"place": np.arange(len(found)), "value": found})
 
-    fitted = blocks.groupBy("block").cogroup(votes.groupBy("block")).applyInArrow(fit, "place long, weight double")
-    weights = first_weights()
-    for place, weight in fitted.groupBy("place").agg(F.avg("weight")).collect():
-        weights.flat[place] = weight
-    return weights
+    sums = np.zeros((len(GATES) + 1, 8, len(CONTEXTS), len(CONTEXTS) + 1))
+    fitted = votes.select("block", "entries", "times", "others").groupBy("block").applyInArrow(fit, "place long, value double")
+    for place, value in fitted.groupBy("place").agg(F.sum("value")).collect():
+        sums.flat[place] = value
+    return joined(sums)
 
 
 def _word_counts(texts: pa.Array) -> Iterator[tuple[int, int, int, np.ndarray]]:
@@ -383,15 +445,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     common = common_words(rows)
-    size, texts = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("training")).first()
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // BLOCK_BYTES
     rows_in_blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    share = min(1.0, max(1 / WARM_UP_SHARE, WARM_UP / max(1, texts)))
-    fitting = rows.where("training").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < share * (1 << 40)).select(
-        (-1 - F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 + int(size * share) // BLOCK_BYTES))).alias("block"), "text", "training")
     with tidy_shuffles(docs.sparkSession):
-        votes = context_votes(rows_in_blocks.select("block", "text", "training").union(fitting), blocks).checkpoint()
-        weights = mean_weights(fitting, votes.where("block < 0"))
+        votes = context_votes(rows_in_blocks.select("block", "text", "training"), blocks).checkpoint()
+        weights = learned_weights(votes)
     shared = docs.sparkSession.sparkContext.broadcast((weights, common))
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
@@ -403,14 +462,15 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             held, often = _common_in(bag, common)
             times = bag["times"][held]
             sums[row] = times @ np.log10(often + 1), times @ (often > 0)
-        costs = [cost for _, cost, _ in _costs(_ended(text), vote_table(answers), weights)]
+        table = VoteTable(unpacked(answers["entries"], np.uint64), _restored(answers["votes"], np.int64))
+        costs = [cost for _, cost, _ in _costs(_ended(text), table, weights)]
         key, n = np.array(bags, np.uint64).reshape(-1, 2).T.copy()
         return pa.table([group["doc_id"], group["training"], key.view(np.int64), n.astype(np.int64), sums["logs"].copy(), sums["known"].copy(),
                          -np.concatenate(costs) / np.log(10)], names=["doc_id", "training", "key", "n", "common_logs", "common_known", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     with tidy_shuffles(docs.sparkSession):
-        scored = rows_in_blocks.groupBy("block").cogroup(votes.where("block >= 0").groupBy("block")).applyInArrow(
+        scored = rows_in_blocks.groupBy("block").cogroup(votes.select("block", "entries", "votes").groupBy("block")).applyInArrow(
             score, f"doc_id {kind}, training boolean, key long, n long, common_logs double, common_known long, score double").checkpoint()
     words, ends = scored.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if("training")).first()
     sums, total, distinct = word_scores(rows.select("text", "training"), words, common)
