@@ -61,6 +61,28 @@ def test_accounts_that_watched_most_titles_are_not_paired_with_themselves(spark,
     assert len(expected) > 300
 
 
+def test_pairs_and_scores_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    seen = [(f"u{i}", f"t{(i * k) % 97:02d}") for i in range(1, 31) for k in range(1, 21)] + [("shared", f"t{i:02d}") for i in range(60)]
+    seen += [(None, "t01"), ("u1", None), ("u1", "t01"), ("alone", "rare")]
+    sessions = spark.createDataFrame(seen, "user_id string, movie_id string").coalesce(2)
+    movies = spark.createDataFrame([(t,) for t in {t for _, t in seen if t}], "id string")
+    tracker = spark.sparkContext.statusTracker()
+
+    def run(group: str) -> tuple[list[tuple], int]:
+        spark.sparkContext.setJobGroup(group, group)
+        rows = sorted(map(tuple, recommend_titles(sessions, movies).collect()))
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+        return rows, max(s.numTasks for s in stages if s)
+
+    monkeypatch.setattr(audience, "BUSY_TITLES", 50)
+    expected, tasks = run("few tasks")
+    monkeypatch.setattr(audience, "TASK_ROWS", 100)
+    got, more = run("many tasks")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # 30 viewers with 20 titles each make more than 5,000 pairs.
+    assert got == expected and len(got) > 200 and more > max(50, tasks)
+
+
 def test_peak_counts_sessions_over_midnight_and_latest_versions(spark):
     rows = [
         ("s1", at("2026-01-01T23:00:00"), at("2026-01-02T01:00:00"), at("2026-01-03")),

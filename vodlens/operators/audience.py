recommend_titles: deal pairs and scores by the rows they make

Symptom: recommend_titles spilled to disk on larger session tables.
Evidence: on 4.3M sessions two stages spilled 11,409 MB of memory (1,197 MB on disk). Both joined a few MB of plays into tens of millions of rows and added them up before the shuffle. The number of their tasks followed the bytes read, so single tasks held up to 789 MB.
Fix: The number of tasks follows from the pairs and scores that are made. Scores go to their viewer's task without being added up first, which had merged few of them; that task ranks them and passes on only the best. Viewers with very many titles are spread by title.
Effect: at 1 GB of input CPU 1585 -> 1109 s, shuffle 4.94 -> 3.97 GB, spill 1.61 -> 1.31 GB, read 0.14 -> 0.14 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 875 -> 673 MB; at 6 GB of input CPU 6342 -> 4392 s, shuffle 30.29 -> 26.66 GB, spill 13.88 -> 7.60 GB, read 0.83 -> 0.83 GB, longest task 145 -> 45 s, peak JVM execution memory of a task 2383 -> 2282 MB; with hot keys, at 1 GB of input CPU 938 -> 779 s, shuffle 3.20 -> 2.52 GB, spill 0.20 -> 0.49 GB, read 0.12 -> 0.12 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 873 -> 672 MB.

@@ -11,6 +11,8 @@ from vodlens.session import ensure_checkpoint_dir, tidy_shuffles
 
 #: So many viewers at most, each with so many titles at least, are kept out of the pairs of titles that are counted one by one.
 BUSY_VIEWERS, BUSY_TITLES = 4, 1000
+#: Rows that a task adds up, about: pairs of titles, or shares of scores.
+TASK_ROWS = 500_000
 #: Added to the score of a watched title; no score comes near it.
 SEEN = -(1 << 60)
 
@@ -125,6 +127,9 @@ def recommend_titles(sessions: DataFrame, movies: DataFrame, top_n: int = 10, ne
     ``BUSY_VIEWERS`` viewers with most titles are left out there: they are
     added to the pairs found, and pairs that only they watched are compared by
     kind of title.  The result is the same.
+
+    Few plays make many pairs and scores, so the number of tasks follows from
+    the rows that are made, not from the size of the plays (``TASK_ROWS``).
     """
     if top_n < 1 or neighbours < 1:
         raise ValueError(f"top_n and neighbours must be at least 1, got {top_n!r} and {neighbours!r}")
@@ -144,7 +149,9 @@ def recommend_titles(sessions: DataFrame, movies: DataFrame, top_n: int = 10, ne
         bit = sum((F.when(F.col("viewer") == v, 1 << i).otherwise(0) for i, v in enumerate(busy)), F.lit(0))
         titles = plays.groupBy("title").agg(F.count("*").alias("viewers"), F.bit_or(bit).alias("busy")).checkpoint()
 
-        others = plays.where(~F.col("viewer").isin(busy))
+        is_busy, n = F.col("viewer").isin(busy), F.col("titles")
+        n_plays, n_pairs = users.agg(F.sum(n), F.sum(F.when(~is_busy, n * (n + 1) / 2))).first()
+        others = plays.where(~is_busy).repartition(1 + int(n_pairs or 0) // TASK_ROWS, "viewer")
         pairs = (
             others.join(others.withColumnRenamed("title", "other"), "viewer").where("title < other")
             .groupBy("title", "other").agg(F.count("*").alias("both"))
@@ -164,9 +171,13 @@ def recommend_titles(sessions: DataFrame, movies: DataFrame, top_n: int = 10, ne
             close = close.groupBy("title", "other").agg(F.max("closeness").alias("closeness"))
         close = close.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours).drop("place").checkpoint()
 
+        n_scores = (n_plays or 0) + (close.join(known, "title").agg(F.sum("viewers")).first()[0] or 0)
         scores = plays.join(close, "title").select("viewer", F.col("other").alias("title"), "closeness")
         # No sum of closeness is below zero, so a watched title stays there.
-        scores = scores.union(plays.select("viewer", "title", F.lit(SEEN))).groupBy("viewer", "title").agg(F.sum("closeness").alias("score")).where("score > 0")
+        scores = scores.union(plays.select("viewer", "title", F.lit(SEEN)))
+        # All scores of a viewer meet in one task, which passes on the best; those of busy viewers are spread by title.
+        scores = scores.withColumn("spread", F.when(is_busy, F.col("title"))).repartition(1 + n_scores // TASK_ROWS, "viewer", "spread")
+        scores = scores.groupBy("viewer", "spread", "title").agg(F.sum("closeness").alias("score")).where("score > 0")
         best = Window.partitionBy("viewer").orderBy(F.desc("score"), "title")
         ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_n).checkpoint()
     return ranked.join(small_side(ids), "title").join(small_side(users), "viewer").select("user_id", "movie_id", "score", "rank")
