@@ -9,7 +9,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from vodlens.operators import audience
+from vodlens.operators import audience, playbacks
 from vodlens.operators.audience import recommend_titles, title_rating_summary, weekly_retention
 from vodlens.operators.experiments import experiment_lift, in_treatment
 from vodlens.operators.playbacks import account_sharing, completion_curve, daily_peak_streams, sessions_from_events
@@ -136,6 +136,19 @@ def test_sharing_counts_overlaps_abroad_and_shared_time(spark):
     assert sorted(map(tuple, got.collect())) == [("u2", 3, 4, 3, 40.0), ("u5", 2, 2, 2, 60.0), ("u6", 2, 2, 0, 1.0)]
 
 
+def test_only_sessions_that_overlap_another_are_looked_at_for_sharing(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(900):
+        user, start = rng.choice(["shared", *(f"u{k}" for k in range(60))]), at("2026-01-01") + dt.timedelta(hours=rng.randrange(1000))
+        rows.append((f"s{i}", user, start, start + dt.timedelta(hours=rng.choice([1, 1, 1, 2, 5, 30, 100])), rng.choice(["usa", "india", None])))
+    overlap = lambda a, b: a[1] == b[1] and a[0] != b[0] and a[2] < b[3] and b[2] < a[3]
+    expected = sorted(a[0] for a in rows if any(overlap(a, b) for b in rows))
+    runs = spark.createDataFrame(rows, "id string, user_id string, start_time timestamp, end_time timestamp, country string")
+    assert sorted(r.id for r in playbacks._overlapping(runs).collect()) == expected
+    assert 200 < len(expected) < 800
+
+
 def test_running_playbacks_count_as_at_risk_only(spark):
     def event(session, minute, kind, position, movie="m1"):
         return session, at("2026-01-01T10:00:00") + dt.timedelta(minutes=minute), kind, movie, position

account_sharing: look at overlapping sessions only

Symptom: account_sharing shuffled 908 MB for 50 MB of sessions.
Evidence: every session went through the running totals, as two rows with its ids, and these were dealt anew by viewer and hour, by country, by session and by viewer. Of 839,773 sessions only 77,005 overlap another one, and the others change none of the figures.
Fix: A first step keeps the sessions that overlap another of the same viewer. It finds them from one row for each session, by viewer and day, and compares days by one row for each; a viewer with very many sessions is spread over days.
Effect: at 1 GB of input CPU 779 -> 576 s, shuffle 10.24 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 386 -> 252 MB; at 6 GB of input CPU 3363 -> 1924 s, shuffle 63.81 -> 18.93 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 302 -> 361 MB; with hot keys, at 1 GB of input CPU 1034 -> 673 s, shuffle 9.22 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 319 -> 306 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vodlens.operators.joins import join_dimension
+from vodlens.session import ensure_checkpoint_dir, tidy_shuffles
 
 
 def sessions_from_events(events: DataFrame, movies: DataFrame, idle_minutes: int = 30) -> DataFrame:
@@ -97,6 +98,27 @@ FROM n GROUP BY 1 ORDER BY 1
 """
 
 
+def _overlapping(runs: DataFrame) -> DataFrame:
+    """Those of ``runs`` that overlap another one of the same viewer.
+
+    A session overlaps an earlier one if any of these ends after its start, and
+    a later one if the next start comes before its end.  Both are looked up
+    within the day, and between days from one row for each, so a viewer with
+    very many sessions is spread over tasks.
+    """
+    runs = runs.withColumn("day", F.date_trunc("day", "start_time"))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    by_day, by_start = Window.partitionBy("user_id").orderBy("day"), Window.partitionBy("user_id", "day").orderBy("start_time")
+    days = (
+        runs.groupBy("user_id", "day").agg(F.min("start_time").alias("first_start"), F.max("end_time").alias("last_end"))
+        .withColumn("end_before", F.max("last_end").over(earlier(by_day))).withColumn("start_after", F.lead("first_start").over(by_day))
+        .where("end_before > first_start or start_after < last_end").select("user_id", "day", "end_before", "start_after")
+    )
+    near = runs.select("*", F.max("end_time").over(earlier(by_start)).alias("last_end"), F.lead("start_time").over(by_start).alias("next_start"))
+    return near.join(days, ["user_id", "day"], "left").where(
+        "greatest(last_end, end_before) > start_time or least(next_start, start_after) < end_time").select("id", "user_id", "start_time", "end_time", "country")
+
+
 def account_sharing(sessions: DataFrame) -> DataFrame:
     """Accounts that several people use at once: viewers whose sessions overlap in time.
 
@@ -111,11 +133,14 @@ def account_sharing(sessions: DataFrame) -> DataFrame:
     A session overlaps as many others as begin before its end, less those
     that end by its start.  Both numbers are running totals, summed by hour and
     then within the hour, so no pairs are formed and a viewer with very many
-    sessions is spread over as many tasks as there are hours.
+    sessions is spread over as many tasks as there are hours.  Most sessions
+    overlap no other and change none of these figures, so they are left out first.
     """
+    ensure_checkpoint_dir(sessions.sparkSession)
     country = F.lower(F.trim("user_country"))
     latest = sessions.groupBy("id").agg(F.max_by(F.struct("user_id", "start_time", "end_time", country.alias("country")), "created_at").alias("s"))
-    runs = latest.select("id", "s.*").where("user_id is not null and end_time > start_time")
+    with tidy_shuffles(sessions.sparkSession):
+        runs = _overlapping(latest.select("id", "s.*").where("user_id is not null and end_time > start_time")).checkpoint()
     point = lambda at, start: F.struct(F.unix_micros(at).alias("at"), F.lit(start).alias("start"))
     points = runs.select("id", "user_id", "country", F.inline(F.array(point(F.col("start_time"), 1), point(F.col("end_time"), 0))))
     points = points.withColumn("hour", F.floor(F.col("at") / 3_600_000_000)).withColumn("known", F.col("country").isNotNull().cast("int"))
