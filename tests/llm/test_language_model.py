@@ -40,6 +40,26 @@ def test_no_task_gets_all_texts_of_a_common_word(spark, monkeypatch):
     assert max(Counter(np.concatenate(sent).tolist()).values()) <= 200 // lm.COMMON_PART
 
 
+def test_only_words_of_full_buckets_are_counted_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(lm, "BLOCK_WORDS", 200)
+    texts = [f"the w{i} w{i % 50}" + " of" * (i % 3) for i in range(300)] + [None, "", "the"]
+    rows = spark.createDataFrame([(t, i % 2 == 0) for i, t in enumerate(texts)], "text string, training boolean").repartition(3)
+    for buckets in (1, 7, 1 << 16):  # one bucket holds all words
+        assert sorted(lm.common_words(rows, buckets)["learned"].tolist()) == [150, 151]
+    assert len(lm.common_words(rows.limit(1))) == 0
+
+
+def test_entries_travel_compressed(spark):
+    texts = [f"viewer {i} watched title {i * 7 % 90} to the end" for i in range(2000)]
+    blocks = spark.createDataFrame([(i % 2, t, i % 5 > 0) for i, t in enumerate(texts)], "block long, text string, training boolean")
+    rows = lm.context_votes(blocks, 3).collect()
+    for block in (0, 1):
+        column = pa.chunked_array([[r.entries for r in rows if r.block == block]])
+        entries = lm._restored(column, np.uint64)
+        assert sorted(entries.tolist()) == lm.entries_of(lm._ended(pa.array(texts[block::2])))[0].tolist()
+        assert column.nbytes < 6 * len(entries)
+
+
 def test_chances_add_up():
     learned, often = lm.entries_of(pa.array(["abcab" * 50 + "\0", "bca " * 30 + "\0"]))
     # One more byte after the same text: the chances of all bytes add up to 1.

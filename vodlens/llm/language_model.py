@@ -48,6 +48,8 @@ GATES = (1, 64)
 BLOCK_WORDS = 2_000_000
 #: Words that fill more than this part of a block are counted ahead, and their counts sent to every task.
 COMMON_PART = 20
+#: Words are first counted in so many buckets for each ``BUCKETS_BYTES`` of text, to find those that may be common.
+BUCKETS, BUCKETS_BYTES = 1 << 16, 10_000_000_000
 _SLICE = 1 << 17
 _SPREAD, _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _BACK = np.uint64(pow(int(_SPREAD), -1, 1 << 64))
@@ -156,7 +158,7 @@ def context_votes(blocks: DataFrame, parts: int) -> DataFrame:
 
     ``blocks`` has ``block``, ``text`` and ``training``.  Returns ``block``, ``entries``, ``votes``,
     ``times``, how often training texts of the block have each entry, and ``others``, the votes
-    without one of its occurrences, as if it was not learned from.  All but ``entries`` are compressed.
+    without one of its occurrences, as if it was not learned from.  All but ``block`` are compressed.
     """
 
     def ask(group: pa.Table) -> pa.Table:
@@ -169,17 +171,18 @@ def context_votes(blocks: DataFrame, parts: int) -> DataFrame:
         part = part_of(entries, parts)
         new = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         ends = np.append(new, len(part))
-        return pa.table({"part": part[new].astype(np.int32), "block": np.full(len(new), block, np.int64), "entries": packed(entries, ends), "times": packed(times, ends)})
+        return pa.table({"part": part[new].astype(np.int32), "block": np.full(len(new), block, np.int64), "size": np.diff(ends),
+                         "entries": _compressed(packed(entries, ends)), "times": _compressed(packed(times, ends))})
 
     def answer(group: pa.Table) -> pa.Table:
-        asked, own = unpacked(group["entries"], np.uint64), unpacked(group["times"], np.int32)
+        asked, own = _restored(group["entries"], np.uint64), _restored(group["times"], np.int32)
         entries, back = np.unique(asked, return_inverse=True)
         times = np.bincount(back, own, len(entries)).astype(np.int64)
-        ends = np.append(0, np.cumsum([len(x) // 8 for x in group["entries"].to_pylist()]))
-        columns = {"votes": votes_for(entries, times)[back], "times": own, "others": votes_for(entries, times, 1)[back]}
-        return pa.table({"block": group["block"], "entries": group["entries"], **{k: _compressed(packed(v, ends)) for k, v in columns.items()}})
+        ends = np.append(0, np.cumsum(group["size"].to_numpy()))
+        votes, others = (_compressed(packed(votes_for(entries, times, less)[back], ends)) for less in (0, 1))
+        return pa.table([group["block"], group["entries"], votes, group["times"], others], names=["block", "entries", "votes", "times", "others"])
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "part int, block long, entries binary, times binary")
+    asked = blocks.groupBy("block").applyInArrow(ask, "part int, block long, size long, entries binary, times binary")
     return asked.groupBy("part").applyInArrow(answer, "block long, entries binary, votes binary, times binary, others binary")
 
 
@@ -298,7 +301,7 @@ def learned_weights(votes: DataFrame) -> np.ndarray:
     """Weights that suit all training texts, from the ``votes`` for all blocks."""
 
     def fit(group: pa.Table) -> pa.Table:
-        entries, times = unpacked(group["entries"], np.uint64), _restored(group["times"], np.int32)
+        entries, times = _restored(group["entries"], np.uint64), _restored(group["times"], np.int32)
         own = np.flatnonzero(times)
         found = fits(entries[own], times[own], VoteTable(entries[own], _restored(group["others"], np.int64)[own])).ravel()
         return pa.table({"place": np.arange(len(found)), "value": found})
@@ -318,21 +321,39 @@ def _word_counts(texts: pa.Array) -> Iterator[tuple[int, int, int, np.ndarray]]:
         for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True), first):
             own = np.sort(words[a:b])
             new = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if b > a else np.zeros(0, np.int64)
-            bag = np.empty(len(new), _WORD)
+            bag = np.empty(len(new), _BAG)
             bag["word"], bag["times"] = own[new], np.diff(np.append(new, len(own)))
             yield row, int(mix(np.add.reduce(mix(own), keepdims=True) + np.uint64(b - a))[0]), b - a, bag
 
 
-_WORD = np.dtype([("word", np.uint64), ("times", np.int32)])
+_BAG = np.dtype([("word", np.uint64), ("times", np.int32)])
+_WORD = np.dtype([("word", np.uint64)])
 _COMMON = np.dtype([("word", np.uint64), ("learned", np.int64)])
 _SUMS = np.dtype([("logs", np.float64), ("known", np.int64)])
 
 
-def common_words(rows: DataFrame) -> np.ndarray:
+def common_words(rows: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """The words that ``text`` has most often, and how often it does where ``training`` holds, by word.
 
     There are at most ``COMMON_PART`` of them for each ``BLOCK_WORDS`` words of text.
+    Words are first counted by bucket, and then one by one in full buckets only:
+    a word cannot be more common than all words of its bucket.
     """
+    least = BLOCK_WORDS // COMMON_PART
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys_of, times = WordKeys(SPACES), np.zeros(buckets, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch["text"]):
+                times += np.bincount(part_of(keys_of(data, offsets)[0], buckets).astype(np.int64), minlength=buckets)
+        used = np.flatnonzero(times)
+        yield pa.record_batch({"bucket": used, "times": times[used]})
+
+    filled = rows.select("text").mapInArrow(fill, "bucket long, times long").groupBy("bucket").agg(F.sum("times").alias("times"))
+    full = np.zeros(buckets, bool)
+    full[filled.where(F.col("times") > least).select("bucket").toPandas()["bucket"].to_numpy(np.int64)] = True
+    if not full.any():
+        return np.zeros(0, _COMMON)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_of = WordKeys(SPACES)
@@ -340,12 +361,13 @@ def common_words(rows: DataFrame) -> np.ndarray:
             training = batch["training"].to_numpy(zero_copy_only=False)
             for first, end, data, offsets in text_slices(batch["text"]):
                 words, bounds = keys_of(data, offsets)
-                word, back = np.unique(words, return_inverse=True)
-                learned = np.bincount(back, np.repeat(training[first:end], np.diff(bounds)), len(word))
+                kept = full[part_of(words, buckets)]
+                word, back = np.unique(words[kept], return_inverse=True)
+                learned = np.bincount(back, np.repeat(training[first:end], np.diff(bounds))[kept], len(word))
                 yield pa.record_batch({"word": word.view(np.int64), "times": np.bincount(back, minlength=len(word)), "learned": learned.astype(np.int64)})
 
     counts = rows.select("text", "training").mapInArrow(count, "word long, times long, learned long")
-    found = counts.groupBy("word").agg(F.sum("times").alias("times"), F.sum("learned").alias("learned")).where(F.col("times") > BLOCK_WORDS // COMMON_PART)
+    found = counts.groupBy("word").agg(F.sum("times").alias("times"), F.sum("learned").alias("learned")).where(F.col("times") > least)
     table = found.select("word", "learned").toPandas()
     common = np.empty(len(table), _COMMON)
     common["word"], common["learned"] = table["word"].to_numpy(np.int64).view(np.uint64), table["learned"]
@@ -361,7 +383,10 @@ def _common_in(bag: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def word_postings(rows: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
-    """The words of all bags but the ``common`` ones, packed by a hash of the word; copies within a task are sent once."""
+    """The words of all bags but the ``common`` ones, packed by a hash of the word; copies within a task are sent once.
+
+    A word is there as often as the bag has it, which takes less room than a number beside each word.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(common)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -371,7 +396,7 @@ def word_postings(rows: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             values, sizes = np.concatenate([*bags.values()]), [len(b) for b in bags.values()]
-            return dealt(part_of(values["word"], parts), np.repeat(np.arange(len(bags)), sizes), np.array([*bags], np.uint64),
+            return dealt(part_of(values, parts), np.repeat(np.arange(len(bags)), sizes), np.array([*bags], np.uint64),
                          np.array([*copies.values()], np.int32), values)
 
         for batch in batches:
@@ -379,8 +404,9 @@ def word_postings(rows: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
             for row, key, _, bag in _word_counts(batch["text"]):
                 bag = bag[~_common_in(bag, shared.value)[0]]
                 if len(bag):
-                    waiting += 0 if key in bags else len(bag)
-                    bags[key] = bag
+                    words = np.repeat(bag["word"], bag["times"])
+                    waiting += 0 if key in bags else len(words)
+                    bags[key] = words
                     copies[key] = copies.get(key, 0) + int(training[row])
                 if waiting >= 1_000_000:
                     yield flush()
@@ -403,17 +429,16 @@ def word_scores(rows: DataFrame, words: int, common: np.ndarray) -> tuple[DataFr
 
     def count(group: pa.Table) -> pa.Table:
         keys, copies, sizes = (unpacked(group[c], t) for c, t in (("keys", np.uint64), ("sizes", np.int32), ("counts", np.int32)))
-        values = unpacked(group["values"], _WORD)
-        doc = np.repeat(np.arange(len(keys)), sizes)
-        order = np.argsort(values["word"])
-        word, times, doc = values["word"][order], values["times"][order].astype(np.int64), doc[order]
+        word = unpacked(group["values"], _WORD)["word"]
+        order = np.argsort(word)
+        word, doc = word[order], np.repeat(np.arange(len(keys)), sizes)[order]
         new = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-        often = np.add.reduceat(times * copies[doc], new)
+        often = np.add.reduceat(copies[doc], new, dtype=np.int64)
         total, distinct = int(often.sum()), int((often > 0).sum())
         often = np.repeat(often, np.diff(np.append(new, len(word))))
         sums = np.empty(len(keys), _SUMS)
-        sums["logs"] = np.bincount(doc, times * np.log10(often + 1), len(keys))
-        sums["known"] = np.bincount(doc, times * (often > 0), len(keys))
+        sums["logs"] = np.bincount(doc, np.log10(often + 1), len(keys))
+        sums["known"] = np.bincount(doc, often > 0, len(keys))
         once = np.unique(keys, return_index=True)[1]  # copies from several tasks have the same sums
         out = dealt(part_of(keys[once], parts), np.arange(len(once)), keys[once], np.zeros(len(once), np.int32), sums[once])
         # The part's totals travel as a row of their own.
@@ -444,8 +469,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    common = common_words(rows)
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    common = common_words(rows, BUCKETS * (1 + size // BUCKETS_BYTES))
     blocks = 1 + size // BLOCK_BYTES
     rows_in_blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     with tidy_shuffles(docs.sparkSession):
@@ -462,7 +487,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             held, often = _common_in(bag, common)
             times = bag["times"][held]
             sums[row] = times @ np.log10(often + 1), times @ (often > 0)
-        table = VoteTable(unpacked(answers["entries"], np.uint64), _restored(answers["votes"], np.int64))
+        table = VoteTable(_restored(answers["entries"], np.uint64), _restored(answers["votes"], np.int64))
         costs = [cost for _, cost, _ in _costs(_ended(text), table, weights)]
         key, n = np.array(bags, np.uint64).reshape(-1, 2).T.copy()
         return pa.table([group["doc_id"], group["training"], key.view(np.int64), n.astype(np.int64), sums["logs"].copy(), sums["known"].copy(),
